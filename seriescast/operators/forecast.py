@@ -59,25 +59,33 @@ def anchor_horizon(anchors: DataFrame, keys: Sequence[str], as_of, days: int) ->
                          *month_day_weekday(F.col("date")))
 
 
-def forecast_rows(features: DataFrame, split: DataFrame, keys: Sequence[str], as_of, days: int,
+def run_date_anchors(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Anchors for ``run_date`` alignment: level of the last complete validation feature row."""
+    return last_level(features, keys)
+
+
+def last_observation_anchors(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Anchors for ``last_observation`` alignment: the last observed validation level."""
+    return validation_rows(split).groupBy(*keys).agg(
+        F.max("date").alias("anchor_date"), F.max_by("y", "date").alias("anchor"))
+
+
+def forecast_rows(anchors: DataFrame, keys: Sequence[str], as_of, days: int,
                   align: str = RUN_DATE) -> DataFrame:
     """Rows to score for a forecast: keys, step, date, anchor and calendar features.
 
-    ``run_date``: the anchor is the last complete validation feature row's
-    level and step k is dated as_of + k - 1, scored with its own calendar.
-    ``last_observation``: the anchor is the last observed validation level at
-    day d, step k is dated d + k and scored with the calendar of d + k - 1.
+    ``run_date``: step k is dated as_of + k - 1 and scored with its own
+    calendar.  ``last_observation``: step k is dated d + k, where d is the
+    anchor's date, and scored with the calendar of d + k - 1, the day whose
+    change leads to it.
     """
     check_horizon(days)
     if align not in ALIGNMENTS:
         raise ValueError(f"align must be one of {ALIGNMENTS}, got {align!r}")
     if align == RUN_DATE:
-        anchors = last_level(features, keys)
         return anchor_horizon(anchors, keys, as_of, days).withColumn("feature_date", F.col("date"))
-    last = validation_rows(split).groupBy(*keys).agg(
-        F.max("date").alias("anchor_date"), F.max_by("y", "date").alias("anchor"))
-    fanned = last.select(*keys, "anchor", "anchor_date",
-                         F.explode(F.sequence(F.lit(1), F.lit(days))).alias("step"))
+    fanned = anchors.select(*keys, "anchor", "anchor_date",
+                            F.explode(F.sequence(F.lit(1), F.lit(days))).alias("step"))
     fanned = fanned.withColumn("date", F.date_add(F.col("anchor_date"), F.col("step"))).withColumn(
         "feature_date", F.date_add(F.col("anchor_date"), F.col("step") - 1))
     return fanned.select(*keys, F.col("step").cast("int").alias("step"), "anchor", "date", "feature_date",

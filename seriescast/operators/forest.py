@@ -89,9 +89,9 @@ def grouped_fit_predict(train: DataFrame, score: DataFrame, keys: Sequence[str],
     """Fit one forest per series on ``train`` and predict every ``score`` row of it.
 
     Returns ``score`` with a ``prediction`` column.  A series without training
-    rows gets no rows back.  Both sides are hash-partitioned on the keys once,
-    so the cogroup needs no further shuffle; a hot series is one group whose
-    size is bounded by its number of days.
+    rows gets no rows back.  Training and scoring rows travel together in one
+    shuffle on the keys, tagged by role; each group holds one series (bounded
+    by its number of days plus the rows to score), never raw report lines.
     """
     feats = normalise_features(features)
     keys = list(keys)
@@ -100,24 +100,33 @@ def grouped_fit_predict(train: DataFrame, score: DataFrame, keys: Sequence[str],
         score = score.withColumn(ALL_KEY, F.lit(0))
         keys = [ALL_KEY]
     spark = train.sparkSession
-    n_parts = forest_partitions(spark)
-    train_cols = list(dict.fromkeys([*keys, *order, *feats, label]))
-    left = train.select(*train_cols).repartition(n_parts, *keys)
-    right = score.repartition(n_parts, *keys)
+    score_cols = score.columns
+    fit_cols = list(dict.fromkeys([*keys, *order, *feats, label]))
+    fit_rows = train.select(*fit_cols, F.lit(True).alias("_fit"))
+    if label in score_cols:
+        fit_rows = fit_rows.withColumnRenamed(label, "_fit_label").withColumn(label, F.lit(None).cast(
+            score.schema[label].dataType))
+    else:
+        fit_rows = fit_rows.withColumnRenamed(label, "_fit_label")
+    score_rows = score.withColumn("_fit", F.lit(False)).withColumn("_fit_label", F.lit(None).cast("double"))
+    both = score_rows.unionByName(fit_rows, allowMissingColumns=True)
+    both = both.repartition(forest_partitions(spark), *keys)
     out_schema = T.StructType(score.schema.fields + [T.StructField("prediction", T.DoubleType())])
     out_cols = [f.name for f in out_schema.fields]
 
-    def fit_predict(tr: pd.DataFrame, sc: pd.DataFrame) -> pd.DataFrame:
+    def fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
+        tr = pdf[pdf["_fit"]]
+        sc = pdf[~pdf["_fit"]]
         if tr.empty or sc.empty:
             return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols})
         tr = tr.sort_values(list(order), kind="mergesort")
-        forest = grow_forest(tr[feats].to_numpy(float), tr[label].to_numpy(float), num_trees,
+        forest = grow_forest(tr[feats].to_numpy(float), tr["_fit_label"].to_numpy(float), num_trees,
                              stable_seed(seed, *_key_values(tr, keys)), feats)
         sc = sc.copy()
         sc["prediction"] = forest.predict(sc[feats].to_numpy(float))
         return sc[out_cols]
 
-    result = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fit_predict, out_schema)
+    result = both.groupBy(*keys).applyInPandas(fit_predict, out_schema)
     return result.drop(ALL_KEY) if ALL_KEY in keys else result
 
 

@@ -54,15 +54,15 @@ def candidate_id_of(candidates: list[list[str]], features: Sequence[str]) -> int
 
 def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: list[list[str]],
                      num_trees: int = 100, seed: int = 0, bucket_size: int = 16,
-                     skip: DataFrame | None = None) -> DataFrame:
-    """Holdout score of every candidate feature list for every series.
+                     ids: Sequence[int] | None = None, skip: DataFrame | None = None) -> DataFrame:
+    """Holdout score of candidate feature lists for every series.
 
     Each series is copied once per *bucket* of candidates (not per candidate);
     one grouped task fits and applies the bucket's forests on its copy and
     returns the predicted validation changes.  Spark then restores levels and
-    aggregates the error per (series, candidate).  ``skip`` holds
-    (keys, candidate_id) pairs already scored, so a restarted search does
-    only the rest.
+    aggregates the error per (series, candidate).  ``ids`` limits the run to
+    some candidate ids; ``skip`` holds (keys, candidate_id) pairs already
+    scored, so a restarted search does only the rest.
 
     Returns keys, candidate_id, features, n, n_invalid, rmsle.
     """
@@ -71,19 +71,18 @@ def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: li
     if not keys:
         rows = rows.withColumn(ALL_KEY, F.lit(0))
         keys = [ALL_KEY]
-    n_buckets = max(1, math.ceil(len(candidates) / bucket_size))
+        if skip is not None:
+            skip = skip.withColumn(ALL_KEY, F.lit(0))
+    ids = list(range(len(candidates))) if ids is None else [int(i) for i in ids]
+    n_buckets = max(1, math.ceil(len(ids) / bucket_size))
     spark = rows.sparkSession
-    cols = list(FEATURES)
-    copied = rows.select(*keys, "split", "date", *cols, "label").withColumn(
+    copied = rows.select(*keys, "split", "date", *FEATURES, "label").withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
-    todo = None
     if skip is not None:
-        # Buckets still holding unscored candidates; fully scored buckets are not copied.
-        sk = skip.withColumn(ALL_KEY, F.lit(0)) if ALL_KEY in keys else skip
-        todo = sk.select(*keys, "candidate_id").distinct()
-        todo_buckets = todo.groupBy(*keys, (F.col("candidate_id") / bucket_size).cast("int").alias("bucket")).agg(
+        # Candidates already scored per series; a bucket skips them.
+        done = skip.select(*keys, F.col("candidate_id").cast("long")).distinct().groupBy(*keys).agg(
             F.collect_list("candidate_id").alias("done"))
-        copied = copied.join(todo_buckets, [*keys, "bucket"], "left")
+        copied = copied.join(done, keys, "left")
     else:
         copied = copied.withColumn("done", F.lit(None).cast("array<long>"))
     copied = copied.repartition(forest_partitions(spark), *keys, "bucket")
@@ -95,18 +94,21 @@ def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: li
         T.StructField("prediction", T.DoubleType())])
     out_cols = [f.name for f in out_schema.fields]
 
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols})
+
     def score_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="mergesort")
         train = pdf[pdf["split"] == "train"]
         valid = pdf[pdf["split"] == "valid"]
         if train.empty or valid.empty:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols})
+            return empty()
         key_vals = tuple(pdf[k].iloc[0] for k in keys)
         bucket = int(pdf["bucket"].iloc[0])
         done = pdf["done"].iloc[0]
         done = set() if done is None else {int(x) for x in done}
         frames = []
-        for cid in range(bucket * bucket_size, min(len(candidates), (bucket + 1) * bucket_size)):
+        for cid in ids[bucket * bucket_size:(bucket + 1) * bucket_size]:
             if cid in done:
                 continue
             feats = candidates[cid]
@@ -116,9 +118,7 @@ def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: li
             out["candidate_id"] = cid
             out["prediction"] = forest.predict(valid[feats].to_numpy(float))
             frames.append(out)
-        if not frames:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols})
-        return pd.concat(frames)[out_cols]
+        return pd.concat(frames)[out_cols] if frames else empty()
 
     preds = copied.groupBy(*keys, "bucket").applyInPandas(score_bucket, out_schema)
     restored = preds.withColumn("restored", F.col("current") + F.col("prediction")).withColumn(

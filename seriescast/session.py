@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED_FLAG = "spark.seriescast.shipped"
+
 # Settings every job here relies on.  UTC is required because report days,
 # log days and run cut-offs are all defined on the UTC calendar.
 REQUIRED_CONF = {
@@ -74,3 +78,24 @@ def lake_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return os.path.join(checkpoint_root(spark), "seriescast-lake")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that do not have it installed.
+
+    Zips the package once per session and adds it with ``addPyFile``; on a
+    cluster, submitting with ``--py-files`` does the same.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="seriescast-pkg-"), "seriescast.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_FLAG, "true")
