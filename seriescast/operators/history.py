@@ -45,7 +45,7 @@ def forecast_accuracy(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
 
 def revision_drift(forecasts: DataFrame, horizon: int = 10) -> DataFrame:
     """How each unit's forecast for a date moved since the previous run."""
-    rows = forecasts.where((F.col("horizon") == horizon) & ~F.isnan("forecast"))
+    rows = forecasts.where((F.col("horizon") == horizon) & F.col("forecast").isNotNull() & ~F.isnan("forecast"))
     w = Window.partitionBy("location", "date").orderBy("run_date")
     drift = rows.select(
         "location", "date", "run_date",

@@ -190,8 +190,8 @@ def pending_candidates(saved: DataFrame, candidates: list[list[str]],
     """
     spark = saved.sparkSession
     series = saved.select(*keys).distinct()
-    ids = series.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))).cast("long").alias(
-        "candidate_id"))
+    ids = series.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))).alias("cid")).select(
+        *keys, F.col("cid").cast("long").alias("candidate_id"))
     done = saved.select(*keys, "candidate_id").distinct()
     todo = ids.join(done, [*keys, "candidate_id"], "left_anti")
     cands = F.broadcast(candidates_frame(spark, candidates))

@@ -38,7 +38,7 @@ f AS (
          w5 AS (PARTITION BY iso_code, split ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 ),
 ft AS (SELECT * FROM f WHERE diff IS NOT NULL AND rolling_mean IS NOT NULL AND label IS NOT NULL),
-a AS (SELECT iso_code, arg_max(current, date) AS anchor FROM ft WHERE split = 'valid' GROUP BY iso_code),
+a AS (SELECT iso_code, arg_max_null(current, date) AS anchor FROM ft WHERE split = 'valid' GROUP BY iso_code),
 h AS (SELECT CAST(i AS INT) AS step, CAST(DATE '2021-07-01' + CAST(i - 1 AS INT) AS DATE) AS date FROM range(1, 11) t(i))
 SELECT a.iso_code, h.step, a.anchor, h.date, CAST(isodow(h.date) - 1 AS INT) AS weekday
 FROM a, h

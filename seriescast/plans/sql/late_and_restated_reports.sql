@@ -14,8 +14,8 @@ lines AS (SELECT location, date, loaded_at, file_id,
             CAST(trunc(coalesce(new_cases, 0)) AS BIGINT) AS count FROM typed WHERE date IS NOT NULL),
 d AS (
   SELECT location, date, min(loaded_at) AS first_loaded, count(DISTINCT count) AS counts,
-    arg_min(count, (loaded_at, file_id, count)) AS first_count,
-    arg_max(count, (loaded_at, file_id, count)) AS last_count
+    arg_min_null(count, (loaded_at, file_id, count)) AS first_count,
+    arg_max_null(count, (loaded_at, file_id, count)) AS last_count
   FROM lines GROUP BY location, date
 )
 SELECT location, count(*) AS days,
