@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from seriescast.operators.features import normalise_features
 from seriescast.operators.treegrow import grow_forest, stable_seed
+from seriescast.session import ship_package
 
 ALL_KEY = "_series"
 
@@ -100,6 +101,7 @@ def grouped_fit_predict(train: DataFrame, score: DataFrame, keys: Sequence[str],
         score = score.withColumn(ALL_KEY, F.lit(0))
         keys = [ALL_KEY]
     spark = train.sparkSession
+    ship_package(spark)
     score_cols = score.columns
     fit_cols = list(dict.fromkeys([*keys, *order, *feats, label]))
     fit_rows = train.select(*fit_cols, F.lit(True).alias("_fit"))

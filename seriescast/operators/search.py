@@ -15,6 +15,7 @@ from seriescast.functions.metrics import guarded_rmsle
 from seriescast.operators.features import DEFAULT_FEATURES, FEATURES
 from seriescast.operators.forest import ALL_KEY, forest_partitions
 from seriescast.operators.treegrow import grow_forest, stable_seed
+from seriescast.session import ship_package
 
 
 def feature_candidates(features: Sequence[str] = FEATURES, ordered: bool = False,
@@ -76,6 +77,7 @@ def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: li
     ids = list(range(len(candidates))) if ids is None else [int(i) for i in ids]
     n_buckets = max(1, math.ceil(len(ids) / bucket_size))
     spark = rows.sparkSession
+    ship_package(spark)
     copied = rows.select(*keys, "split", "date", *FEATURES, "label").withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
     if skip is not None:

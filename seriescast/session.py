@@ -64,6 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and is_local(spark):
+        # One machine: a private folder is as shared as it gets.
+        path = tempfile.mkdtemp(prefix="seriescast-ckpt-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir (a shared folder) "
@@ -80,13 +85,18 @@ def lake_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "seriescast-lake")
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers that do not have it installed.
+    """Make this package importable in local Python workers.
 
-    Zips the package once per session and adds it with ``addPyFile``; on a
-    cluster, submitting with ``--py-files`` does the same.
+    In local mode the package is zipped once per session and added with
+    ``addPyFile``.  On a cluster, submit with ``--py-files`` (or install the
+    package on the executors) instead.
     """
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+    if not is_local(spark) or spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)

@@ -2,7 +2,8 @@
 
 Layout under a root folder (on shared storage):
 
-  sources/run_date=<d>/                 panel known on run date d (landed once)
+  sources/run_date=<d>/                 lines of run date d's chosen source file (landed once)
+  snapshots/run_date=<d>/               panel a run on day d trains on (landed once)
   quarantine/reports/                   lines whose day cannot be read
   results/validation_features/          last validation feature rows (gzip Parquet)
   models/run_date=<d>/, models/latest/  fitted pipelines by run date and the promoted one
@@ -63,8 +64,14 @@ def day_text(day) -> str:
 
 # Landed snapshots ----------------------------------------------------------
 
+def sources_path(lake: str) -> str:
+    """Landed lines of each run date's chosen source file, partitioned by run_date."""
+    return os.path.join(lake, "sources")
+
+
 def snapshot_path(lake: str, run_date) -> str:
-    return os.path.join(lake, "sources", f"run_date={day_text(run_date)}")
+    """The panel a run trains on: current version per unit and day known on its run date."""
+    return os.path.join(lake, "snapshots", f"run_date={day_text(run_date)}")
 
 
 def land_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
