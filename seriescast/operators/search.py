@@ -54,7 +54,7 @@ def candidate_id_of(candidates: list[list[str]], features: Sequence[str]) -> int
 
 
 def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: list[list[str]],
-                     num_trees: int = 100, seed: int = 0, bucket_size: int = 16,
+                     num_trees: int = 100, seed: int = 0, bucket_size: int = 4,
                      ids: Sequence[int] | None = None, skip: DataFrame | None = None) -> DataFrame:
     """Holdout score of candidate feature lists for every series.
 

@@ -47,9 +47,13 @@ class Forest:
     def predict(self, X: np.ndarray) -> np.ndarray:
         """Mean of the trees' leaf values for each row of ``X`` (columns in ``features`` order)."""
         X = np.asarray(X, dtype=float)
-        m = X.shape[0]
-        if m == 0:
+        if X.shape[0] == 0:
             return np.zeros(0)
+        return self.leaf_values(X).mean(axis=0)
+
+    def leaf_values(self, X: np.ndarray) -> np.ndarray:
+        """Leaf value reached by each row in each tree: trees x rows."""
+        m = X.shape[0]
         cur = np.repeat(np.arange(self.n_trees)[:, None], m, axis=1)
         rows = np.broadcast_to(np.arange(m), cur.shape)
         while True:
@@ -60,7 +64,14 @@ class Forest:
             x = X[rows, np.where(inner, f, 0)]
             nxt = np.where(x <= self.threshold[cur], self.left[cur], self.right[cur])
             cur = np.where(inner, nxt, cur)
-        return self.value[cur].mean(axis=0)
+        return self.value[cur]
+
+
+def bootstrap(n: int, n_trees: int, seed: int) -> np.ndarray:
+    """Multiplicities of n draws with replacement from n rows, per tree: trees x n."""
+    rng = np.random.default_rng(seed)
+    draws = rng.integers(0, n, size=(n_trees, n)) + (np.arange(n_trees) * n)[:, None]
+    return np.bincount(draws.ravel(), minlength=n_trees * n).reshape(n_trees, n)
 
 
 def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, seed: int, features=None) -> Forest:
@@ -69,15 +80,15 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, seed: int, features=
     n = X.shape[0]
     if n == 0:
         raise ValueError("cannot fit a forest on no rows")
-    rng = np.random.default_rng(seed)
-    # Bootstrap multiplicities per (tree, row): n draws with replacement per tree.
-    draws = rng.integers(0, n, size=(n_trees, n)) + (np.arange(n_trees) * n)[:, None]
-    mult = np.bincount(draws.ravel(), minlength=n_trees * n).reshape(n_trees, n)
-    return grow_trees(X, y, mult, features)
+    return grow_trees(X, y, bootstrap(n, n_trees, seed), features)
 
 
 def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None) -> Forest:
-    """Grow one full-depth tree per row of ``mult`` (row weights of that tree)."""
+    """Grow one full-depth tree per row of ``mult`` (row weights of that tree).
+
+    Among equally good splits the column listed first wins, then the
+    smaller threshold.
+    """
     X = np.asarray(X, dtype=float)
     y = np.asarray(y, dtype=float)
     n, p = X.shape
@@ -122,43 +133,22 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None) ->
         best_gain = np.full(A, -np.inf)
         best_feat = np.full(A, -1, dtype=np.int64)
         best_code = np.zeros(A, dtype=np.int64)
+        best_next = np.zeros(A, dtype=np.int64)
         for j in range(p):
             nb = n_codes[j]
             if nb < 2:
                 continue
-            key = loc * nb + codes[s_row, j]
-            order = np.argsort(key, kind="stable")
-            ks = key[order]
-            starts = np.flatnonzero(np.r_[True, ks[1:] != ks[:-1]])
-            gk = ks[starts]
-            g_loc = gk // nb
-            g_code = gk % nb
-            cw = np.cumsum(np.add.reduceat(w[order], starts))
-            cs = np.cumsum(np.add.reduceat(wy[order], starts))
-            first = np.r_[True, g_loc[1:] != g_loc[:-1]]
-            head = np.maximum.accumulate(np.where(first, np.arange(g_loc.size), 0))
-            base_w = np.r_[0.0, cw[:-1]][head]
-            base_s = np.r_[0.0, cs[:-1]][head]
-            Lw, Ls = cw - base_w, cs - base_s
-            Rw, Rs = Wn[g_loc] - Lw, Sn[g_loc] - Ls
-            ok = Rw > 1e-9
-            gain = np.where(ok, Ls * Ls / np.where(ok, Lw, 1.0) + Rs * Rs / np.where(ok, Rw, 1.0), -np.inf)
-            node_starts = np.flatnonzero(first)
-            seg_max = np.maximum.reduceat(gain, node_starts)
-            seg_of = np.cumsum(first) - 1
-            tol = 1e-12 * scale[g_loc]
-            hit = np.isfinite(gain) & (gain >= seg_max[seg_of] - tol)
-            hit_idx = np.flatnonzero(hit)
-            # First (smallest code) group reaching the node's best gain.
-            _, pick = np.unique(g_loc[hit_idx], return_index=True)
-            chosen = hit_idx[pick]
-            c_loc = g_loc[chosen]
-            c_gain = gain[chosen]
+            code = codes[s_row, j]
+            if A * nb <= 4 * loc.size + 1024:
+                c_loc, c_gain, c_code, c_next = _best_dense(loc, code, nb, A, w, wy, Wn, Sn, scale)
+            else:
+                c_loc, c_gain, c_code, c_next = _best_sorted(loc, code, nb, w, wy, Wn, Sn, scale)
             better = c_gain > best_gain[c_loc] + 1e-12 * scale[c_loc]
             upd = c_loc[better]
             best_gain[upd] = c_gain[better]
             best_feat[upd] = j
-            best_code[upd] = g_code[chosen][better]
+            best_code[upd] = c_code[better]
+            best_next[upd] = c_next[better]
 
         split = (best_feat >= 0) & (impurity > 1e-12 * scale)
         if not split.any():
@@ -172,7 +162,7 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None) ->
         f_best = best_feat[split_loc]
         c_best = best_code[split_loc]
         lo_val = flat_uniq[offset[f_best] + c_best]
-        hi_val = flat_uniq[offset[f_best] + c_best + 1]
+        hi_val = flat_uniq[offset[f_best] + best_next[split_loc]]
         mid = (lo_val + hi_val) / 2.0
         mid = np.where(mid >= hi_val, lo_val, mid)
         feature[split_ids] = f_best
@@ -196,3 +186,68 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None) ->
         feature=feature[:n_nodes], threshold=threshold[:n_nodes], left=left[:n_nodes],
         right=right[:n_nodes], value=value[:n_nodes], n_trees=n_trees,
     )
+
+
+def _split_gain(Lw, Ls, Rw, Rs, ok):
+    """Sum of squares explained by a split, the part of the SSE it removes plus a constant."""
+    return np.where(ok, Ls * Ls / np.where(ok, Lw, 1.0) + Rs * Rs / np.where(ok, Rw, 1.0), -np.inf)
+
+
+def _best_dense(loc, code, nb, A, w, wy, Wn, Sn, scale):
+    """Best split per node from dense (node x code) histograms; for features with few values.
+
+    Returns, for nodes that have a valid split: node index, gain, the code
+    the split follows (the smallest reaching the best gain) and the next code
+    present in the node.  Running sums run over the whole histogram and are
+    rebased per node, adding exactly what the sorted path adds.
+    """
+    key = loc * nb + code
+    hw = np.bincount(key, weights=w, minlength=A * nb)
+    hs = np.bincount(key, weights=wy, minlength=A * nb)
+    cw = np.cumsum(hw)
+    cs = np.cumsum(hs)
+    base = np.arange(A) * nb
+    bw = np.r_[0.0, cw[:-1]][base]
+    bs = np.r_[0.0, cs[:-1]][base]
+    Lw = (cw.reshape(A, nb) - bw[:, None])[:, :-1]
+    Ls = (cs.reshape(A, nb) - bs[:, None])[:, :-1]
+    Rw = Wn[:, None] - Lw
+    Rs = Sn[:, None] - Ls
+    present = hw.reshape(A, nb) > 0
+    ok = present[:, :-1] & (Rw > 1e-9)
+    gain = _split_gain(Lw, Ls, Rw, Rs, ok)
+    top = gain.max(axis=1)
+    nodes = np.flatnonzero(np.isfinite(top))
+    hit = ok[nodes] & (gain[nodes] >= (top[nodes] - 1e-12 * scale[nodes])[:, None])
+    first = hit.argmax(axis=1)
+    upcoming = np.where(present[nodes], np.arange(nb), nb)
+    upcoming = np.minimum.accumulate(upcoming[:, ::-1], axis=1)[:, ::-1]
+    nxt = upcoming[np.arange(nodes.size), first + 1]
+    return nodes, gain[nodes, first], first, nxt
+
+
+def _best_sorted(loc, code, nb, w, wy, Wn, Sn, scale):
+    """Best split per node by sorting rows on (node, code); for features with many values."""
+    key = loc * nb + code
+    order = np.argsort(key, kind="stable")
+    ks = key[order]
+    starts = np.flatnonzero(np.r_[True, ks[1:] != ks[:-1]])
+    gk = ks[starts]
+    g_loc = gk // nb
+    g_code = gk % nb
+    cw = np.cumsum(np.add.reduceat(w[order], starts))
+    cs = np.cumsum(np.add.reduceat(wy[order], starts))
+    first = np.r_[True, g_loc[1:] != g_loc[:-1]]
+    node_starts = np.flatnonzero(first)
+    seg_of = np.cumsum(first) - 1
+    Lw = cw - np.r_[0.0, cw[:-1]][node_starts][seg_of]
+    Ls = cs - np.r_[0.0, cs[:-1]][node_starts][seg_of]
+    Rw, Rs = Wn[g_loc] - Lw, Sn[g_loc] - Ls
+    ok = Rw > 1e-9
+    gain = _split_gain(Lw, Ls, Rw, Rs, ok)
+    seg_max = np.maximum.reduceat(gain, node_starts)
+    hit = np.isfinite(gain) & (gain >= seg_max[seg_of] - 1e-12 * scale[g_loc])
+    hit_idx = np.flatnonzero(hit)
+    _, pick = np.unique(g_loc[hit_idx], return_index=True)
+    chosen = hit_idx[pick]
+    return g_loc[chosen], gain[chosen], g_code[chosen], g_code[chosen + 1]

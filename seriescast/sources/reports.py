@@ -41,6 +41,26 @@ def require_columns(df: DataFrame, columns=REQUIRED_COLUMNS) -> DataFrame:
     return df
 
 
+# Text columns of a panel; every other known column is a number.
+TEXT_COLUMNS = ("iso_code", "continent", "location", "date", "tests_units")
+
+
+def cast_panel(raw: DataFrame) -> DataFrame:
+    """Type a panel read as text (CSV), binding columns by header name.
+
+    Known measures become DOUBLE (unreadable text gives NULL), ``file_id``
+    BIGINT and ``loaded_at`` TIMESTAMP; text columns and unknown extra
+    columns are kept as they are.
+    """
+    def typed(c: str) -> F.Column:
+        if c in TEXT_COLUMNS or c not in (*PANEL_COLUMNS, "file_id", "loaded_at"):
+            return F.col(c)
+        target = {"file_id": "bigint", "loaded_at": "timestamp"}.get(c, "double")
+        return F.col(c).try_cast(target).alias(c)
+
+    return raw.select(*[typed(c) for c in raw.columns])
+
+
 def typed_reports(raw: DataFrame) -> DataFrame:
     """Select report columns by name and type them.
 

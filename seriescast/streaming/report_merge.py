@@ -54,18 +54,16 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str,
     pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").options(**overwrite).partitionBy(
         "batch_id").parquet(p["versions"])
 
-    touched = lines.select("location", "date").distinct()
+    # The current table is rewritten one date partition at a time: every unit
+    # of a touched date is recomputed, from its stored row and the new lines.
+    dates = lines.select("date").distinct()
     candidates = lines.select("location", "date", "loaded_at", "file_id", "new_cases", "iso_code", "continent")
     if lk.path_exists(spark, p["current"]):
         stored = spark.read.parquet(p["current"]).select(
             "location", F.col("date").cast("date"), "loaded_at", "file_id", "new_cases", "iso_code", "continent")
-        dates = touched.select("date").distinct()
-        stored_touched = stored.join(dates, "date", "left_semi")
-        candidates = candidates.unionByName(stored_touched)
-    else:
-        stored_touched = None
+        candidates = candidates.unionByName(stored.join(dates, "date", "left_semi"))
     versions = spark.read.parquet(p["versions"]).select("location", F.col("date").cast("date"), "file_id",
-                                                        "loaded_at").join(touched, ["location", "date"], "left_semi")
+                                                        "loaded_at").join(dates, "date", "left_semi")
     counts = versions.groupBy("location", "date").agg(F.count_distinct("file_id", "loaded_at").alias("versions"))
     winners = candidates.groupBy("location", "date").agg(F.max(_rank()).alias("w"))
     merged = winners.join(counts, ["location", "date"], "left").select(
@@ -82,7 +80,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str,
 def start_report_merge(spark: SparkSession, source_dir: str, lake: str, as_of, available_now: bool = False,
                        interval: str = "1 minute", name: str = "case_reports.parquet"):
     """Start the merge stream over report files landing in ``source_dir``."""
-    schema = spark.read.parquet(os.path.join(source_dir, name)).schema if "*" not in name else None
+    schema = spark.read.parquet(os.path.join(source_dir, name)).schema
     lines = file_stream(spark, source_dir, name, schema)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
