@@ -25,7 +25,7 @@ def latest_forecast_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     (replacing only those partitions) and read back.
     """
     latest = hist.latest_forecast_per_run(forecast_history(spark, tables_dir))
-    lake = lk.lake_for(spark, tables_dir)
+    lake = lk.lake_for(spark, tables_dir, "forecast_history")
     lk.write_history(latest, lake)
     stored = spark.read.parquet(lk.history_path(lake))
     return stored.select(F.col("run_date").cast("date"), F.col("horizon").cast("int"), "location",
@@ -52,7 +52,7 @@ def publish_latest_forecast(spark: SparkSession, tables_dir: str, run_date=P.AS_
     nothing and leaves the previous copy in place.
     """
     rows = hist.run_forecast(forecast_history(spark, tables_dir), run_date, horizon)
-    lake = lk.lake_for(spark, tables_dir)
+    lake = lk.lake_for(spark, tables_dir, "published_by_location")
     if not lk.publish(rows, lake):
         return rows
     return spark.read.parquet(lk.published_path(lake))

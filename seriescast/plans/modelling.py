@@ -22,6 +22,8 @@ from seriescast.sources import lake as lk
 from seriescast.sources.tables import read_table
 
 CALENDAR = list(feat.DEFAULT_FEATURES)
+# Lake space shared by training and forecasting from the saved model.
+FORECASTER = "forecaster"
 FEATURE_ROW_COLUMNS = ("date", "month", "day", "weekday", "current", "diff", "rolling_mean", "label")
 
 
@@ -103,7 +105,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, feature
     One row per validation row: the fitted and the reloaded model's
     predictions and whether they agree.
     """
-    lake = lk.lake_for(spark, tables_dir)
+    lake = lk.lake_for(spark, tables_dir, "model_roundtrip")
     ft, model = fitted_total_model(spark, tables_dir, features, num_trees, seed)
     lk.save_model(model, lake, as_of)
     reloaded = lk.load_model(spark, lake)
@@ -122,7 +124,7 @@ def train_forecaster(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, start=
     Saves the validation feature rows and the fitted model (by run date and
     as latest) for ``forecast_next_days``.
     """
-    lake = lake or lk.lake_for(spark, tables_dir)
+    lake = lake or lk.lake_for(spark, tables_dir, FORECASTER)
     split = split_of(spark, tables_dir, (), as_of, start, holdout)
     ft = feat.feature_table(split, [], window).checkpoint()
     train = require_rows(feat.training_rows(ft), "training")
@@ -168,7 +170,7 @@ def forecast_next_days(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days
 
     Trains once when this input folder has no saved model yet.
     """
-    lake = lk.lake_for(spark, tables_dir)
+    lake = lk.lake_for(spark, tables_dir, FORECASTER)
     try:
         return forecast_from_saved(spark, lake, as_of, days, align)
     except FileNotFoundError:
@@ -224,7 +226,8 @@ def forecast_by_country(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, day
     split = split_of(spark, tables_dir, keys, as_of)
     if report:
         key = lk.run_key(job="forecast_by_country", as_of=as_of, days=days, trees=num_trees, seed=seed)
-        lk.write_report(skipped_series(split, keys), lk.lake_for(spark, tables_dir), "skipped_series", key)
+        lk.write_report(skipped_series(split, keys), lk.lake_for(spark, tables_dir, "forecast_by_country"),
+                        "skipped_series", key)
     ft = feat.feature_table(split, keys, P.WINDOW)
     return keyed_forecast(ft, keys, as_of, days, CALENDAR, num_trees, seed).select(
         "iso_code", "step", "date", "forecast")
@@ -305,7 +308,7 @@ def run_search(spark: SparkSession, ft: DataFrame, keys: Sequence[str], candidat
 def ordered_feature_search(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, num_trees: int = P.NUM_TREES,
                            seed: int = P.SEED) -> DataFrame:
     """Score all 1,956 ordered feature lists on the total series and save the winner."""
-    lake = lk.lake_for(spark, tables_dir)
+    lake = lk.lake_for(spark, tables_dir, "search")
     cands = search.feature_candidates(feat.FEATURES, ordered=True)
     default_id = search.candidate_id_of(cands, CALENDAR)
     key = lk.run_key(job="search", keys="", as_of=as_of, ordered=True, trees=num_trees, seed=seed,
@@ -319,7 +322,7 @@ def feature_subset_search(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, n
                           seed: int = P.SEED) -> DataFrame:
     """Score the 63 feature subsets per country series and save each country's best."""
     keys = ["iso_code"]
-    lake = lk.lake_for(spark, tables_dir)
+    lake = lk.lake_for(spark, tables_dir, "search")
     cands = search.feature_candidates(feat.FEATURES, ordered=False)
     key = lk.run_key(job="search", keys=keys, as_of=as_of, ordered=False, trees=num_trees, seed=seed,
                      window=P.WINDOW, start=P.START, holdout=P.HOLDOUT_DAYS)
@@ -342,7 +345,7 @@ def feature_screen(spark: SparkSession, tables_dir: str, num_trees: int = P.NUM_
 
 def validation_features_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the validation feature rows (compressed, replacing any copy) and read them back."""
-    lake = lk.lake_for(spark, tables_dir)
+    lake = lk.lake_for(spark, tables_dir, "validation_features")
     valid = feat.validation_rows(features_of(spark, tables_dir)).select(*FEATURE_ROW_COLUMNS)
     lk.write_validation_features(valid, lake)
     return lk.read_validation_features(spark, lake)

@@ -34,8 +34,12 @@ def typed_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines whose day cannot be read, with the reason, kept apart from clean jobs."""
-    return rep.quarantined_reports(raw_reports(spark, tables_dir))
+    """Lines whose day cannot be read, with the reason, written to their own table and read back."""
+    from seriescast.sources import lake as lk
+
+    path = lk.quarantine_path(lk.lake_for(spark, tables_dir, "quarantine"))
+    rep.quarantined_reports(raw_reports(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def latest_report_versions(spark: SparkSession, tables_dir: str, as_of=P.AS_OF) -> DataFrame:

@@ -72,7 +72,7 @@ def land_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each run date: the chosen source file, rejected fetches and its landed line count."""
     raw = read_table(spark, tables_dir, "case_reports")
     files = read_table(spark, tables_dir, "source_files")
-    land_snapshots(spark, raw, files, lk.lake_for(spark, tables_dir))
+    land_snapshots(spark, raw, files, lk.lake_for(spark, tables_dir, "landing"))
     lines = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     chosen = chosen_files(files)
     return chosen.join(lines, "file_id", "left").select(
@@ -135,7 +135,7 @@ def daily_forecast_run(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days
     """The daily job for one run date over the landed tables (total series, 10 days)."""
     raw = read_table(spark, tables_dir, "case_reports")
     files = read_table(spark, tables_dir, "source_files")
-    return daily_run(spark, raw, files, lk.lake_for(spark, tables_dir), as_of=as_of, days=days)
+    return daily_run(spark, raw, files, lk.lake_for(spark, tables_dir, "daily_run"), as_of=as_of, days=days)
 
 
 # Backtests and backfills -----------------------------------------------------------

@@ -41,10 +41,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def lake_for(spark: SparkSession, tables_dir: str) -> str:
-    """A lake folder per input folder, under the session's lake root."""
+def lake_for(spark: SparkSession, tables_dir: str, space: str) -> str:
+    """The lake folder of one job family (``space``) over one input folder.
+
+    Jobs that hand state to each other (training and forecasting from the
+    saved model) share a space; others get their own, so no job replaces
+    files another job is reading.
+    """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(lake_root(spark), f"tables-{tag}")
+    return os.path.join(lake_root(spark), f"tables-{tag}", space)
 
 
 def run_key(**params) -> str:
@@ -86,6 +91,11 @@ def land_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     return True
 
 
+def quarantine_path(lake: str) -> str:
+    """Report lines whose day cannot be read, kept away from clean jobs."""
+    return os.path.join(lake, "quarantine", "reports")
+
+
 # Validation features ---------------------------------------------------------
 
 def features_path(lake: str) -> str:
@@ -153,7 +163,8 @@ def write_history(rows: DataFrame, lake: str) -> None:
     Only the partitions present in ``rows`` are replaced, so a rerun replaces
     its own run date and horizon and leaves every other run alone.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.repartition("run_date", "horizon").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date", "horizon").parquet(history_path(lake)))
 
 
@@ -203,6 +214,24 @@ def load_selection(spark: SparkSession, lake: str, key: str) -> DataFrame | None
     return spark.read.json(path)
 
 
+def selection_or_default(spark: SparkSession, lake: str, key: str, series: DataFrame, keys,
+                         default) -> DataFrame:
+    """Each series' saved feature list for a run key, or ``default`` where none was saved."""
+    saved = load_selection(spark, lake, key)
+    fallback = F.array(*[F.lit(f) for f in default])
+    if saved is None:
+        return series.select(*keys, fallback.alias("features"), F.lit("default").alias("source"))
+    picked = saved.select(*keys, F.col("features").alias("saved"))
+    if not keys:
+        # One saved row for the one series: join on a constant.
+        series, picked = series.withColumn("_one", F.lit(1)), picked.withColumn("_one", F.lit(1))
+        keys = ["_one"]
+    joined = series.join(picked, list(keys), "left")
+    keys = [k for k in keys if k != "_one"]
+    return joined.select(*keys, F.coalesce("saved", fallback).alias("features"),
+                         F.when(F.col("saved").isNotNull(), "saved").otherwise("default").alias("source"))
+
+
 def write_report(report: DataFrame, lake: str, name: str, key: str) -> str:
     path = os.path.join(lake, "reports", name, f"run_key={key}")
     report.write.mode("overwrite").parquet(path)

@@ -74,7 +74,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str,
     # Materialise before replacing the partitions the result was read from.
     merged = merged.checkpoint()
     if not merged.isEmpty():
-        merged.write.mode("overwrite").options(**overwrite).partitionBy("date").parquet(p["current"])
+        merged.repartition("date").write.mode("overwrite").options(**overwrite).partitionBy("date").parquet(
+            p["current"])
 
 
 def start_report_merge(spark: SparkSession, source_dir: str, lake: str, as_of, available_now: bool = False,

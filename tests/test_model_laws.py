@@ -108,3 +108,24 @@ def test_publish_nothing_for_an_empty_run(spark, scratch):
     assert lk.publish(rows, scratch)
     assert not lk.publish(rows.where(F.lit(False)), scratch)
     assert spark.read.parquet(lk.published_path(scratch)).count() == 1
+
+
+def test_saved_selection_falls_back_to_the_default(spark, scratch):
+    series_rows = spark.createDataFrame([("A",), ("B",)], "iso_code string")
+    default = ["month", "weekday", "day"]
+    none = lk.selection_or_default(spark, scratch, "k", series_rows, ["iso_code"], default).collect()
+    assert {r.source for r in none} == {"default"}
+    lk.save_selection(spark.createDataFrame([("A", ["diff"])], "iso_code string, features array<string>"),
+                      scratch, "k")
+    got = {r.iso_code: (r.features, r.source) for r in
+           lk.selection_or_default(spark, scratch, "k", series_rows, ["iso_code"], default).collect()}
+    assert got == {"A": (["diff"], "saved"), "B": (default, "default")}
+
+
+def test_validation_features_need_a_write_and_a_rewrite_replaces(spark, sf001, scratch):
+    with pytest.raises(FileNotFoundError, match="train first"):
+        lk.read_validation_features(spark, scratch)
+    rows = spark.createDataFrame([(1, 2.0)], "current bigint, label double")
+    lk.write_validation_features(rows, scratch)
+    lk.write_validation_features(rows.union(rows), scratch)
+    assert lk.read_validation_features(spark, scratch).count() == 2
