@@ -53,7 +53,7 @@ def stable_order(df: DataFrame, order: Sequence[str] = ("date",)) -> DataFrame:
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], num_trees: int = 100, seed: int = 0,
-               label: str = "label") -> PipelineModel:
+               label: str = "label", bootstrap: bool = True) -> PipelineModel:
     """Fit an MLlib forest on one series' training rows.
 
     Trees are grown deep (depth 30, MLlib's limit) with every feature tried at
@@ -65,7 +65,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], num_trees: int = 100,
     forest = RandomForestRegressor(
         featuresCol="features_vec", labelCol=label, predictionCol="prediction",
         numTrees=num_trees, maxDepth=30, maxBins=256, featureSubsetStrategy="all",
-        minInstancesPerNode=1, bootstrap=True, seed=seed)
+        minInstancesPerNode=1, bootstrap=bootstrap, seed=seed)
     rows = stable_order(train.select(*feats, F.col(label).cast("double").alias(label), "date"))
     return Pipeline(stages=[assembler, forest]).fit(rows)
 

@@ -79,3 +79,12 @@ def test_constant_labels_give_a_single_leaf():
     forest = grow_forest(X, np.full(10, 3.0), 5, 0)
     assert np.allclose(forest.predict(X), 3.0) and (forest.feature == -1).all()
 
+
+
+def test_one_unbootstrapped_tree_predicts_group_means():
+    rng = np.random.default_rng(5)
+    weekday = rng.integers(0, 7, 120).astype(float)
+    y = rng.integers(-30, 30, 120).astype(float)
+    forest = grow_trees(weekday.reshape(-1, 1), y, np.ones((1, 120), dtype=int))
+    for d in range(7):
+        assert np.isclose(forest.predict(np.array([[d]]))[0], y[weekday == d].mean())

@@ -129,3 +129,14 @@ def test_validation_features_need_a_write_and_a_rewrite_replaces(spark, sf001, s
     lk.write_validation_features(rows, scratch)
     lk.write_validation_features(rows.union(rows), scratch)
     assert lk.read_validation_features(spark, scratch).count() == 2
+
+
+def test_one_mllib_tree_without_bootstrap_predicts_weekday_means(spark, sf001):
+    from seriescast.operators import forest
+
+    ft = panel.features_of(spark, sf001)
+    train = feat.training_rows(ft)
+    model = forest.fit_forest(train, ["weekday"], num_trees=1, seed=0, bootstrap=False)
+    means = {r.weekday: r.m for r in train.groupBy("weekday").agg(F.avg("label").alias("m")).collect()}
+    for r in forest.predict_forest(model, train).select("weekday", "prediction").distinct().collect():
+        assert abs(r.prediction - means[r.weekday]) < 1e-6
