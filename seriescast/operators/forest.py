@@ -36,12 +36,14 @@ ALL_KEY = "_series"
 
 
 def forest_partitions(spark) -> int:
-    """Tasks for CPU-heavy grouped fits: twice the cluster's cores.
+    """Tasks for CPU-heavy grouped fits: eight per core of the cluster.
 
-    An explicit count keeps adaptive execution from merging many small but
-    expensive groups into a single task.
+    Groups differ a lot in cost (short and long series, one feature or six),
+    so many small tasks balance better than one per core.  An explicit count
+    also keeps adaptive execution from merging cheap-looking but expensive
+    groups into a single task.
     """
-    return max(2, 2 * spark.sparkContext.defaultParallelism)
+    return max(8, 8 * spark.sparkContext.defaultParallelism)
 
 
 def stable_order(df: DataFrame, order: Sequence[str] = ("date",)) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from seriescast.functions.metrics import guarded_rmsle
 from seriescast.operators.features import DEFAULT_FEATURES, FEATURES
 from seriescast.operators.forest import ALL_KEY, forest_partitions
-from seriescast.operators.treegrow import grow_forest, stable_seed
+from seriescast.operators.treegrow import grow_forests, stable_seed
 from seriescast.session import ship_package
 
 
@@ -54,7 +54,7 @@ def candidate_id_of(candidates: list[list[str]], features: Sequence[str]) -> int
 
 
 def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: list[list[str]],
-                     num_trees: int = 100, seed: int = 0, bucket_size: int = 4,
+                     num_trees: int = 100, seed: int = 0, bucket_size: int = 16,
                      ids: Sequence[int] | None = None, skip: DataFrame | None = None) -> DataFrame:
     """Holdout score of candidate feature lists for every series.
 
@@ -109,16 +109,20 @@ def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: li
         bucket = int(pdf["bucket"].iloc[0])
         done = pdf["done"].iloc[0]
         done = set() if done is None else {int(x) for x in done}
+        todo = [cid for cid in ids[bucket * bucket_size:(bucket + 1) * bucket_size] if cid not in done]
+        if not todo:
+            return empty()
+        columns = [[FEATURES.index(f) for f in candidates[cid]] for cid in todo]
+        seeds = [stable_seed(seed, *key_vals, cid) for cid in todo]
+        # The bucket's forests grow together; each equals its own grow_forest.
+        forests = grow_forests(train[list(FEATURES)].to_numpy(float), train["label"].to_numpy(float), num_trees,
+                               seeds, columns, list(FEATURES))
+        predictions = forests.predict_groups(valid[list(FEATURES)].to_numpy(float), len(todo))
         frames = []
-        for cid in ids[bucket * bucket_size:(bucket + 1) * bucket_size]:
-            if cid in done:
-                continue
-            feats = candidates[cid]
-            forest = grow_forest(train[feats].to_numpy(float), train["label"].to_numpy(float), num_trees,
-                                 stable_seed(seed, *key_vals, cid), feats)
+        for k, cid in enumerate(todo):
             out = valid[[*keys, "date", "current", "label"]].copy()
             out["candidate_id"] = cid
-            out["prediction"] = forest.predict(valid[feats].to_numpy(float))
+            out["prediction"] = predictions[k]
             frames.append(out)
         return pd.concat(frames)[out_cols] if frames else empty()
 

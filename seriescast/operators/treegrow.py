@@ -51,6 +51,14 @@ class Forest:
             return np.zeros(0)
         return self.leaf_values(X).mean(axis=0)
 
+    def predict_groups(self, X: np.ndarray, groups: int) -> np.ndarray:
+        """Per group of consecutive trees (one forest each), the mean leaf value: groups x rows."""
+        X = np.asarray(X, dtype=float)
+        if X.shape[0] == 0:
+            return np.zeros((groups, 0))
+        leaves = self.leaf_values(X)
+        return leaves.reshape(groups, self.n_trees // groups, X.shape[0]).mean(axis=1)
+
     def leaf_values(self, X: np.ndarray) -> np.ndarray:
         """Leaf value reached by each row in each tree: trees x rows."""
         m = X.shape[0]
@@ -74,6 +82,26 @@ def bootstrap(n: int, n_trees: int, seed: int) -> np.ndarray:
     return np.bincount(draws.ravel(), minlength=n_trees * n).reshape(n_trees, n)
 
 
+def grow_forests(X: np.ndarray, y: np.ndarray, n_trees: int, seeds, column_lists, features=None) -> Forest:
+    """Grow one forest per (seed, column list) in a single pass over the rows.
+
+    Forest k is trees ``k * n_trees .. (k + 1) * n_trees - 1``; it splits only
+    on the columns of ``column_lists[k]`` and prefers the earlier of them on
+    ties, as ``grow_forest`` on those columns in that order does.  Growing
+    many small forests together shares the per-level array work.
+    """
+    X = np.asarray(X, dtype=float)
+    n, p = X.shape
+    if n == 0:
+        raise ValueError("cannot fit a forest on no rows")
+    mult = np.concatenate([bootstrap(n, n_trees, seed) for seed in seeds])
+    priority = np.full((len(seeds) * n_trees, p), p, dtype=np.int64)
+    for k, cols in enumerate(column_lists):
+        for rank, c in enumerate(cols):
+            priority[k * n_trees:(k + 1) * n_trees, c] = rank
+    return grow_trees(X, y, mult, features, priority=priority)
+
+
 def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, seed: int, features=None) -> Forest:
     """Fit a bootstrap regression forest of ``n_trees`` fully grown trees."""
     X = np.asarray(X, dtype=float)
@@ -83,11 +111,13 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, seed: int, features=
     return grow_trees(X, y, bootstrap(n, n_trees, seed), features)
 
 
-def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None) -> Forest:
+def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None,
+               priority: np.ndarray | None = None) -> Forest:
     """Grow one full-depth tree per row of ``mult`` (row weights of that tree).
 
-    Among equally good splits the column listed first wins, then the
-    smaller threshold.
+    Among equally good splits the column listed first wins, then the smaller
+    threshold.  ``priority`` (trees x columns) instead ranks the columns per
+    tree, the column count marking a column the tree may not use.
     """
     X = np.asarray(X, dtype=float)
     y = np.asarray(y, dtype=float)
@@ -117,6 +147,8 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None) ->
     left = np.full(cap, -1, dtype=np.int64)
     right = np.full(cap, -1, dtype=np.int64)
     value = np.zeros(cap)
+    tree_of = np.zeros(cap, dtype=np.int64)
+    tree_of[:n_trees] = np.arange(n_trees)
     n_nodes = n_trees
     active = np.arange(n_trees)
 
@@ -134,17 +166,28 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None) ->
         best_feat = np.full(A, -1, dtype=np.int64)
         best_code = np.zeros(A, dtype=np.int64)
         best_next = np.zeros(A, dtype=np.int64)
+        best_rank = np.full(A, p + 1, dtype=np.int64)
         for j in range(p):
             nb = n_codes[j]
             if nb < 2:
                 continue
-            code = codes[s_row, j]
-            if A * nb <= 4 * loc.size + 1024:
-                c_loc, c_gain, c_code, c_next = _best_dense(loc, code, nb, A, w, wy, Wn, Sn, scale)
+            if priority is None:
+                r_loc, r_code, r_w, r_wy = loc, codes[s_row, j], w, wy
+            else:
+                rows = np.flatnonzero(priority[s_tree, j] < p)
+                if rows.size == 0:
+                    continue
+                r_loc, r_code, r_w, r_wy = loc[rows], codes[s_row[rows], j], w[rows], wy[rows]
+            if A * nb <= 4 * r_loc.size + 1024:
+                c_loc, c_gain, c_code, c_next = _best_dense(r_loc, r_code, nb, A, r_w, r_wy, Wn, Sn, scale)
             else:
-                c_loc, c_gain, c_code, c_next = _best_sorted(loc, code, nb, w, wy, Wn, Sn, scale)
-            better = c_gain > best_gain[c_loc] + 1e-12 * scale[c_loc]
+                c_loc, c_gain, c_code, c_next = _best_sorted(r_loc, r_code, nb, r_w, r_wy, Wn, Sn, scale)
+            rank = np.full(c_loc.size, j) if priority is None else priority[tree_of[active[c_loc]], j]
+            tol = 1e-12 * scale[c_loc]
+            better = (c_gain > best_gain[c_loc] + tol) | (
+                (c_gain >= best_gain[c_loc] - tol) & (rank < best_rank[c_loc]))
             upd = c_loc[better]
+            best_rank[upd] = rank[better]
             best_gain[upd] = c_gain[better]
             best_feat[upd] = j
             best_code[upd] = c_code[better]
@@ -169,6 +212,8 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None) ->
         threshold[split_ids] = mid
         left[split_ids] = lo_ids
         right[split_ids] = hi_ids
+        tree_of[lo_ids] = tree_of[split_ids]
+        tree_of[hi_ids] = tree_of[split_ids]
 
         # Route drawn rows of split nodes to their children; drop rows in leaves.
         child_of = np.full(A, -1, dtype=np.int64)

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result SQL can state exactly.
+"""Check SQL of the jobs whose result SQL can state exactly.
 
 Each ``sql/<job>.sql`` file is DuckDB SQL over the landed tables registered
 as views under their names; the tests compare each job with it.

@@ -63,7 +63,9 @@ def land_snapshots(spark: SparkSession, raw: DataFrame, source_files: DataFrame,
     if lk.path_exists(spark, path):
         landed = spark.read.parquet(path).select(F.col("run_date").cast("date").alias("run_date")).distinct()
         chosen = chosen.join(landed, "run_date", "left_anti")
-    lines = raw.join(chosen.select("file_id", "run_date"), "file_id")
+    # One chosen file per run date: bounded by the calendar, so the lines
+    # never shuffle, even when one file holds a large share of them.
+    lines = raw.join(F.broadcast(chosen.select("file_id", "run_date")), "file_id")
     lines.write.mode("append").partitionBy("run_date").parquet(path)
     return spark.read.parquet(path)
 
@@ -97,8 +99,9 @@ def daily_run(spark: SparkSession, raw: DataFrame, source_files: DataFrame, lake
     fc.check_horizon(days)
     fc.check_calendar(features)
     rep.require_columns(raw)
+    # Fetches are a few per run day; broadcasting them keeps the lines in place.
     usable = source_files.where(usable_fetch()).select("file_id")
-    lines = raw.join(usable, "file_id", "left_semi")
+    lines = raw.join(F.broadcast(usable), "file_id", "left_semi")
     snapshot = lk.snapshot_path(lake, as_of)
     lk.land_once(spark, rep.latest_versions(rep.typed_reports(lines), as_of), snapshot)
     current = spark.read.parquet(snapshot)

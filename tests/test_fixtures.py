@@ -68,6 +68,7 @@ def test_missing_required_columns_are_named(spark, panel):
         rep.typed_reports(None)
 
 
+# A made-up daily series with a negative day (07-06) and a missing day (07-09).
 GAP_SERIES = [(D(2020, 7, 1), 100), (D(2020, 7, 2), 110), (D(2020, 7, 3), 130), (D(2020, 7, 4), 120),
               (D(2020, 7, 5), 90), (D(2020, 7, 6), -5), (D(2020, 7, 7), 140), (D(2020, 7, 8), 150),
               (D(2020, 7, 10), 170), (D(2020, 7, 11), 160)]

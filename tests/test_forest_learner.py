@@ -88,3 +88,19 @@ def test_one_unbootstrapped_tree_predicts_group_means():
     forest = grow_trees(weekday.reshape(-1, 1), y, np.ones((1, 120), dtype=int))
     for d in range(7):
         assert np.isclose(forest.predict(np.array([[d]]))[0], y[weekday == d].mean())
+
+
+def test_forests_grown_together_equal_forests_grown_alone():
+    from seriescast.operators.treegrow import grow_forests
+
+    rng = np.random.default_rng(4)
+    n = 60
+    X = np.column_stack([rng.integers(1, 13, n), rng.integers(1, 32, n), rng.integers(0, 7, n),
+                         rng.integers(0, 300, n)]).astype(float)
+    y = rng.integers(-40, 40, n).astype(float)
+    lists = [[0], [2, 1], [1, 2], [3, 0, 2], [0, 1, 2, 3]]
+    seeds = [stable_seed(0, "QKR", k) for k in range(len(lists))]
+    together = grow_forests(X, y, 12, seeds, lists).predict_groups(X, len(lists))
+    for k, cols in enumerate(lists):
+        alone = grow_forest(X[:, cols], y, 12, seeds[k]).predict(X[:, cols])
+        assert np.array_equal(together[k], alone)

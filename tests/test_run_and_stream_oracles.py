@@ -1,4 +1,4 @@
-"""Run-level, landing, vintage and streaming jobs against their reference SQL."""
+"""Run-level, landing, vintage and streaming jobs against their check SQL."""
 
 import pytest
 
