@@ -76,14 +76,17 @@ def iso_text(date: Column) -> Column:
     return F.date_format(date, "yyyy-MM-dd")
 
 
-def local_log_time(ts: Column, zone: str | Column) -> Column:
-    """Render an instant as wall time in ``zone`` with millisecond text.
+def wall_time(ts: Column, zone: str | Column) -> Column:
+    """The wall-clock time (without zone) of an instant in ``zone``, whatever the session zone."""
+    target = F.lit(zone) if isinstance(zone, str) else zone
+    return F.convert_timezone(F.current_timezone(), target, ts.cast("timestamp_ntz"))
 
-    Requires the session zone to be UTC (see ``seriescast.session``).
-    """
-    return F.date_format(F.from_utc_timestamp(ts, zone), LOG_TIME_FORMAT)
+
+def local_log_time(ts: Column, zone: str | Column) -> Column:
+    """Render an instant as wall time in ``zone`` with millisecond text (milliseconds truncated)."""
+    return F.date_format(wall_time(ts, zone), LOG_TIME_FORMAT)
 
 
 def local_day(ts: Column, zone: str | Column) -> Column:
-    """The calendar day of an instant in ``zone`` (session zone UTC)."""
-    return F.to_date(F.from_utc_timestamp(ts, zone))
+    """The calendar day of an instant in ``zone``."""
+    return F.to_date(wall_time(ts, zone))

@@ -127,6 +127,28 @@ def daily_total_vintages(spark: SparkSession, tables_dir: str, first=P.VINTAGE_F
     return series.daily_total_vintages(typed(spark, tables_dir), first, last)
 
 
+def daily_total_revisions(spark: SparkSession, tables_dir: str, first=P.VINTAGE_FIRST,
+                          last=P.VINTAGE_LAST) -> DataFrame:
+    """How each day's total was revised across run dates.
+
+    Per date of the last vintage: the first run date that knew it and the
+    total then, the final total, how many run dates changed it, and the last
+    run date that did.  Late and restated lines show up as revisions.
+    """
+    vint = series.daily_total_vintages(typed(spark, tables_dir), first, last)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("date").orderBy("as_of")
+    marked = vint.withColumn("changed", F.lag("y").over(w).isNotNull() & (F.lag("y").over(w) != F.col("y")))
+    return marked.groupBy("date").agg(
+        F.min("as_of").alias("first_as_of"),
+        F.min_by("y", "as_of").alias("first_y"),
+        F.max_by("y", "as_of").alias("final_y"),
+        F.sum(F.col("changed").cast("long")).alias("revisions"),
+        F.max(F.when(F.col("changed"), F.col("as_of"))).alias("last_revised"),
+    )
+
+
 def nonnegative_daily_series(spark: SparkSession, tables_dir: str, as_of=P.AS_OF) -> DataFrame:
     """Daily totals without the days whose total is negative."""
     return series.drop_negative_days(daily_total(spark, tables_dir, as_of))

@@ -48,3 +48,22 @@ def saved_selection_lookup(spark: SparkSession, tables_dir: str, run_id: int = P
         F.coalesce(F.col("saved"), default).alias("features"),
         F.when(F.col("saved").isNotNull(), "saved").otherwise("default").alias("source"),
     )
+
+
+def search_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each unit's winning feature list changed between consecutive searched runs.
+
+    Winners as in ``best_candidate`` (runs whose candidates all lack a score
+    are left out); runs in run_id order.
+    """
+    from pyspark.sql import Window
+
+    best = search.best_saved_candidate(saved_scores(spark, tables_dir)).where(F.col("candidate_id").isNotNull())
+    w = Window.partitionBy("location").orderBy("run_id")
+    prev = F.lag("features").over(w)
+    marked = best.withColumn("changed", prev.isNotNull() & (prev != F.col("features")))
+    return marked.groupBy("location").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum(F.col("changed").cast("long")).alias("changes"),
+        F.max_by("features", "run_id").alias("last_features"),
+    )

@@ -157,3 +157,20 @@ def test_report_days(spark):
 
     got = [r[0] for r in df.select(parse_report_day(F.col("date"))).collect()]
     assert got == [None, None, D(2020, 3, 1), D(2020, 3, 1), D(2020, 3, 1), None, None, None, None, None]
+
+
+def test_log_time_does_not_depend_on_the_session_zone(spark):
+    from seriescast.functions.dates import local_day, utc_day
+
+    ts = dt.datetime(2020, 7, 23, 1, 30, 0, 123456, tzinfo=dt.timezone.utc)
+    seen = set()
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.createDataFrame([(ts,)], "t timestamp").select(
+                local_log_time(F.col("t"), "America/Sao_Paulo"), local_day(F.col("t"), "America/Sao_Paulo"),
+                utc_day(F.col("t"))).first()
+            seen.add(tuple(row))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen == {("2020-07-22 22:30:00,123", D(2020, 7, 22), D(2020, 7, 23))}

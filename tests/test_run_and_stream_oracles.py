@@ -29,6 +29,14 @@ def test_vintages_match_sql(spark, sf001):
     assert_same_rows(panel.daily_total_vintages(spark, sf001), duck(sf001), oracle_sql("daily_total_vintages"))
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_revisions_match_sql(spark, request, folder):
+    from seriescast.plans import panel
+
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(panel.daily_total_revisions(spark, tables), duck(tables), oracle_sql("daily_total_revisions"))
+
+
 def test_last_vintage_equals_daily_total(spark, odd):
     from pyspark.sql import functions as F
 
