@@ -22,7 +22,7 @@ _NAMES = {
             "rolling_mean_by_location"),
     modelling: ("forest_fit", "forest_predict", "holdout_score", "model_roundtrip", "train_forecaster",
                 "forecast_next_days", "validation_features_roundtrip", "model_vs_baseline", "forecast_by_country",
-                "forecast_by_location", "lookup_level", "what_if_scenarios", "feature_screen",
+                "forecast_by_location", "forecast_band_by_location", "lookup_level", "what_if_scenarios", "feature_screen",
                 "ordered_feature_search", "feature_subset_search"),
     scores: ("best_candidate", "search_leaderboard", "format_scores", "resume_feature_search",
              "saved_selection_lookup", "search_stability"),

@@ -86,17 +86,15 @@ def _key_values(pdf: pd.DataFrame, keys: Sequence[str]) -> tuple:
     return tuple(pdf[k].iloc[0] for k in keys) if len(pdf) else ()
 
 
-def grouped_fit_predict(train: DataFrame, score: DataFrame, keys: Sequence[str], features: Sequence[str],
-                        num_trees: int = 100, seed: int = 0, label: str = "label",
-                        order: Sequence[str] = ("date",)) -> DataFrame:
-    """Fit one forest per series on ``train`` and predict every ``score`` row of it.
-
-    Returns ``score`` with a ``prediction`` column.  A series without training
-    rows gets no rows back.  Training and scoring rows travel together in one
-    shuffle on the keys, tagged by role; each group holds one series (bounded
-    by its number of days plus the rows to score), never raw report lines.
+def _grouped(train: DataFrame, score: DataFrame, keys: Sequence[str], feats: list, label: str,
+             order: Sequence[str], seed: int, num_trees: int, out_schema: T.StructType, emit) -> DataFrame:
+    """Fit one forest per series on ``train`` and hand it with the series' ``score`` rows to ``emit``.
+
+    Training and scoring rows travel together in one shuffle on the keys,
+    tagged by role; each group holds one series (bounded by its number of
+    days plus the rows to score), never raw report lines.  A series without
+    training or scoring rows yields nothing.
     """
-    feats = normalise_features(features)
     keys = list(keys)
     if not keys:
         train = train.withColumn(ALL_KEY, F.lit(0))
@@ -104,21 +102,15 @@ def grouped_fit_predict(train: DataFrame, score: DataFrame, keys: Sequence[str],
         keys = [ALL_KEY]
     spark = train.sparkSession
     ship_package(spark)
-    score_cols = score.columns
     fit_cols = list(dict.fromkeys([*keys, *order, *feats, label]))
-    fit_rows = train.select(*fit_cols, F.lit(True).alias("_fit"))
-    if label in score_cols:
-        fit_rows = fit_rows.withColumnRenamed(label, "_fit_label").withColumn(label, F.lit(None).cast(
-            score.schema[label].dataType))
-    else:
-        fit_rows = fit_rows.withColumnRenamed(label, "_fit_label")
+    fit_rows = train.select(*fit_cols, F.lit(True).alias("_fit")).withColumnRenamed(label, "_fit_label")
+    if label in score.columns:
+        fit_rows = fit_rows.withColumn(label, F.lit(None).cast(score.schema[label].dataType))
     score_rows = score.withColumn("_fit", F.lit(False)).withColumn("_fit_label", F.lit(None).cast("double"))
-    both = score_rows.unionByName(fit_rows, allowMissingColumns=True)
-    both = both.repartition(forest_partitions(spark), *keys)
-    out_schema = T.StructType(score.schema.fields + [T.StructField("prediction", T.DoubleType())])
+    both = score_rows.unionByName(fit_rows, allowMissingColumns=True).repartition(forest_partitions(spark), *keys)
     out_cols = [f.name for f in out_schema.fields]
 
-    def fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         tr = pdf[pdf["_fit"]]
         sc = pdf[~pdf["_fit"]]
         if tr.empty or sc.empty:
@@ -126,14 +118,57 @@ def grouped_fit_predict(train: DataFrame, score: DataFrame, keys: Sequence[str],
         tr = tr.sort_values(list(order), kind="mergesort")
         forest = grow_forest(tr[feats].to_numpy(float), tr["_fit_label"].to_numpy(float), num_trees,
                              stable_seed(seed, *_key_values(tr, keys)), feats)
-        sc = sc.copy()
-        sc["prediction"] = forest.predict(sc[feats].to_numpy(float))
-        return sc[out_cols]
+        return emit(forest, sc.copy())[out_cols]
 
-    result = both.groupBy(*keys).applyInPandas(fit_predict, out_schema)
+    result = both.groupBy(*keys).applyInPandas(per_series, out_schema)
     return result.drop(ALL_KEY) if ALL_KEY in keys else result
 
 
+def grouped_fit_predict(train: DataFrame, score: DataFrame, keys: Sequence[str], features: Sequence[str],
+                        num_trees: int = 100, seed: int = 0, label: str = "label",
+                        order: Sequence[str] = ("date",)) -> DataFrame:
+    """Fit one forest per series on ``train`` and predict every ``score`` row of it.
+
+    Returns ``score`` with a ``prediction`` column (the mean over trees).
+    """
+    feats = normalise_features(features)
+    out_schema = T.StructType(score.schema.fields + [T.StructField("prediction", T.DoubleType())])
+
+    def emit(forest, sc: pd.DataFrame) -> pd.DataFrame:
+        sc["prediction"] = forest.predict(sc[feats].to_numpy(float))
+        return sc
+
+    return _grouped(train, score, keys, feats, label, order, seed, num_trees, out_schema, emit)
+
+
+def grouped_forecast_band(train: DataFrame, horizon: DataFrame, keys: Sequence[str], features: Sequence[str],
+                          num_trees: int = 100, seed: int = 0, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """Forecast and a band per series and step from the spread of the forest's trees.
+
+    ``horizon`` holds keys, step, date, anchor and the features.  Each tree
+    gives a path anchor + running sum of its predicted changes; the forecast
+    is the mean path (the forest's own forecast) and the band the ``low`` and
+    ``high`` quantiles of the paths at each step.
+    """
+    feats = normalise_features(features)
+    key_fields = [f for f in horizon.schema.fields if f.name in keys]
+    out_schema = T.StructType(key_fields + [
+        T.StructField("step", T.IntegerType()), T.StructField("date", T.DateType()),
+        T.StructField("forecast", T.DoubleType()), T.StructField("low", T.DoubleType()),
+        T.StructField("high", T.DoubleType())])
+
+    def emit(forest, sc: pd.DataFrame) -> pd.DataFrame:
+        sc = sc.sort_values("step", kind="mergesort")
+        paths = sc["anchor"].to_numpy(float)[0] + np.cumsum(forest.leaf_values(sc[feats].to_numpy(float)), axis=1)
+        sc["forecast"] = paths.mean(axis=0)
+        sc["low"] = np.quantile(paths, low, axis=0)
+        sc["high"] = np.quantile(paths, high, axis=0)
+        return sc
+
+    return _grouped(train, horizon.select(*keys, "step", "date", "anchor", *feats), keys, feats, "label",
+                    ("date",), seed, num_trees, out_schema, emit)
+
+
 def restore_levels(pred: DataFrame) -> DataFrame:
     """Turn predicted and true changes into next-row levels: current + change."""
     return pred.withColumn("restored", F.col("current") + F.col("prediction")).withColumn(

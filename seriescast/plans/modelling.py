@@ -248,6 +248,20 @@ def forecast_by_location(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, da
         "location", "step", "date", "forecast")
 
 
+def forecast_band_by_location(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS,
+                              num_trees: int = P.NUM_TREES, seed: int = P.SEED, low: float = 0.1,
+                              high: float = 0.9) -> DataFrame:
+    """Ten-day forecast per reporting unit with a band from the spread of its forest's trees.
+
+    The forecast equals ``forecast_by_location`` (same forests); low and high
+    are the 10th and 90th percentiles of the trees' accumulated paths.
+    """
+    keys = ["location"]
+    ft = location_features(spark, tables_dir, as_of)
+    rows = fc.forecast_rows(fc.run_date_anchors(ft, keys), keys, as_of, days, fc.RUN_DATE)
+    return forest.grouped_forecast_band(feat.training_rows(ft), rows, keys, CALENDAR, num_trees, seed, low, high)
+
+
 def lookup_levels(scenarios: DataFrame, valid: DataFrame) -> DataFrame:
     """Per scenario, the level of the earliest validation row on its anchor month and day."""
     s = scenarios.select("scenario_id", "location", "anchor_month", "anchor_day")

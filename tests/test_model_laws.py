@@ -140,3 +140,12 @@ def test_one_mllib_tree_without_bootstrap_predicts_weekday_means(spark, sf001):
     means = {r.weekday: r.m for r in train.groupBy("weekday").agg(F.avg("label").alias("m")).collect()}
     for r in forest.predict_forest(model, train).select("weekday", "prediction").distinct().collect():
         assert abs(r.prediction - means[r.weekday]) < 1e-6
+
+
+def test_forecast_band_wraps_the_unit_forecast(spark, sf001):
+    band = modelling.forecast_band_by_location(spark, sf001, num_trees=20)
+    plain = modelling.forecast_by_location(spark, sf001, num_trees=20)
+    joined = band.join(plain.withColumnRenamed("forecast", "plain"), ["location", "step", "date"])
+    assert joined.count() == plain.count() == band.count() > 0
+    assert joined.where(F.abs(F.col("forecast") - F.col("plain")) > 1e-9).count() == 0
+    assert joined.where(F.col("low") > F.col("high")).count() == 0
