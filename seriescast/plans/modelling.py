@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriescast.functions.metrics import guarded_rmsle
+from seriescast.functions.metrics import guarded_rmsle, squared_log_error
 from seriescast.operators import features as feat
 from seriescast.operators import forecast as fc
 from seriescast.operators import forest, reporting, search, series
@@ -27,11 +27,6 @@ FORECASTER = "forecaster"
 FEATURE_ROW_COLUMNS = ("date", "month", "day", "weekday", "current", "diff", "rolling_mean", "label")
 
 
-def beside(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put the columns of two one-row results side by side (an equi-join on a constant)."""
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 def flag_best(scores: DataFrame, default_id: int | None) -> DataFrame:
     """best = the lowest non-NULL rmsle (smaller candidate_id on ties), else the default candidate.
 
@@ -73,12 +68,10 @@ def forest_fit(spark: SparkSession, tables_dir: str, features: Sequence[str] = C
     names = forest.model_features(model)
     importances = rf.featureImportances.toArray().tolist()
     nodes = int(sum(t.numNodes for t in rf.trees))
-    info = spark.createDataFrame(
-        [(n, float(v)) for n, v in zip(names, importances)], "feature string, importance double")
-    train_rows = feat.training_rows(ft).agg(F.count(F.lit(1)).alias("train_rows"))
-    return beside(info, train_rows).select(
-        "feature", "importance", F.lit(len(rf.trees)).alias("num_trees"),
-        F.lit(nodes).cast("long").alias("total_nodes"), "train_rows")
+    train_rows = feat.training_rows(ft).count()
+    return spark.createDataFrame(
+        [(n, float(v), len(rf.trees), nodes, train_rows) for n, v in zip(names, importances)],
+        "feature string, importance double, num_trees int, total_nodes long, train_rows long")
 
 
 def forest_predict(spark: SparkSession, tables_dir: str, features: Sequence[str] = CALENDAR,
@@ -134,13 +127,21 @@ def train_forecaster(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, start=
     model = forest.fit_forest(train, features, num_trees, seed)
     lk.save_model(model, lake, as_of)
     pred = forest.restore_levels(forest.predict_forest(model, valid))
-    model_score = pred.agg(*guarded_rmsle(F.col("actual"), F.col("restored")))
-    base = baseline_scores(split)
-    return beside(base.withColumnRenamed("rmsle", "baseline_rmsle").withColumnRenamed("n", "n_baseline"),
-                  model_score).select(
+    # Baseline and model pairs side by side in one aggregation (no join).
+    base = series.lag_baseline(split).where((F.col("split") == series.VALID) & F.col("baseline").isNotNull())
+    pairs = base.select(F.lit("baseline").alias("kind"), F.col("y").cast("double").alias("actual"),
+                        F.col("baseline").cast("double").alias("predicted")).unionByName(
+        pred.select(F.lit("model").alias("kind"), "actual", F.col("restored").alias("predicted")))
+    is_base, is_model = F.col("kind") == "baseline", F.col("kind") == "model"
+    sle = squared_log_error(F.col("actual"), F.col("predicted"))
+    n_invalid = F.sum(F.when(is_model & (F.col("predicted") < 0), 1).otherwise(0)).cast("long")
+    return pairs.agg(
         F.array(*[F.lit(f) for f in features]).alias("features"),
-        "baseline_rmsle", "n_baseline",
-        F.col("rmsle").alias("model_rmsle"), F.col("n").alias("n_model"), "n_invalid",
+        F.sqrt(F.avg(F.when(is_base, sle))).alias("baseline_rmsle"),
+        F.count(F.when(is_base, 1)).alias("n_baseline"),
+        F.when(n_invalid == 0, F.sqrt(F.avg(F.when(is_model, sle)))).alias("model_rmsle"),
+        F.count(F.when(is_model, 1)).alias("n_model"),
+        n_invalid.alias("n_invalid"),
     )
 
 

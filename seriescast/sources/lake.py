@@ -221,13 +221,13 @@ def selection_or_default(spark: SparkSession, lake: str, key: str, series: DataF
     fallback = F.array(*[F.lit(f) for f in default])
     if saved is None:
         return series.select(*keys, fallback.alias("features"), F.lit("default").alias("source"))
-    picked = saved.select(*keys, F.col("features").alias("saved"))
     if not keys:
-        # One saved row for the one series: join on a constant.
-        series, picked = series.withColumn("_one", F.lit(1)), picked.withColumn("_one", F.lit(1))
-        keys = ["_one"]
+        # One series: the saved list is one short row, read directly.
+        row = saved.select("features").first()
+        chosen = F.array(*[F.lit(f) for f in (row.features if row else default)])
+        return series.select(chosen.alias("features"), F.lit("saved" if row else "default").alias("source"))
+    picked = saved.select(*keys, F.col("features").alias("saved"))
     joined = series.join(picked, list(keys), "left")
-    keys = [k for k in keys if k != "_one"]
     return joined.select(*keys, F.coalesce("saved", fallback).alias("features"),
                          F.when(F.col("saved").isNotNull(), "saved").otherwise("default").alias("source"))
 

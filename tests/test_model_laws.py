@@ -149,3 +149,12 @@ def test_forecast_band_wraps_the_unit_forecast(spark, sf001):
     assert joined.count() == plain.count() == band.count() > 0
     assert joined.where(F.abs(F.col("forecast") - F.col("plain")) > 1e-9).count() == 0
     assert joined.where(F.col("low") > F.col("high")).count() == 0
+
+
+def test_trainer_reports_the_baseline_job_exactly(spark, sf001, scratch):
+    report = modelling.train_forecaster(spark, sf001, num_trees=10, lake=scratch).first()
+    base = panel.baseline_error(spark, sf001).first()
+    assert (report.baseline_rmsle, report.n_baseline) == (base.rmsle, base.n)
+    n_valid = feat.validation_rows(panel.features_of(spark, sf001)).count()
+    assert report.n_model == n_valid
+    assert (report.model_rmsle is None) == (report.n_invalid > 0)
