@@ -57,3 +57,23 @@ def test_report_merge_equals_latest_versions_whatever_the_order(spark, odd, scra
     assert sorted(got.collect()) == sorted(want.collect())
     bad = report_merge.read_quarantine(spark, lake).count()
     assert bad == rep.quarantined_reports(lines).count()
+
+
+def test_a_replayed_batch_changes_nothing(spark, odd, scratch):
+    from seriescast.operators import logs as log_ops
+
+    lines = spark.read.parquet(os.path.join(odd, "case_reports.parquet"))
+    lake = os.path.join(scratch, "lake")
+    # The lines landed in 2020 form one batch.
+    half = lines.where(F.col("loaded_at") < F.lit("2021-01-01").cast("timestamp"))
+    report_merge.merge_batch(spark, half, 0, lake, "2021-07-01")
+    once = sorted(report_merge.read_current(spark, lake).collect())
+    report_merge.merge_batch(spark, half, 0, lake, "2021-07-01")
+    assert sorted(report_merge.read_current(spark, lake).collect()) == once
+
+    events = spark.read.parquet(os.path.join(odd, "log_events.parquet"))
+    index = os.path.join(scratch, "index")
+    log_index.append_new_records(spark, events, index, log_ops.DEFAULT_ZONE)
+    log_index.append_new_records(spark, events, index, log_ops.DEFAULT_ZONE)
+    stored = spark.read.parquet(index)
+    assert stored.count() == stored.select("event_id").distinct().count()
