@@ -15,7 +15,7 @@ _NAMES = {
     panel: ("typed_case_reports", "quarantine_bad_reports", "latest_report_versions", "fill_missing_panel",
             "mask_non_digit_text", "zero_non_numeric_text", "truncate_measures", "encode_locations",
             "null_fraction_report", "late_and_restated_reports", "daily_total", "daily_total_by_country",
-            "daily_total_by_continent", "daily_total_vintages", "daily_total_revisions", "nonnegative_daily_series",
+            "daily_total_by_continent", "daily_total_vintages", "daily_total_revisions", "anchor_revision_effect", "nonnegative_daily_series",
             "calendar_features", "rolling_split", "fixed_split", "lag_baseline", "split_shape", "series_preview",
             "baseline_error", "baseline_error_by_country", "feature_table", "feature_table_by_country",
             "last_level", "series_readiness_by_country", "chart_series", "constant_change_score",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.functions import cleaning
-from seriescast.functions.dates import iso_text, month_day_weekday, utc_day
+from seriescast.functions.dates import as_date, iso_text, month_day_weekday, utc_day
 from seriescast.functions.metrics import guarded_rmsle, rmsle
 from seriescast.operators import features as feat
 from seriescast.operators import reporting, series
@@ -149,6 +149,34 @@ def daily_total_revisions(spark: SparkSession, tables_dir: str, first=P.VINTAGE_
     )
 
 
+def anchor_revision_effect(spark: SparkSession, tables_dir: str, first=P.VINTAGE_FIRST, last=P.VINTAGE_LAST,
+                           holdout=P.HOLDOUT_DAYS, window=P.WINDOW) -> DataFrame:
+    """How far each run's forecast anchor moved once late and restated lines landed.
+
+    For every run date: the anchor of the total series as known then (the
+    level of its last complete validation feature row: validation days are
+    the ``holdout`` days before the run date, negative days dropped, ``window``
+    rows of rolling mean) and the final total of that anchor day in the last
+    vintage.  Run dates whose validation split is too short have no anchor.
+    """
+    from pyspark.sql import Window
+
+    vint = series.daily_total_vintages(typed(spark, tables_dir), first, last).where(F.col("y") >= 0)
+    valid = vint.where((F.col("date") >= F.date_sub("as_of", holdout)) & (F.col("date") < F.col("as_of")))
+    w = Window.partitionBy("as_of").orderBy("date")
+    ranked = valid.select("as_of", "date", "y", F.row_number().over(w).alias("k"),
+                          F.count(F.lit(1)).over(Window.partitionBy("as_of")).alias("r"))
+    # Row k has a difference and a full rolling mean from k = window (at least 2), and a target
+    # while k < r; the anchor is the last such row.
+    first_full = max(window, 2)
+    anchors = ranked.where((F.col("k") == F.col("r") - 1) & (F.col("k") >= first_full)).select(
+        "as_of", F.col("date").alias("anchor_date"), F.col("y").alias("anchor"))
+    final = vint.where(F.col("as_of") == F.lit(as_date(last))).select(
+        F.col("date").alias("anchor_date"), F.col("y").alias("final_level"))
+    return anchors.join(final, "anchor_date", "left").select(
+        "as_of", "anchor_date", "anchor", "final_level", (F.col("final_level") - F.col("anchor")).alias("revision"))
+
+
 def nonnegative_daily_series(spark: SparkSession, tables_dir: str, as_of=P.AS_OF) -> DataFrame:
     """Daily totals without the days whose total is negative."""
     return series.drop_negative_days(daily_total(spark, tables_dir, as_of))
