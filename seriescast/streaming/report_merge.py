@@ -5,7 +5,7 @@ Report lines stream in as files land.  Each micro-batch:
 * sends lines whose day cannot be read to the quarantine table
   (partition ``batch_id``, replaced when a batch is replayed);
 * records the distinct (location, date, file_id, loaded_at) versions it has
-  not seen before (partition ``batch_id`` of the versions table);
+  not seen before in the versions table (partitioned by date);
 * recomputes the current row of every (location, date) it touches from the
   stored current row and the batch's lines -- the latest loaded_at, then the
   larger file_id, then the larger count wins, whatever order lines arrive in
@@ -46,24 +46,25 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str,
         **overwrite).partitionBy("batch_id").parquet(p["quarantine"])
 
     lines = rep.known_by(rep.typed_reports(batch), as_of).checkpoint()
-    pairs = lines.select("location", "date", "file_id", "loaded_at").distinct()
+    # Days touched by the batch: bounded by the calendar, so they are broadcast
+    # and prune the date partitions of the stored tables.
+    dates = F.broadcast(lines.select("date").distinct())
+    key = ["location", "date", "file_id", "loaded_at"]
+    pairs = lines.select(*key).distinct()
     if lk.path_exists(spark, p["versions"]):
-        earlier = spark.read.parquet(p["versions"]).where(F.col("batch_id") != batch_id).select(
-            "location", F.col("date").cast("date"), "file_id", "loaded_at")
-        pairs = pairs.join(earlier, ["location", "date", "file_id", "loaded_at"], "left_anti")
-    pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").options(**overwrite).partitionBy(
-        "batch_id").parquet(p["versions"])
+        seen = spark.read.parquet(p["versions"]).join(dates, "date", "left_semi").select(*key)
+        # Pairs a failed attempt of this batch already stored are not added again.
+        pairs = pairs.join(seen, key, "left_anti")
+    pairs.repartition("date").write.mode("append").partitionBy("date").parquet(p["versions"])
 
     # The current table is rewritten one date partition at a time: every unit
     # of a touched date is recomputed, from its stored row and the new lines.
-    dates = lines.select("date").distinct()
     candidates = lines.select("location", "date", "loaded_at", "file_id", "new_cases", "iso_code", "continent")
     if lk.path_exists(spark, p["current"]):
-        stored = spark.read.parquet(p["current"]).select(
-            "location", F.col("date").cast("date"), "loaded_at", "file_id", "new_cases", "iso_code", "continent")
-        candidates = candidates.unionByName(stored.join(dates, "date", "left_semi"))
-    versions = spark.read.parquet(p["versions"]).select("location", F.col("date").cast("date"), "file_id",
-                                                        "loaded_at").join(dates, "date", "left_semi")
+        stored = spark.read.parquet(p["current"]).join(dates, "date", "left_semi").select(
+            "location", "date", "loaded_at", "file_id", "new_cases", "iso_code", "continent")
+        candidates = candidates.unionByName(stored)
+    versions = spark.read.parquet(p["versions"]).join(dates, "date", "left_semi")
     counts = versions.groupBy("location", "date").agg(F.count_distinct("file_id", "loaded_at").alias("versions"))
     winners = candidates.groupBy("location", "date").agg(F.max(_rank()).alias("w"))
     merged = winners.join(counts, ["location", "date"], "left").select(
@@ -72,10 +73,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str,
         F.col("w.file_id").alias("file_id"), F.col("w.loaded_at").alias("loaded_at"),
         F.coalesce(F.col("versions"), F.lit(0)).cast("long").alias("versions"))
     # Materialise before replacing the partitions the result was read from.
-    merged = merged.checkpoint()
-    if not merged.isEmpty():
-        merged.repartition("date").write.mode("overwrite").options(**overwrite).partitionBy("date").parquet(
-            p["current"])
+    merged.checkpoint().repartition("date").write.mode("overwrite").options(**overwrite).partitionBy(
+        "date").parquet(p["current"])
 
 
 def start_report_merge(spark: SparkSession, source_dir: str, lake: str, as_of, available_now: bool = False,
