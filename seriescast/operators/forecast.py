@@ -7,7 +7,6 @@ the whole horizon is scored in one batch and accumulated with a running sum.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -100,8 +99,3 @@ def accumulate_changes(pred: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     return pred.select(*keys, "step", "date",
                        (F.col("anchor") + F.sum("prediction").over(w)).cast("double").alias("forecast"))
-
-
-def next_days(as_of, days: int) -> list[dt.date]:
-    start = as_date(as_of)
-    return [start + dt.timedelta(days=i) for i in range(check_horizon(days))]

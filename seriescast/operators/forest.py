@@ -173,25 +173,3 @@ def restore_levels(pred: DataFrame) -> DataFrame:
     """Turn predicted and true changes into next-row levels: current + change."""
     return pred.withColumn("restored", F.col("current") + F.col("prediction")).withColumn(
         "actual", F.col("current") + F.col("label"))
-
-
-def label_range(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Smallest and largest training label per series (every prediction lies within)."""
-    return train.groupBy(*keys).agg(F.min("label").alias("label_min"), F.max("label").alias("label_max"))
-
-
-def forest_to_rows(forest, keys: dict | None = None) -> pd.DataFrame:
-    """A fitted grouped forest as node rows (roots are nodes 0 .. n_trees-1)."""
-    names = np.array(list(forest.features) + [None], dtype=object)
-    pdf = pd.DataFrame({
-        "node": np.arange(forest.feature.size, dtype=np.int32),
-        "feature": names[np.where(forest.feature >= 0, forest.feature, len(forest.features))],
-        "threshold": forest.threshold,
-        "left": forest.left.astype(np.int32),
-        "right": forest.right.astype(np.int32),
-        "value": forest.value,
-        "n_trees": np.int32(forest.n_trees),
-    })
-    for k, v in (keys or {}).items():
-        pdf.insert(0, k, v)
-    return pdf

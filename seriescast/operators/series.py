@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.dates import as_date
-from seriescast.sources.reports import as_of_dates, version_changes
+from seriescast.sources.reports import version_changes
 
 TRAIN = "train"
 VALID = "valid"
@@ -103,7 +103,3 @@ def daily_total_vintages(typed: DataFrame, first_as_of, last_as_of, keys: Sequen
         "as_of", *keys, "date",
         F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("long").alias("y"),
     )
-
-
-def vintage_dates(first_as_of, last_as_of) -> list[dt.date]:
-    return as_of_dates(first_as_of, last_as_of)

@@ -8,13 +8,12 @@ each (location, day) as known on a run date.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.cleaning import nan_to_null, truncate_count
-from seriescast.functions.dates import as_date, parse_report_day, trim_space, utc_day, utc_midnight_after
+from seriescast.functions.dates import parse_report_day, trim_space, utc_day, utc_midnight_after
 
 # Columns the forecasting job cannot run without.
 REQUIRED_COLUMNS = ("iso_code", "continent", "date", "new_cases", "aged_65_older", "aged_70_older")
@@ -157,9 +156,3 @@ def version_changes(typed: DataFrame, last_as_of) -> DataFrame:
         (F.col("count") - F.coalesce(F.lag("count").over(w), F.lit(0))).alias("delta"),
         (F.row_number().over(w) == 1).alias("first"),
     )
-
-
-def as_of_dates(first, last) -> list[dt.date]:
-    """Every run date from ``first`` to ``last`` inclusive."""
-    a, b = as_date(first), as_date(last)
-    return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
