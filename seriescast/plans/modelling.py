@@ -118,7 +118,7 @@ def train_forecaster(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, start=
     as latest) for ``forecast_next_days``.
     """
     lake = lake or lk.lake_for(spark, tables_dir, FORECASTER)
-    split = split_of(spark, tables_dir, (), as_of, start, holdout)
+    split = split_of(spark, tables_dir, (), as_of, start, holdout).checkpoint()
     ft = feat.feature_table(split, [], window).checkpoint()
     train = require_rows(feat.training_rows(ft), "training")
     valid = require_rows(feat.validation_rows(ft), "validation")
@@ -194,7 +194,7 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str, num_trees: int = P.N
                       seed: int = P.SEED) -> DataFrame:
     """Naive and model holdout errors x 100 per country, with their row counts."""
     keys = ["iso_code"]
-    split = split_of(spark, tables_dir, keys)
+    split = split_of(spark, tables_dir, keys).checkpoint()
     base = baseline_scores(split, keys)
     model = keyed_holdout(feat.feature_table(split, keys, P.WINDOW), keys, CALENDAR, num_trees, seed)
     return base.join(model, keys).select(
@@ -206,6 +206,9 @@ def keyed_forecast(ft: DataFrame, keys: Sequence[str], as_of, days: int, feature
                    num_trees: int = P.NUM_TREES, seed: int = P.SEED) -> DataFrame:
     """One forest per series; anchor + running sum of predicted changes over the horizon."""
     fc.check_calendar(features)
+    # Training rows and anchors both come from the feature table: cut it once
+    # (one row per series and day) instead of recomputing it from the lines.
+    ft = ft.checkpoint()
     rows = fc.forecast_rows(fc.run_date_anchors(ft, keys), keys, as_of, days, fc.RUN_DATE)
     pred = forest.grouped_fit_predict(feat.training_rows(ft), rows, keys, features, num_trees, seed)
     return fc.accumulate_changes(pred, keys)
@@ -224,7 +227,7 @@ def forecast_by_country(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, day
     listed in the run report.
     """
     keys = ["iso_code"]
-    split = split_of(spark, tables_dir, keys, as_of)
+    split = split_of(spark, tables_dir, keys, as_of).checkpoint()
     if report:
         key = lk.run_key(job="forecast_by_country", as_of=as_of, days=days, trees=num_trees, seed=seed)
         lk.write_report(skipped_series(split, keys), lk.lake_for(spark, tables_dir, "forecast_by_country"),
@@ -258,7 +261,7 @@ def forecast_band_by_location(spark: SparkSession, tables_dir: str, as_of=P.AS_O
     are the 10th and 90th percentiles of the trees' accumulated paths.
     """
     keys = ["location"]
-    ft = location_features(spark, tables_dir, as_of)
+    ft = location_features(spark, tables_dir, as_of).checkpoint()
     rows = fc.forecast_rows(fc.run_date_anchors(ft, keys), keys, as_of, days, fc.RUN_DATE)
     return forest.grouped_forecast_band(feat.training_rows(ft), rows, keys, CALENDAR, num_trees, seed, low, high)
 
@@ -284,7 +287,7 @@ def what_if_scenarios(spark: SparkSession, tables_dir: str, num_trees: int = P.W
                       seed: int = P.SEED, features: Sequence[str] = ("weekday", "day")) -> DataFrame:
     """Predicted change for hand-given weekday and day values plus the level of a chosen day."""
     scen = read_table(spark, tables_dir, "scenarios")
-    ft = location_features(spark, tables_dir)
+    ft = location_features(spark, tables_dir).checkpoint()
     rows = scen.select("scenario_id", "location", *features)
     pred = forest.grouped_fit_predict(feat.training_rows(ft), rows, ["location"], list(features), num_trees, seed,
                                       order=("date",))
@@ -341,7 +344,7 @@ def feature_subset_search(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, n
     cands = search.feature_candidates(feat.FEATURES, ordered=False)
     key = lk.run_key(job="search", keys=keys, as_of=as_of, ordered=False, trees=num_trees, seed=seed,
                      window=P.WINDOW, start=P.START, holdout=P.HOLDOUT_DAYS)
-    split = split_of(spark, tables_dir, keys, as_of)
+    split = split_of(spark, tables_dir, keys, as_of).checkpoint()
     lk.write_report(skipped_series(split, keys), lake, "skipped_series", key)
     scores = run_search(spark, feat.feature_table(split, keys, P.WINDOW), keys, cands, lake, key,
                         num_trees, seed)

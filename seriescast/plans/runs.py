@@ -209,6 +209,8 @@ def backfill_forecast_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("y") - F.lag("y").over(w)).alias("diff"), rolling.alias("rolling_mean"),
         (F.lead("y").over(w) - F.col("y")).cast("double").alias("label"), F.col("y"),
         F.lag("y").over(w).alias("baseline"), "as_of")
+    # Used for training rows, anchors and the report: cut once (one row per run, series and day).
+    ft = ft.checkpoint()
     complete = ft.where(F.col("diff").isNotNull() & F.col("rolling_mean").isNotNull() & F.col("label").isNotNull())
 
     # Forecast rows per run and series, in that run's alignment.
