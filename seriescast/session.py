@@ -53,26 +53,22 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    Reads the SparkContext checkpoint directory, then ``spark.checkpoint.dir``.
-    Jobs that persist state (the data lake, stream checkpoints) live under it,
-    so they survive the loss of any executor.
+    This is ``spark.checkpoint.dir`` as configured, or else the folder given to
+    ``setCheckpointDir``.  Spark adds a random folder of its own to either for
+    each application; it is left out here, so that the data lake and stream
+    checkpoints are found again by the next application.
     """
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        path = None
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and (own := spark.sparkContext.getCheckpointDir()):
+        path = os.path.dirname(own.rstrip("/"))
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path and is_local(spark):
+        if not is_local(spark):
+            raise RuntimeError(
+                "no checkpoint directory: set spark.checkpoint.dir (a shared folder) "
+                "or call sparkContext.setCheckpointDir before running jobs that write")
         # One machine: a private folder is as shared as it gets.
         path = tempfile.mkdtemp(prefix="seriescast-ckpt-")
         spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir() or path
-    if not path:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (a shared folder) "
-            "or call sparkContext.setCheckpointDir before running jobs that write")
     return path.rstrip("/")
 
 
