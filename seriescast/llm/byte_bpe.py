@@ -233,13 +233,13 @@ def decode_texts(encoded: DataFrame, rank_path: str) -> DataFrame:
     return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, decoded binary")
 
 
-def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
+def token_digests(docs: DataFrame, rank_path: str, keep_ids: bool = False) -> DataFrame:
     """Number and digest of each document's tokens, and digest of the bytes they decode to."""
     rows = decode_texts(encode_texts(docs, rank_path), rank_path)
     return rows.select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *["ids"] * keep_ids)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

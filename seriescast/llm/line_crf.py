@@ -184,6 +184,18 @@ def score_quality(docs: DataFrame, field: LineField, id_col: str = "doc_id", tex
     return rows.mapInArrow(run, "id long, score double")
 
 
+def drop_low_quality(docs: DataFrame, field: LineField, text_col: str = "text",
+                     threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``threshold`` or more, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = field.scores((text.as_py() or "").encode() for text in batch.column(text_col))
+            yield batch.filter(pa.array(scores >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and verdict of every document, learnt from the labelled ones."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")

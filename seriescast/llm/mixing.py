@@ -101,6 +101,11 @@ def _place(rank: Column, slots: Column, block_rows: int, period: int) -> Column:
                     (slot * block_rows + rank % block_rows).alias("position"))
 
 
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """``docs`` sorted by their place in the mix of their sources."""
+    return mix_sources(docs).repartitionByRange("mix.position").sortWithinPartitions("mix.position").select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a mix of all sources, weighted by the square root of their sizes."""
     mixed = mix_sources(read_columns(spark, tables_dir, "documents", "doc_id", "source"))

@@ -158,6 +158,18 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return rows.join(classes, "fingerprint").select("id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class: the one with the smallest id.
+
+    Equal rows count as one document.  Rows without an id can't be named as the
+    one to keep, so they all stay.
+    """
+    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
+    kept = written(groups.where("id = component_id").select(F.col("id").alias(id_col)).distinct(), "kept-ids")
+    return docs.join(kept, id_col, "left_semi").distinct().unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def document_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate class of every document (3-word shingles, 3 bits)."""
     groups = simhash_groups(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
