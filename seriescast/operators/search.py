@@ -113,7 +113,7 @@ def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: li
         if not todo:
             return empty()
         columns = [[FEATURES.index(f) for f in candidates[cid]] for cid in todo]
-        seeds = [stable_seed(seed, *key_vals, cid) for cid in todo]
+        seeds = [stable_seed(seed, *key_vals, *candidates[cid]) for cid in todo]
         # The bucket's forests grow together; each equals its own grow_forest.
         forests = grow_forests(train[list(FEATURES)].to_numpy(float), train["label"].to_numpy(float), num_trees,
                                seeds, columns, list(FEATURES))

@@ -91,8 +91,8 @@ def daily_total_vintages(typed: DataFrame, first_as_of, last_as_of, keys: Sequen
     eff = F.greatest(F.col("landed_day"), F.lit(first)).alias("as_of")
     per_day = changes.groupBy(*keys, "date", eff).agg(
         F.sum("delta").cast("long").alias("delta"),
-        F.sum(F.col("first").cast("long")).alias("new_units"),
-    )
+        F.sum("units").alias("units"),
+    ).checkpoint()  # read twice below
     # Each date appears in every vintage from the first run date that knows it.
     starts = per_day.groupBy(*keys, "date").agg(F.min("as_of").alias("from_as_of"))
     grid = starts.select(*keys, "date", F.explode(
@@ -102,4 +102,5 @@ def daily_total_vintages(typed: DataFrame, first_as_of, last_as_of, keys: Sequen
     return joined.select(
         "as_of", *keys, "date",
         F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("long").alias("y"),
-    )
+        F.sum(F.coalesce("units", F.lit(0))).over(w).alias("units"),
+    ).where("units > 0").drop("units")

@@ -85,10 +85,12 @@ def forest_predict(spark: SparkSession, tables_dir: str, features: Sequence[str]
 
 def holdout_score(spark: SparkSession, tables_dir: str, features: Sequence[str] = CALENDAR,
                   num_trees: int = P.NUM_TREES, seed: int = P.SEED) -> DataFrame:
-    """RMSLE of restored next-day levels on validation rows for one feature list."""
-    pred = forest_predict(spark, tables_dir, features, num_trees, seed)
-    scored = pred.agg(*guarded_rmsle(F.col("actual"), F.col("restored")))
-    return scored.select(F.array(*[F.lit(f) for f in features]).alias("features"), "n", "n_invalid", "rmsle")
+    """RMSLE of restored next-day levels on validation rows for one feature list.
+
+    It uses the learner of the feature searches, so their scores are comparable.
+    """
+    scored = search.score_candidates(features_of(spark, tables_dir), [], [list(features)], num_trees, seed)
+    return scored.select("features", "n", "n_invalid", "rmsle")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, features: Sequence[str] = CALENDAR,
@@ -167,16 +169,14 @@ def forecast_from_saved(spark: SparkSession, lake: str, as_of, days: int = P.DAY
 
 def forecast_next_days(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS,
                        align: str = fc.RUN_DATE) -> DataFrame:
-    """N-day forecast from the model and features saved by ``train_forecaster``.
+    """N-day forecast from the model and features saved by ``train_forecaster``; fails if there are none."""
+    return forecast_from_saved(spark, lk.lake_for(spark, tables_dir, FORECASTER), as_of, days, align)
 
-    Trains once when this input folder has no saved model yet.
-    """
-    lake = lk.lake_for(spark, tables_dir, FORECASTER)
-    try:
-        return forecast_from_saved(spark, lake, as_of, days, align)
-    except FileNotFoundError:
-        train_forecaster(spark, tables_dir, as_of=as_of, lake=lake).collect()
-        return forecast_from_saved(spark, lake, as_of, days, align)
+
+def train_and_forecast_next_days(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS) -> DataFrame:
+    """Train and save the forecaster, then forecast from what was saved."""
+    train_forecaster(spark, tables_dir, as_of=as_of).collect()
+    return forecast_next_days(spark, tables_dir, as_of, days)
 
 
 # Keyed series, grouped forests ---------------------------------------------------
@@ -317,6 +317,8 @@ def run_search(spark: SparkSession, ft: DataFrame, keys: Sequence[str], candidat
         scores = search.score_candidates(rows, keys, candidates, num_trees, seed, ids=ids, skip=skip)
         lk.append_scores(scores, lake, key)
     saved = lk.read_scores(spark, lake, key)
+    if saved is None:  # no series was ready for any candidate
+        saved = search.score_candidates(rows.limit(0), keys, candidates, num_trees, seed)
     # A chunk re-run after a failure may append a candidate twice; keep one row.
     return saved.groupBy(*keys, "candidate_id").agg(
         F.min(F.struct("features", "rmsle", "n", "n_invalid")).alias("s")).select(
@@ -357,7 +359,7 @@ def feature_screen(spark: SparkSession, tables_dir: str, num_trees: int = P.NUM_
                    seed: int = P.SEED) -> DataFrame:
     """Score each of the six features alone on the total series and mark the best."""
     cands = [[f] for f in feat.FEATURES]
-    scores = search.score_candidates(features_of(spark, tables_dir), [], cands, num_trees, seed)
+    scores = search.score_candidates(features_of(spark, tables_dir), [], cands, num_trees, seed, bucket_size=1)
     return flag_best(scores, None).select(F.element_at("features", 1).alias("feature"), "rmsle", "n", "best")
 
 

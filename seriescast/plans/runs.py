@@ -54,20 +54,22 @@ def chosen_files(source_files: DataFrame) -> DataFrame:
 def land_snapshots(spark: SparkSession, raw: DataFrame, source_files: DataFrame, lake: str) -> DataFrame:
     """Land the lines of each run date's chosen file once, in one job.
 
-    Lines are stored partitioned by run date; run dates already landed are
-    skipped (the job commits atomically, so a landed partition is complete).
-    Error pages are never chosen, so their lines never land.
+    Lines are stored partitioned by run date.  A run date is marked as landed
+    once its lines are committed and skipped from then on; lines that a failed
+    landing left behind have no mark and are replaced.  Error pages are never
+    chosen, so their lines never land.
     """
     chosen = chosen_files(source_files).where(F.col("file_id").isNotNull())
-    path = lk.sources_path(lake)
-    if lk.path_exists(spark, path):
-        landed = spark.read.parquet(path).select(F.col("run_date").cast("date").alias("run_date")).distinct()
-        chosen = chosen.join(landed, "run_date", "left_anti")
+    path, marks = lk.sources_path(lake), lk.landed_path(lake)
+    if lk.path_exists(spark, marks):
+        chosen = chosen.join(spark.read.schema("run_date date").parquet(marks), "run_date", "left_anti")
+    chosen = chosen.checkpoint()
     # One chosen file per run date: bounded by the calendar, so the lines
     # never shuffle, even when one file holds a large share of them.
     lines = raw.join(F.broadcast(chosen.select("file_id", "run_date")), "file_id")
-    lines.write.mode("append").partitionBy("run_date").parquet(path)
-    return spark.read.parquet(path)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+    chosen.select("run_date").write.mode("append").parquet(marks)
+    return spark.read.schema(T.StructType([*raw.schema, T.StructField("run_date", T.DateType())])).parquet(path)
 
 
 def land_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

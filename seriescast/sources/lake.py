@@ -35,10 +35,18 @@ TRAIN_FIRST = "no saved model or validation features: train first"
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _located(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _located(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def _located(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def lake_for(spark: SparkSession, tables_dir: str, space: str) -> str:
@@ -48,7 +56,8 @@ def lake_for(spark: SparkSession, tables_dir: str, space: str) -> str:
     saved model) share a space; others get their own, so no job replaces
     files another job is reading.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    folder = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return os.path.join(lake_root(spark), f"tables-{tag}", space)
 
 
@@ -74,6 +83,11 @@ def sources_path(lake: str) -> str:
     return os.path.join(lake, "sources")
 
 
+def landed_path(lake: str) -> str:
+    """The run dates whose lines have landed completely."""
+    return os.path.join(lake, "landed")
+
+
 def snapshot_path(lake: str, run_date) -> str:
     """The panel a run trains on: current version per unit and day known on its run date."""
     return os.path.join(lake, "snapshots", f"run_date={day_text(run_date)}")
@@ -163,7 +177,7 @@ def write_history(rows: DataFrame, lake: str) -> None:
     Only the partitions present in ``rows`` are replaced, so a rerun replaces
     its own run date and horizon and leaves every other run alone.
     """
-    (rows.repartition("run_date", "horizon").write.mode("overwrite")
+    (rows.hint("rebalance", F.col("run_date"), F.col("horizon")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date", "horizon").parquet(history_path(lake)))
 

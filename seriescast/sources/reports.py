@@ -134,12 +134,13 @@ def latest_versions(typed: DataFrame, as_of) -> DataFrame:
 def version_changes(typed: DataFrame, last_as_of) -> DataFrame:
     """How each (location, day)'s current count changes over landing days.
 
-    One row per (location, date, landed_day) on which the current version
-    changed: ``count`` is the version current from that day on, ``delta`` the
-    change against the previous one (the full count for the first), and
-    ``first`` marks the day the (location, date) first became known.
-    Summing ``delta`` over landed days up to a run date gives that run's view,
-    without copying the lines once per run date.
+    Each row adds ``delta`` to the count and ``units`` to the number of units
+    of its country on ``date``, from ``landed_day`` on.  A first version adds
+    its full count and one unit.  A later one adds the difference, or, if it
+    names another country, takes the old count and the unit from the old
+    country and adds the new ones to the new country.  Summing over landed days
+    up to a run date gives that run's view, without copying the lines once per
+    run date.
     """
     known = known_by(typed, last_as_of).withColumn("landed_day", utc_day(F.col("loaded_at")))
     per_day = known.groupBy("location", "date", "landed_day").agg(F.max(_version_rank()).alias("w"))
@@ -151,8 +152,13 @@ def version_changes(typed: DataFrame, last_as_of) -> DataFrame:
         F.col("w.iso_code").alias("iso_code"),
         truncate_count(F.col("w.new_cases")).alias("count"),
     )
-    return counted.select(
-        "location", "date", "landed_day", "iso_code", "count",
-        (F.col("count") - F.coalesce(F.lag("count").over(w), F.lit(0))).alias("delta"),
-        (F.row_number().over(w) == 1).alias("first"),
-    )
+    counted = counted.withColumns({"old": F.struct(
+        F.lag("iso_code").over(w).alias("iso_code"), F.coalesce(F.lag("count").over(w), F.lit(0)).alias("count"),
+        (F.row_number().over(w) == 1).alias("none"))})
+    change = lambda code, delta, units: F.struct(
+        code.alias("iso_code"), delta.cast("long").alias("delta"), F.lit(units).alias("units"))
+    new, old = F.col("count"), F.col("old.count")
+    changes = F.when(F.col("old.none"), F.array(change(F.col("iso_code"), new, 1))).when(
+        F.col("iso_code").eqNullSafe(F.col("old.iso_code")), F.array(change(F.col("iso_code"), new - old, 0))).otherwise(
+        F.array(change(F.col("old.iso_code"), -old, -1), change(F.col("iso_code"), new, 1)))
+    return counted.select("location", "date", "landed_day", F.inline(changes))

@@ -23,7 +23,8 @@ def spark():
     from seriescast.session import build_session
 
     session = build_session("local[4]", app_name="seriescast-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g", "spark.default.parallelism": "4"})
+                            extra={"spark.driver.memory": "4g", "spark.default.parallelism": "4",
+                                   "spark.seriescast.lake": tempfile.mkdtemp(prefix="seriescast-lake-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="seriescast-ckpt-"))

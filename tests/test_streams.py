@@ -77,3 +77,34 @@ def test_a_replayed_batch_changes_nothing(spark, odd, scratch):
     log_index.append_new_records(spark, events, index, log_ops.DEFAULT_ZONE)
     stored = spark.read.parquet(index)
     assert stored.count() == stored.select("event_id").distinct().count()
+
+
+def test_streams_read_a_folder_of_part_files_and_resume(spark, odd, scratch):
+    src, lake = os.path.join(scratch, "src"), os.path.join(scratch, "lake")
+    lines = spark.read.parquet(os.path.join(odd, "case_reports.parquet"))
+    lines.repartition(3).write.parquet(os.path.join(src, "case_reports.parquet"))
+    events = spark.read.parquet(os.path.join(odd, "log_events.parquet"))
+    events.repartition(3).write.parquet(os.path.join(src, "log_events.parquet"))
+    # Lines landed after the first cut-off wait for the stream that has a later one.
+    for as_of in ("2021-02-01", "2021-07-01"):
+        report_merge.start_report_merge(spark, src, lake, as_of, available_now=True).awaitTermination()
+        want = rep.latest_versions(rep.typed_reports(lines), as_of).select(*report_merge.CURRENT_COLUMNS)
+        assert sorted(report_merge.read_current(spark, lake).collect()) == sorted(want.collect())
+    log_index.start_log_index(spark, src, lake, available_now=True).awaitTermination()
+    want = logs.log_records(events).select(*log_index.RECORD_COLUMNS)
+    key = lambda row: row["event_id"]
+    assert sorted(log_index.read_index(spark, lake).collect(), key=key) == sorted(want.collect(), key=key)
+
+
+def test_a_first_batch_without_anything_to_store_does_no_harm(spark, odd, scratch):
+    events = spark.read.parquet(os.path.join(odd, "log_events.parquet"))
+    index = os.path.join(scratch, "index")
+    log_index.append_new_records(spark, events.where("levelno < 20"), index, logs.DEFAULT_ZONE)
+    log_index.append_new_records(spark, events, index, logs.DEFAULT_ZONE)
+    assert spark.read.parquet(index).count() == logs.log_records(events).count()
+    lines = spark.read.parquet(os.path.join(odd, "case_reports.parquet"))
+    lake = os.path.join(scratch, "lake")
+    report_merge.merge_batch(spark, lines.where("date = 'n/a'"), 0, lake, "2021-07-01")
+    assert report_merge.read_current(spark, lake).count() == 0
+    report_merge.merge_batch(spark, lines, 1, lake, "2021-07-01")
+    assert report_merge.read_current(spark, lake).count() > 0
