@@ -21,8 +21,8 @@ from seriescast.llm.tables import read_columns
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces whose tokens a task remembers, and code points it works on at once.
-CACHE_PIECES = 400_000
-CHUNK = 1 << 20
+CACHE_PIECES = 250_000
+CHUNK = 1 << 18
 
 # Classes of code points, and states after reading one: the first five are the same.
 LETTER, NUMBER, OTHER, BLANK, SPACE, QUOTE = range(6)  # BLANK is U+0020, which joins the next piece
