@@ -6,11 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriescast.plans import history, logs, modelling, panel, runs, scores, streams
+from seriescast.plans import audit, history, logs, modelling, panel, runs, scores, streams, unit_forecasts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (panel, modelling, scores, history, logs, runs, streams)
 _NAMES = {
     panel: ("typed_case_reports", "quarantine_bad_reports", "latest_report_versions", "fill_missing_panel",
             "mask_non_digit_text", "zero_non_numeric_text", "truncate_measures", "encode_locations",
@@ -30,13 +29,16 @@ _NAMES = {
     logs: ("log_records", "log_local_time", "log_dedupe", "log_daily_counts", "log_error_digest",
            "log_arrival_lag", "log_run_timeline"),
     runs: ("validate_run_settings", "land_daily_snapshot", "backtest_baseline_by_run", "daily_forecast_run",
-           "backfill_forecast_runs"),
+           "backfill_forecast_runs", "search_forecast_run", "report_charts"),
+    audit: ("reporting_gaps", "snapshot_changes", "run_audit"),
+    unit_forecasts: ("forecast_with_saved_selection", "bottom_up_forecast", "pooled_next_day_forecast",
+                     "backtest_forecast_by_country"),
     streams: ("log_index_stream", "merge_report_versions"),
 }
 
 
 def jobs() -> dict[str, Job]:
     """Job name -> function of (spark, tables_dir)."""
-    out = {name: getattr(module, name) for module in _MODULES for name in _NAMES[module]}
+    out = {name: getattr(module, name) for module, names in _NAMES.items() for name in names}
     out["anchor_horizon"] = panel.anchor_horizon_by_country
     return out

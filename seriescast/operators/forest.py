@@ -28,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriescast.operators.features import normalise_features
+from seriescast.operators.features import CALENDAR_FEATURES, FEATURES, normalise_features
 from seriescast.operators.treegrow import grow_forest, stable_seed
 from seriescast.session import ship_package
 
 ALL_KEY = "_series"
+# Histogram bins: MLlib lowers them to the number of training rows, so every distinct value gets its own.
+EVERY_VALUE = 1 << 20
 
 
 def forest_partitions(spark) -> int:
@@ -59,17 +61,33 @@ def fit_forest(train: DataFrame, features: Sequence[str], num_trees: int = 100,
     """Fit an MLlib forest on one series' training rows.
 
     Trees are grown deep (depth 30, MLlib's limit) with every feature tried at
-    every split and enough bins for each distinct calendar value, close to a
-    fully grown bootstrap forest.
+    every split and a bin for each distinct value, close to a fully grown
+    bootstrap forest.
     """
-    feats = normalise_features(features)
-    assembler = VectorAssembler(inputCols=feats, outputCol="features_vec", handleInvalid="keep")
+    rows = stable_order(train.select(*features, F.col(label).cast("double").alias(label), "date"))
+    return _forest_pipeline(features, num_trees, seed, label, bootstrap, 30, EVERY_VALUE).fit(rows)
+
+
+def fit_pooled_forest(train: DataFrame, features: Sequence[str], order: Sequence[str], num_trees: int = 100,
+                      seed: int = 0, label: str = "label", max_depth: int = 12, max_bins: int = 256) -> PipelineModel:
+    """Fit one MLlib forest on many series together, spread over a fixed number of ordered partitions.
+
+    The rows grow with the number of series, so depth and bins are limited:
+    numeric features with over ``max_bins`` distinct values get quantile thresholds.
+    """
+    rows = train.select(*order, *features, F.col(label).cast("double").alias(label)).repartition(
+        forest_partitions(train.sparkSession), *order).sortWithinPartitions(*order)
+    return _forest_pipeline(features, num_trees, seed, label, True, max_depth, max_bins).fit(rows)
+
+
+def _forest_pipeline(features: Sequence[str], num_trees: int, seed: int, label: str, bootstrap: bool,
+                     max_depth: int, max_bins: int) -> Pipeline:
+    assembler = VectorAssembler(inputCols=normalise_features(features), outputCol="features_vec", handleInvalid="keep")
     forest = RandomForestRegressor(
         featuresCol="features_vec", labelCol=label, predictionCol="prediction",
-        numTrees=num_trees, maxDepth=30, maxBins=256, featureSubsetStrategy="all",
+        numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all",
         minInstancesPerNode=1, bootstrap=bootstrap, seed=seed)
-    rows = stable_order(train.select(*feats, F.col(label).cast("double").alias(label), "date"))
-    return Pipeline(stages=[assembler, forest]).fit(rows)
+    return Pipeline(stages=[assembler, forest])
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -141,6 +159,40 @@ def grouped_fit_predict(train: DataFrame, score: DataFrame, keys: Sequence[str],
     return _grouped(train, score, keys, feats, label, order, seed, num_trees, out_schema, emit)
 
 
+def grouped_predict_configured(train: DataFrame, horizon: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fit each series with its own settings and predict its horizon: keys, step, prediction.
+
+    ``train`` holds keys, date, the six features, label and the series'
+    settings (features, num_trees, random_state); ``horizon`` holds keys, step
+    and the calendar features, the only ones a forecast may read.
+    """
+    keys = list(keys)
+    spark = train.sparkSession
+    ship_package(spark)
+    fit = train.select(*keys, "date", *FEATURES, "label", "features", "num_trees", "random_state",
+                       F.lit(True).alias("_fit"))
+    score = horizon.select(*keys, "step", *CALENDAR_FEATURES, F.lit(False).alias("_fit"))
+    both = fit.unionByName(score, allowMissingColumns=True).repartition(forest_partitions(spark), *keys)
+    out_schema = T.StructType([f for f in train.schema.fields if f.name in keys] + [
+        T.StructField("step", T.IntegerType()), T.StructField("prediction", T.DoubleType())])
+    out_cols = [f.name for f in out_schema.fields]
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        tr = pdf[pdf["_fit"]].sort_values("date", kind="mergesort")
+        sc = pdf[~pdf["_fit"]].copy()
+        if tr.empty or sc.empty:
+            return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols})
+        own = tr.iloc[0]
+        feats = [str(f) for f in own["features"]]
+        model = grow_forest(tr[feats].to_numpy(float), tr["label"].to_numpy(float), int(own["num_trees"]),
+                            stable_seed(int(own["random_state"]), *_key_values(tr, keys)), feats)
+        sc["prediction"] = model.predict(sc[feats].to_numpy(float))
+        sc["step"] = sc["step"].astype("int32")
+        return sc[out_cols]
+
+    return both.groupBy(*keys).applyInPandas(per_series, out_schema)
+
+
 def grouped_forecast_band(train: DataFrame, horizon: DataFrame, keys: Sequence[str], features: Sequence[str],
                           num_trees: int = 100, seed: int = 0, low: float = 0.1, high: float = 0.9) -> DataFrame:
     """Forecast and a band per series and step from the spread of the forest's trees.

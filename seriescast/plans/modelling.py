@@ -8,7 +8,9 @@ grouped tasks (see ``seriescast.operators.forest``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +105,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, feature
     lake = lk.lake_for(spark, tables_dir, "model_roundtrip")
     ft, model = fitted_total_model(spark, tables_dir, features, num_trees, seed)
     lk.save_model(model, lake, as_of)
+    lk.save_model(model, lake)
     reloaded = lk.load_model(spark, lake)
     valid = feat.validation_rows(ft).select(*FEATURE_ROW_COLUMNS)
     a = forest.predict_forest(model, valid).select("date", "current", "prediction")
@@ -111,24 +114,85 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, feature
     return out.withColumn("same", F.col("prediction") == F.col("reloaded_prediction"))
 
 
-def train_forecaster(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, start=P.START,
-                     holdout=P.HOLDOUT_DAYS, window=P.WINDOW, features: Sequence[str] = CALENDAR,
-                     num_trees: int = P.NUM_TREES, seed: int = P.SEED, lake: str | None = None) -> DataFrame:
-    """Train the change forest on the total series and report both holdout errors.
+class Trained(NamedTuple):
+    """What one training run of the total series produced."""
 
-    Saves the validation feature rows and the fitted model (by run date and
-    as latest) for ``forecast_next_days``.
+    split: DataFrame
+    features: DataFrame
+    model: PipelineModel
+    selection: DataFrame | None
+
+
+def searched_lists(spark: SparkSession, ft: DataFrame, lake: str, key: str, num_trees: int, seed: int) -> DataFrame:
+    """Search all ordered feature lists; one row with the winner and the best calendar-only list.
+
+    A forecast can only use the calendar-only list (``features``).
+    """
+    cands = search.feature_candidates(feat.FEATURES, ordered=True)
+    scores = run_search(spark, ft, [], cands, lake, key, num_trees, seed)
+    calendar = scores.where(F.forall("features", lambda f: f.isin(*feat.CALENDAR_FEATURES)))
+    default_id = search.candidate_id_of(cands, CALENDAR)
+    winner, usable = (search.pick_best(s, [], CALENDAR, default_id).first() for s in (scores, calendar))
+    return spark.createDataFrame([(usable["features"], winner["features"])],
+                                 "features array<string>, winner array<string>")
+
+
+def train_total(spark: SparkSession, split: DataFrame, lake: str, as_of, window: int = P.WINDOW,
+                features: Sequence[str] | None = None, num_trees: int = P.NUM_TREES, seed: int = P.SEED,
+                search_lists: bool = False) -> Trained:
+    """Fit the change forest on the split total series and save it under the run date only.
+
+    ``search_lists`` searches the feature lists first and trains with the best
+    calendar-only one.  Otherwise ``features`` are used, or without them the
+    list that the last search in this lake saved, or else the default list.
     """
-    lake = lake or lk.lake_for(spark, tables_dir, FORECASTER)
-    split = split_of(spark, tables_dir, (), as_of, start, holdout).checkpoint()
     ft = feat.feature_table(split, [], window).checkpoint()
     train = require_rows(feat.training_rows(ft), "training")
     valid = require_rows(feat.validation_rows(ft), "validation")
-    lk.write_validation_features(valid.select(*FEATURE_ROW_COLUMNS), lake)
-    lk.write_last_observation(fc.last_observation_anchors(split, []), lake)
+    selection = None
+    if search_lists:
+        days = split.agg(F.min("date").alias("a"), F.max("date").alias("b"),
+                         F.sum(F.xxhash64("date", "split", "y") % 1_000_003).alias("rows")).first()
+        key = lk.run_key(job="search", as_of=as_of, window=window, trees=num_trees, seed=seed, first=days["a"],
+                         last=days["b"], rows=days["rows"])
+        selection = searched_lists(spark, ft, lake, key, num_trees, seed)
+        features = selection.first()["features"]
+    elif features is None:
+        saved = lk.load_selection(spark, lake, lk.LATEST)
+        features = saved.first()["features"] if saved is not None else CALENDAR
+    lk.write_validation_features(valid.select(*FEATURE_ROW_COLUMNS), lake, as_of)
+    lk.write_last_observation(fc.last_observation_anchors(split, []), lake, as_of)
     model = forest.fit_forest(train, features, num_trees, seed)
     lk.save_model(model, lake, as_of)
-    pred = forest.restore_levels(forest.predict_forest(model, valid))
+    return Trained(split, ft, model, selection)
+
+
+def promote(trained: Trained, lake: str) -> None:
+    """Make a training run's features, model and searched lists the latest ones."""
+    lk.write_validation_features(feat.validation_rows(trained.features).select(*FEATURE_ROW_COLUMNS), lake)
+    lk.write_last_observation(fc.last_observation_anchors(trained.split, []), lake)
+    lk.save_model(trained.model, lake)
+    if trained.selection is not None:
+        lk.save_selection(trained.selection, lake, lk.LATEST)
+
+
+def train_forecaster(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, start=P.START,
+                     holdout=P.HOLDOUT_DAYS, window=P.WINDOW, features: Sequence[str] | None = None,
+                     num_trees: int = P.NUM_TREES, seed: int = P.SEED, lake: str | None = None,
+                     search_lists: bool = False) -> DataFrame:
+    """Train the change forest on the total series and report both holdout errors.
+
+    Saves the validation feature rows and the fitted model (by run date and
+    as latest) for ``forecast_next_days``.  See ``train_total`` for the choice
+    of features.
+    """
+    lake = lake or lk.lake_for(spark, tables_dir, FORECASTER)
+    split = split_of(spark, tables_dir, (), as_of, start, holdout).checkpoint()
+    trained = train_total(spark, split, lake, as_of, window, features, num_trees, seed, search_lists)
+    promote(trained, lake)
+    features = forest.model_features(trained.model)
+    valid = feat.validation_rows(trained.features)
+    pred = forest.restore_levels(forest.predict_forest(trained.model, valid))
     # Baseline and model pairs side by side in one aggregation (no join).
     base = series.lag_baseline(split).where((F.col("split") == series.VALID) & F.col("baseline").isNotNull())
     pairs = base.select(F.lit("baseline").alias("kind"), F.col("y").cast("double").alias("actual"),
@@ -285,12 +349,17 @@ def lookup_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def what_if_scenarios(spark: SparkSession, tables_dir: str, num_trees: int = P.WHAT_IF_TREES,
                       seed: int = P.SEED, features: Sequence[str] = ("weekday", "day")) -> DataFrame:
-    """Predicted change for hand-given weekday and day values plus the level of a chosen day."""
+    """Predicted change for hand-given weekday and day values plus the level of a chosen day.
+
+    Each distinct combination of values is predicted once per unit and joined
+    back, so a unit with very many scenarios stays a small group.
+    """
     scen = read_table(spark, tables_dir, "scenarios")
     ft = location_features(spark, tables_dir).checkpoint()
-    rows = scen.select("scenario_id", "location", *features)
-    pred = forest.grouped_fit_predict(feat.training_rows(ft), rows, ["location"], list(features), num_trees, seed,
-                                      order=("date",))
+    asked = ["location", *features]
+    changes = forest.grouped_fit_predict(feat.training_rows(ft), scen.select(*asked).distinct(), ["location"],
+                                         list(features), num_trees, seed)
+    pred = scen.select("scenario_id", *asked).join(changes, asked)
     levels = lookup_levels(scen, feat.validation_rows(ft))
     out = pred.select("scenario_id", "location", F.col("prediction").alias("change")).join(
         levels.select("scenario_id", "level"), "scenario_id", "left")

@@ -277,8 +277,9 @@ def series_readiness_by_country(spark: SparkSession, tables_dir: str, window=P.W
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points behind the run's charts: daily totals, split days and next-day change."""
-    daily = daily_total(spark, tables_dir)
-    return reporting.chart_points(daily, split_of(spark, tables_dir))
+    daily = daily_total(spark, tables_dir).checkpoint()  # one row per day, read for each chart
+    split = series.split_rolling(series.drop_negative_days(daily), P.AS_OF, P.START, P.HOLDOUT_DAYS)
+    return reporting.chart_points(daily, split)
 
 
 def constant_change_score(spark: SparkSession, tables_dir: str, change: float = 0.0) -> DataFrame:

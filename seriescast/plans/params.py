@@ -31,3 +31,6 @@ SELECTION_RUN = 62
 # Rows in the series preview and entries in the search leaderboard.
 PREVIEW_ROWS = 10
 LEADERBOARD_SIZE = 5
+# Last run date of the forecast backtest, and the days of history each of its runs uses.
+BACKTEST_LAST = dt.date(2021, 6, 21)
+BACKTEST_DAYS = 83

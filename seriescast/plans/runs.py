@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriescast.functions.dates import month_day_weekday
+from seriescast.functions.cleaning import truncate_count
+from seriescast.functions.dates import as_date, month_day_weekday, parse_report_day
 from seriescast.functions.metrics import rmsle
 from seriescast.operators import features as feat
 from seriescast.operators import forecast as fc
-from seriescast.operators import forest, series
+from seriescast.operators import forest, search, series
 from seriescast.operators.settings import accepted_runs, refused_runs
-from seriescast.operators.treegrow import grow_forest, stable_seed
-from seriescast.session import ship_package
 from seriescast.plans import params as P
+from seriescast.plans.modelling import promote, train_total
+from seriescast.plans.panel import current, rolling_split
 from seriescast.sources import lake as lk
 from seriescast.sources import reports as rep
-from seriescast.sources.tables import read_table
+from seriescast.sources.tables import read_csv_panel, read_table
 
 
 def run_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,55 +85,55 @@ def land_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The daily run ------------------------------------------------------------------
 
+def forecast_run(spark: SparkSession, counts: DataFrame, lake: str, as_of=P.AS_OF, start=P.START,
+                 window: int = P.WINDOW, holdout: int = P.HOLDOUT_DAYS, days: int = P.DAYS,
+                 features: Sequence[str] | None = None, num_trees: int = P.NUM_TREES, seed: int = P.SEED,
+                 align: str = fc.RUN_DATE, search_lists: bool = False) -> DataFrame:
+    """Train on the total of ``counts`` (date, count), forecast and publish.
+
+    Everything is first saved under the run date.  The latest model, features
+    and searched lists, and then the published forecast, are replaced only
+    after the whole run succeeded.
+    """
+    split = series.prepared_split(counts, [], as_of, start, holdout).checkpoint()
+    trained = train_total(spark, split, lake, as_of, window, features, num_trees, seed, search_lists)
+    anchors = (fc.run_date_anchors(trained.features, []) if align == fc.RUN_DATE
+               else fc.last_observation_anchors(split, []))
+    rows = fc.forecast_rows(anchors, [], as_of, days, align)
+    result = fc.accumulate_changes(forest.predict_forest(trained.model, rows))
+    version = lk.run_key(as_of=as_of, start=start, window=window, holdout=holdout,
+                         features=forest.model_features(trained.model), trees=num_trees, seed=seed)
+    history = result.select(
+        F.lit("total").alias("location"), "step", "date", "forecast",
+        F.lit(version).alias("model_version"), F.lit(lk.now_utc()).alias("written_at"),
+        F.lit(as_date(as_of)).alias("run_date"), F.lit(days).alias("horizon"))
+    lk.write_history(history, lake)
+    stored = spark.read.parquet(lk.history_path(lake)).where(
+        (F.col("run_date") == F.lit(as_date(as_of))) & (F.col("horizon") == days))
+    promote(trained, lake)
+    lk.publish(stored.select("step", "date", "forecast"), lake)
+    return spark.read.parquet(lk.published_path(lake)).select("step", "date", "forecast")
+
+
 def daily_run(spark: SparkSession, raw: DataFrame, source_files: DataFrame, lake: str, as_of=P.AS_OF,
-              start=P.START, window: int = P.WINDOW, holdout: int = P.HOLDOUT_DAYS, days: int = P.DAYS,
-              features: Sequence[str] = feat.DEFAULT_FEATURES, num_trees: int = P.NUM_TREES,
-              seed: int = P.SEED, align: str = fc.RUN_DATE) -> DataFrame:
+              days: int = P.DAYS, features: Sequence[str] | None = None, **settings) -> DataFrame:
     """One daily run: land, clean and sum the reports, train, forecast and publish.
 
-    Refuses ``days < 1`` and input missing a required column before any work.
-    The run date's snapshot (lines of usable files known by then, current
-    version per unit and day) is landed once and reused by a rerun.  The
-    model and validation features are saved under the run date, the forecast
-    goes to the history partition of (run date, horizon), and the published
-    forecast is replaced only after every step succeeded.
+    Refuses ``days < 1``, features unknown for coming days and input missing a
+    required column before any work.  The run date's snapshot (lines of usable
+    files known by then, current version per unit and day) is landed once and
+    reused by a rerun.  ``settings`` are those of ``forecast_run``.
     """
     fc.check_horizon(days)
-    fc.check_calendar(features)
+    if features is not None:
+        fc.check_calendar(features)
     rep.require_columns(raw)
     # Fetches are a few per run day; broadcasting them keeps the lines in place.
     usable = source_files.where(usable_fetch()).select("file_id")
     lines = raw.join(F.broadcast(usable), "file_id", "left_semi")
     snapshot = lk.snapshot_path(lake, as_of)
     lk.land_once(spark, rep.latest_versions(rep.typed_reports(lines), as_of), snapshot)
-    current = spark.read.parquet(snapshot)
-
-    split = series.prepared_split(current, [], as_of, start, holdout)
-    ft = feat.feature_table(split, [], window).checkpoint()
-    train, valid = feat.training_rows(ft), feat.validation_rows(ft)
-    for rows, what in ((train, "training"), (valid, "validation")):
-        if rows.isEmpty():
-            raise ValueError(f"no {what} feature rows: the series is too short for the split and window")
-    lk.write_validation_features(valid.select("date", "month", "day", "weekday", "current", "diff",
-                                              "rolling_mean", "label"), lake)
-    lk.write_last_observation(fc.last_observation_anchors(split, []), lake)
-    model = forest.fit_forest(train, features, num_trees, seed)
-    lk.save_model(model, lake, as_of)
-
-    anchors = (fc.run_date_anchors(ft, []) if align == fc.RUN_DATE
-               else fc.last_observation_anchors(split, []))
-    result = fc.accumulate_changes(forest.predict_forest(model, fc.forecast_rows(anchors, [], as_of, days, align)))
-    version = lk.run_key(as_of=as_of, start=start, window=window, holdout=holdout, features=list(features),
-                         trees=num_trees, seed=seed)
-    history = result.select(
-        F.lit("total").alias("location"), "step", "date", "forecast",
-        F.lit(version).alias("model_version"), F.lit(lk.now_utc()).alias("written_at"),
-        F.lit(as_of).alias("run_date"), F.lit(days).alias("horizon"))
-    lk.write_history(history, lake)
-    stored = spark.read.parquet(lk.history_path(lake)).where(
-        (F.col("run_date") == F.lit(as_of)) & (F.col("horizon") == days))
-    lk.publish(stored.select("step", "date", "forecast"), lake)
-    return spark.read.parquet(lk.published_path(lake)).select("step", "date", "forecast")
+    return forecast_run(spark, spark.read.parquet(snapshot), lake, as_of, days=days, features=features, **settings)
 
 
 def daily_forecast_run(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS) -> DataFrame:
@@ -143,6 +143,61 @@ def daily_forecast_run(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days
     return daily_run(spark, raw, files, lk.lake_for(spark, tables_dir, "daily_run"), as_of=as_of, days=days)
 
 
+def search_forecast_run(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS,
+                        num_trees: int = P.NUM_TREES) -> DataFrame:
+    """The daily job with a search of all feature lists first; later runs in its lake use what it found.
+
+    The forecast uses the best calendar-only list (``features``), since no
+    other feature is known for coming days; ``winner`` is the best of all.
+    """
+    raw = read_table(spark, tables_dir, "case_reports")
+    files = read_table(spark, tables_dir, "source_files")
+    lake = lk.lake_for(spark, tables_dir, "search_run")
+    forecast = daily_run(spark, raw, files, lake, as_of=as_of, days=days, num_trees=num_trees, search_lists=True)
+    found = lk.load_selection(spark, lake, lk.LATEST).first()
+    return forecast.select("*", *[F.array(*[F.lit(f) for f in found[c]]).alias(c) for c in ("features", "winner")])
+
+
+def csv_run(spark: SparkSession, csv_path: str, lake: str, as_of=P.AS_OF, days: int = P.DAYS,
+            **settings) -> DataFrame:
+    """The daily job from a downloaded CSV that has only the feed's own columns.
+
+    The file (or folder of files) is landed once per run date with a file id
+    and a landing time, and a rerun reads the landed copy.  The feed restates
+    nothing, so every line counts.  Fails naming any missing required column.
+    """
+    fc.check_horizon(days)
+    landed = lk.snapshot_path(lake, as_of)
+    if not lk.is_complete(spark, landed):
+        feed = rep.require_columns(read_csv_panel(spark, csv_path))
+        panel = rep.cast_panel(feed.select(*[c for c in rep.PANEL_COLUMNS if c in feed.columns]))
+        lk.land_once(spark, panel.withColumns({"file_id": F.xxhash64(F.lit(csv_path)),
+                                               "loaded_at": F.lit(lk.now_utc())}), landed)
+    counts = spark.read.parquet(landed).select(parse_report_day(F.col("date")).alias("date"),
+                                               truncate_count(F.col("new_cases")).alias("count"))
+    forecast = forecast_run(spark, counts, lake, as_of, days=days, **settings)
+    anchor = lk.read_validation_features(spark, lake).agg(F.max_by("current", "date").alias("level")).first()
+    return forecast.select("step", "date", F.lit(anchor["level"]).cast("long").alias("anchor"), "forecast")
+
+
+def report_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart points of the original lines, the validation panel and the forecast.
+
+    'original' has each unit's current count, 'panel' the validation days with
+    their naive baseline, and 'forecast' the daily run's forecast.
+    """
+    point = lambda df, chart, name, observed, forecast: df.select(
+        F.lit(chart).alias("chart"), name.alias("series"), "date", observed.cast("double").alias("observed"),
+        forecast.cast("double").alias("forecast"))
+    none = F.lit(None)
+    valid = rolling_split(spark, tables_dir).where(F.col("split") == series.VALID).select(
+        "date", F.inline(F.array(F.struct(F.lit("new_cases").alias("series"), F.col("y").alias("value")),
+                                 F.struct(F.lit("baseline"), F.col("baseline"))))).where("value IS NOT NULL")
+    return point(current(spark, tables_dir), "original", F.col("location"), F.col("count"), none).unionByName(
+        point(valid, "panel", F.col("series"), F.col("value"), none)).unionByName(
+        point(daily_forecast_run(spark, tables_dir), "forecast", F.lit("total"), none, F.col("forecast")))
+
+
 # Backtests and backfills -----------------------------------------------------------
 
 def run_vintages(spark: SparkSession, tables_dir: str, runs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -166,33 +221,49 @@ def backtest_baseline_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         "run_id", "as_of", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "rmsle")
 
 
-BACKFILL_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("series", T.StringType()),
-    T.StructField("step", T.IntegerType()), T.StructField("prediction", T.DoubleType()),
-])
+def searched_settings(runs: DataFrame, complete: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The best feature list of every series whose run asks for a search: keys, found.
 
-
-def backfill_forecast_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rerun the forecasting job for every accepted run setting at once.
+    A backfilled run only forecasts, so only lists of calendar features are
+    scored.  Runs that share trees, seed and kind of search are scored together.
+    """
+    asked = runs.where("search").select("run_id", "ordered", "num_trees", "random_state")
+    found = complete.select(*keys, F.lit(None).cast("array<string>").alias("found")).where(F.lit(False))
+    # One row per distinct kind of search setting, not per run.
+    for kind in asked.select("ordered", "num_trees", "random_state").distinct().collect():
+        same = asked.where((F.col("ordered") == kind["ordered"]) & (F.col("num_trees") == kind["num_trees"])
+                           & (F.col("random_state") == kind["random_state"])).select("run_id")
+        lists = search.feature_candidates(feat.CALENDAR_FEATURES, ordered=kind["ordered"])
+        scores = search.score_candidates(complete.join(same, "run_id", "left_semi"), keys, lists,
+                                         kind["num_trees"], kind["random_state"])
+        best = search.pick_best(scores, keys).where(F.col("rmsle").isNotNull())
+        found = found.unionByName(best.select(*keys, F.col("features").alias("found")))
+    return found
+
+
+def backfill_forecast_runs(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Rerun the forecasting job for every accepted run setting at once and keep the results.
 
     Each run sees the vintage of its run date, splits with its own start and
-    holdout, builds features with its own window, fits its own forest (its
-    trees, seed and calendar features) per series ('total', or each country
-    when the run is keyed by country) and forecasts its own horizon and
-    alignment.  All runs and series are independent groups of one job.
-    Returns the forecast rows with each run's report columns (baseline
-    error and the number of training rows).
+    holdout, builds features with its own window, searches its feature lists
+    if it asks for that, fits its own forest per series ('total', or each
+    country when the run is keyed by country) and forecasts its own horizon
+    and alignment.  All runs and series are independent groups of one job.
+    The forecasts go to the history partitions of their run date and horizon,
+    the report (features, baseline error, training rows) to the run reports.
+    Returns the forecast rows with the report columns.
     """
-    ship_package(spark)
+    lake = lake or lk.lake_for(spark, tables_dir, "backfill")
     settings = accepted_runs(run_settings(spark, tables_dir))
     runs = settings.select("run_id", "as_of", "start_date", "window", "holdout_days", "days", "features",
-                           "num_trees", "random_state", "align",
-                           F.array_contains("keys", "iso_code").alias("by_country"))
-    total = run_vintages(spark, tables_dir, runs).withColumn("series", F.lit("total")).withColumn(
-        "by_country", F.lit(False))
-    by_iso = run_vintages(spark, tables_dir, runs, ["iso_code"]).select(
-        "as_of", "date", "y", F.col("iso_code").alias("series"), F.lit(True).alias("by_country"))
-    vint = total.select("as_of", "date", "y", "series", "by_country").unionByName(by_iso)
+                           "num_trees", "random_state", "align", "search", "ordered",
+                           F.array_contains("keys", "iso_code").alias("by_country")).checkpoint()
+    vint = spark.createDataFrame([], "as_of date, date date, y long, series string, by_country boolean")
+    for by_country, series_keys, name in ((False, [], F.lit("total")), (True, ["iso_code"], F.col("iso_code"))):
+        same = runs.where(F.col("by_country") == by_country)
+        if not same.isEmpty():
+            vint = vint.unionByName(run_vintages(spark, tables_dir, same, series_keys).select(
+                "as_of", "date", "y", name.alias("series"), F.lit(by_country).alias("by_country")))
     rows = vint.where(F.col("y") >= 0).join(runs, ["as_of", "by_country"])
     cut = F.date_sub("as_of", F.col("holdout_days"))
     split = rows.withColumn("split", F.when((F.col("date") > F.col("start_date")) & (F.col("date") < cut), "train")
@@ -232,36 +303,19 @@ def backfill_forecast_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.date_add("obs_date", F.col("step") - 1)).alias("feature_date"))
     horizon = horizon.select("*", *month_day_weekday(F.col("feature_date")))
 
-    fit = feat.training_rows(complete).select(
-        *keys, "date", *feat.FEATURES, "label", "features", "num_trees", "random_state",
-        F.lit(True).alias("_fit"), F.lit(None).cast("int").alias("step"))
-    score = horizon.select(*keys, "date", *[F.col(c) for c in ("month", "day", "weekday")],
-                           F.lit(None).cast("long").alias("current"), F.lit(None).cast("long").alias("diff"),
-                           F.lit(None).cast("double").alias("rolling_mean"), F.lit(None).cast("double").alias("label"),
-                           F.lit(None).cast("array<string>").alias("features"),
-                           F.lit(None).cast("int").alias("num_trees"), F.lit(None).cast("bigint").alias(
-                               "random_state"), F.lit(False).alias("_fit"), "step")
-    both = fit.unionByName(score).repartition(forest.forest_partitions(spark), *keys)
-
-    def fit_and_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr = pdf[pdf["_fit"]].sort_values("date", kind="mergesort")
-        sc = pdf[~pdf["_fit"]].sort_values("step", kind="mergesort")
-        if tr.empty or sc.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in BACKFILL_SCHEMA.fields})
-        feats = [str(f) for f in tr["features"].iloc[0]]
-        model = grow_forest(tr[feats].to_numpy(float), tr["label"].to_numpy(float), int(tr["num_trees"].iloc[0]),
-                            stable_seed(int(tr["random_state"].iloc[0]), tr["run_id"].iloc[0], tr["series"].iloc[0]),
-                            feats)
-        return pd.DataFrame({"run_id": sc["run_id"].to_numpy(), "series": sc["series"].to_numpy(),
-                             "step": sc["step"].astype("int32").to_numpy(),
-                             "prediction": model.predict(sc[feats].to_numpy(float))})
-
-    pred = both.groupBy(*keys).applyInPandas(fit_and_forecast, BACKFILL_SCHEMA)
+    train = feat.training_rows(complete).join(searched_settings(runs, complete, keys), keys, "left").withColumn(
+        "features", F.coalesce("found", "features")).checkpoint()
+    pred = forest.grouped_predict_configured(train, horizon, keys)
     forecast = fc.accumulate_changes(pred.join(horizon.select(*keys, "step", "date", "anchor"), [*keys, "step"]),
                                      keys)
     report = ft.where((F.col("split") == "valid") & F.col("baseline").isNotNull()).groupBy(*keys).agg(
         rmsle(F.col("y"), F.col("baseline")).alias("baseline_rmsle"))
-    train_rows = feat.training_rows(complete).groupBy(*keys).agg(F.count(F.lit(1)).alias("train_rows"))
-    return forecast.join(report, keys, "left").join(train_rows, keys, "left").join(
-        runs.select("run_id", "as_of"), "run_id").select(
-        "run_id", "as_of", "series", "step", "date", "forecast", "baseline_rmsle", "train_rows")
+    trained = train.groupBy(*keys).agg(F.first("features").alias("features"), F.count(F.lit(1)).alias("train_rows"))
+    runs_report = trained.join(report, keys, "left").join(runs.select("run_id", "as_of", "days"), "run_id").checkpoint()
+    result = forecast.join(runs_report, keys).checkpoint()
+    lk.write_history(result.select(
+        "run_id", F.col("series").alias("location"), "step", "date", "forecast",
+        F.lit(lk.now_utc()).alias("written_at"), F.col("as_of").alias("run_date"), F.col("days").alias("horizon")), lake)
+    lk.write_report(runs_report, lake, "backfill", lk.run_key(job="backfill"))
+    return result.select("run_id", "as_of", "series", "step", "date", "forecast", "baseline_rmsle", "train_rows",
+                         "features")

@@ -5,7 +5,8 @@ Layout under a root folder (on shared storage):
   sources/run_date=<d>/                 lines of run date d's chosen source file (landed once)
   snapshots/run_date=<d>/               panel a run on day d trains on (landed once)
   quarantine/reports/                   lines whose day cannot be read
-  results/validation_features/          last validation feature rows (gzip Parquet)
+  results/validation_features/latest/   last validation feature rows (gzip Parquet); also by run_date=<d>/
+  results/last_observation/latest/      last observed level of the series; also by run_date=<d>/
   models/run_date=<d>/, models/latest/  fitted pipelines by run date and the promoted one
   history/forecast/run_date=/horizon=/  every run's forecast; a rerun replaces its partition
   results/forecast/                     the newest published forecast
@@ -13,8 +14,8 @@ Layout under a root folder (on shared storage):
   results/selection/run_key=<k>/        winning feature lists
   reports/<name>/run_key=<k>/           run reports (skipped series)
 
-Plain Parquet has no multi-table commit, so a run writes its own partitions
-first and replaces the published results last.
+Plain Parquet has no multi-table commit, so a run writes under its own run date
+first and replaces the latest copies and the published forecast last.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from seriescast.functions.dates import as_date
 from seriescast.session import lake_root
 
+# Key of the feature lists that the last successful search left for later runs.
+LATEST = "latest"
 TRAIN_FIRST = "no saved model or validation features: train first"
 
 
@@ -99,12 +102,20 @@ def land_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     Returns True when this call wrote it.  A partial copy left by a failed
     run has no marker and is replaced.
     """
-    if path_exists(spark, os.path.join(path, "_SUCCESS")):
+    if is_complete(spark, path):
         return False
     df.write.mode("overwrite").parquet(path)
     return True
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def dated_or_latest(run_date=None) -> str:
+    return "latest" if run_date is None else f"run_date={day_text(run_date)}"
+
+
 def quarantine_path(lake: str) -> str:
     """Report lines whose day cannot be read, kept away from clean jobs."""
     return os.path.join(lake, "quarantine", "reports")
@@ -112,13 +123,13 @@ def quarantine_path(lake: str) -> str:
 
 # Validation features ---------------------------------------------------------
 
-def features_path(lake: str) -> str:
-    return os.path.join(lake, "results", "validation_features")
+def features_path(lake: str, run_date=None) -> str:
+    return os.path.join(lake, "results", "validation_features", dated_or_latest(run_date))
 
 
-def write_validation_features(rows: DataFrame, lake: str) -> None:
-    """Replace the saved validation feature rows (gzip Parquet)."""
-    rows.write.mode("overwrite").option("compression", "gzip").parquet(features_path(lake))
+def write_validation_features(rows: DataFrame, lake: str, run_date=None) -> None:
+    """Replace the latest (or one run date's) validation feature rows (gzip Parquet)."""
+    rows.write.mode("overwrite").option("compression", "gzip").parquet(features_path(lake, run_date))
 
 
 def read_validation_features(spark: SparkSession, lake: str) -> DataFrame:
@@ -128,13 +139,13 @@ def read_validation_features(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def observation_path(lake: str) -> str:
-    return os.path.join(lake, "results", "last_observation")
+def observation_path(lake: str, run_date=None) -> str:
+    return os.path.join(lake, "results", "last_observation", dated_or_latest(run_date))
 
 
-def write_last_observation(rows: DataFrame, lake: str) -> None:
+def write_last_observation(rows: DataFrame, lake: str, run_date=None) -> None:
     """Replace the saved last observed level (anchor_date, anchor) of each series."""
-    rows.write.mode("overwrite").parquet(observation_path(lake))
+    rows.write.mode("overwrite").parquet(observation_path(lake, run_date))
 
 
 def read_last_observation(spark: SparkSession, lake: str) -> DataFrame:
@@ -147,15 +158,14 @@ def read_last_observation(spark: SparkSession, lake: str) -> DataFrame:
 # Models ------------------------------------------------------------------
 
 def model_path(lake: str, run_date=None) -> str:
-    leaf = "latest" if run_date is None else f"run_date={day_text(run_date)}"
-    return os.path.join(lake, "models", leaf)
+    return os.path.join(lake, "models", dated_or_latest(run_date))
 
 
-def save_model(model: PipelineModel, lake: str, run_date) -> str:
-    """Save the pipeline under its run date, then promote it to latest."""
-    model.write().overwrite().save(model_path(lake, run_date))
-    model.write().overwrite().save(model_path(lake))
-    return model_path(lake, run_date)
+def save_model(model: PipelineModel, lake: str, run_date=None) -> str:
+    """Save the pipeline under its run date or, without one, as the latest."""
+    path = model_path(lake, run_date)
+    model.write().overwrite().save(path)
+    return path
 
 
 def load_model(spark: SparkSession, lake: str, run_date=None) -> PipelineModel:

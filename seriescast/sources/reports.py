@@ -131,6 +131,18 @@ def latest_versions(typed: DataFrame, as_of) -> DataFrame:
     )
 
 
+def landed_versions(typed: DataFrame, last_as_of) -> DataFrame:
+    """The current version of each (location, day) after every landing day that brought lines for it.
+
+    Since the winner order starts with ``loaded_at``, a landing day's best line
+    is the current version until the next one.
+    """
+    known = known_by(typed, last_as_of).withColumn("landed_day", utc_day(F.col("loaded_at")))
+    per_day = known.groupBy("location", "date", "landed_day").agg(F.max(_version_rank()).alias("w"))
+    return per_day.select("location", "date", "landed_day", F.col("w.iso_code").alias("iso_code"),
+                          truncate_count(F.col("w.new_cases")).alias("count"))
+
+
 def version_changes(typed: DataFrame, last_as_of) -> DataFrame:
     """How each (location, day)'s current count changes over landing days.
 
@@ -142,17 +154,8 @@ def version_changes(typed: DataFrame, last_as_of) -> DataFrame:
     up to a run date gives that run's view, without copying the lines once per
     run date.
     """
-    known = known_by(typed, last_as_of).withColumn("landed_day", utc_day(F.col("loaded_at")))
-    per_day = known.groupBy("location", "date", "landed_day").agg(F.max(_version_rank()).alias("w"))
     w = Window.partitionBy("location", "date").orderBy("landed_day")
-    # The current version on a landing day is the best seen so far; since the
-    # winner order starts with loaded_at, the last landing day's best wins.
-    counted = per_day.select(
-        "location", "date", "landed_day",
-        F.col("w.iso_code").alias("iso_code"),
-        truncate_count(F.col("w.new_cases")).alias("count"),
-    )
-    counted = counted.withColumns({"old": F.struct(
+    counted = landed_versions(typed, last_as_of).withColumns({"old": F.struct(
         F.lag("iso_code").over(w).alias("iso_code"), F.coalesce(F.lag("count").over(w), F.lit(0)).alias("count"),
         (F.row_number().over(w) == 1).alias("none"))})
     change = lambda code, delta, units: F.struct(

@@ -20,6 +20,8 @@ def read_csv_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw CSV panel with a header as text columns.
 
     Columns are bound by header name and kept as strings; callers select and
-    cast by name (an explicit schema would bind by position instead).
+    cast by name (an explicit schema would bind by position instead).  Quoted
+    cells may hold commas, doubled quotes and line breaks, so one task reads a
+    whole file; a folder of files is read in parallel.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
