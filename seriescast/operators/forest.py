@@ -76,7 +76,7 @@ def fit_pooled_forest(train: DataFrame, features: Sequence[str], order: Sequence
     numeric features with over ``max_bins`` distinct values get quantile thresholds.
     """
     rows = train.select(*order, *features, F.col(label).cast("double").alias(label)).repartition(
-        forest_partitions(train.sparkSession), *order).sortWithinPartitions(*order)
+        train.sparkSession.sparkContext.defaultParallelism, *order).sortWithinPartitions(*order)
     return _forest_pipeline(features, num_trees, seed, label, True, max_depth, max_bins).fit(rows)
 
 

@@ -192,7 +192,8 @@ def report_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     none = F.lit(None)
     valid = rolling_split(spark, tables_dir).where(F.col("split") == series.VALID).select(
         "date", F.inline(F.array(F.struct(F.lit("new_cases").alias("series"), F.col("y").alias("value")),
-                                 F.struct(F.lit("baseline"), F.col("baseline"))))).where("value IS NOT NULL")
+                                 F.struct(F.lit("baseline").alias("series"), F.col("baseline").alias("value")))))
+    valid = valid.where("value IS NOT NULL")
     return point(current(spark, tables_dir), "original", F.col("location"), F.col("count"), none).unionByName(
         point(valid, "panel", F.col("series"), F.col("value"), none)).unionByName(
         point(daily_forecast_run(spark, tables_dir), "forecast", F.lit("total"), none, F.col("forecast")))
