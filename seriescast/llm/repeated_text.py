@@ -8,6 +8,10 @@ only if that anchor also occurs elsewhere, and only if the text around it isn't
 the same as a whole.  Those are sorted within each task, sent as front-coded
 runs, and merged by loser trees that know how much of each suffix has already
 been compared.
+
+A passage that very many documents share has anchors with as many different
+surroundings.  No task merges those: around such an anchor each string is
+compared by itself, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ GRAM = 80
 SPAN = LENGTH - GRAM + 1
 #: Bytes worked on at once; places within them fit in the low bits of a hash.
 CHUNK_BITS = 19
+#: Different surroundings of one anchor that are merged in one task at most.
+MERGED_ROWS = 1000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -91,20 +98,20 @@ def find_anchors(pieces: list[tuple[int, int, bytes]]) -> np.ndarray:
 ANCHORS = "gram long, text long, key long, first long, last long, anchor long, copies long"
 
 
-def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of whole texts; of equal ones in a chunk, only one still has to be compared elsewhere."""
-
-    def rows(pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        found = find_anchors(pieces)
-        order = np.lexsort(found[[1, 0]])
-        found = found[:, order]
-        new = np.append(True, (np.diff(found[0]) != 0) | (np.diff(found[1]) != 0))[:len(order)]
-        copies = np.zeros(len(order), np.int64)
-        copies[new] = np.diff(np.append(np.flatnonzero(new), len(order)))
-        found[0, ~new] = _mix((found[2] ^ found[3] * 31)[~new].view(np.uint64)).view(np.int64)  # spreads them evenly
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*found, copies)],
-                                          ["gram", "text", "key", "first", "last", "anchor", "copies"])
+def combine(found: np.ndarray) -> pa.RecordBatch:
+    """Anchor rows with ``copies``: of equal ones, only the first still has to be compared elsewhere."""
+    order = np.lexsort(found[[1, 0]])
+    found = found[:, order]
+    new = np.append(True, (np.diff(found[0]) != 0) | (np.diff(found[1]) != 0))[:len(order)]
+    copies = np.zeros(len(order), np.int64)
+    copies[new] = np.diff(np.append(np.flatnonzero(new), len(order)))
+    found[0, ~new] = _mix((found[2] ^ found[3] * 31)[~new].view(np.uint64)).view(np.int64)  # spreads them evenly
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (*found, copies)],
+                                      ["gram", "text", "key", "first", "last", "anchor", "copies"])
+
 
+def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors of whole texts, combined within each chunk."""
     pieces, size, most = [], 0, 1 << CHUNK_BITS
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -112,12 +119,12 @@ def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for offset in range(0, max(1, len(data) - LENGTH + 1), most // 2):
                 part = data[offset:offset + most // 2 + LENGTH - 1]
                 if size + len(part) > most:
-                    yield rows(pieces)
+                    yield combine(find_anchors(pieces))
                     pieces, size = [], 0
                 pieces.append((key, offset, part))
                 size += len(part)
     if pieces:
-        yield rows(pieces)
+        yield combine(find_anchors(pieces))
 
 
 def _gather(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
@@ -126,7 +133,11 @@ def _gather(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
 
 
 def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings known to repeat, and one anchor of each text to compare where equal anchors differ around."""
+    """Strings known to repeat, and one anchor of each text to compare where equal anchors differ around.
+
+    A task holds a range of (gram, text).  Its first and last gram may go on in
+    the tasks beside it, so those are compared in any case.
+    """
     rows = _gather(batches, 7)
     known = rows[:, rows[6] == 0]
     rows = rows[:, rows[6] > 0]
@@ -135,7 +146,8 @@ def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     text = gram | np.append(True, np.diff(rows[1]) != 0)[:rows.shape[1]]
     of_text, of_gram = np.cumsum(text) - 1, np.cumsum(gram) - 1
     again = np.bincount(of_text, rows[6], minlength=1)[of_text] > 1
-    open_ = text & (np.bincount(of_gram, text, minlength=1)[of_gram] > 1)
+    edge = (of_gram == 0) | (of_gram == of_gram.max(initial=0))
+    open_ = text & (edge | (np.bincount(of_gram, text, minlength=1)[of_gram] > 1))
     out = np.concatenate([known, rows[:, again], rows[:, open_]], axis=1)
     out[6] = np.repeat([0, 1], [out.shape[1] - open_.sum(), open_.sum()])
     yield pa.RecordBatch.from_arrays([pa.array(out[k]) for k in (0, 2, 3, 4, 5, 6)],
@@ -202,13 +214,11 @@ RUNS = "gram long, run long, place long, shared long, key long, first long, last
 
 
 def suffix_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted runs of the suffixes at the open anchors of each batch of texts."""
+    """Front-coded sorted runs of the suffixes at each batch of open anchors."""
     for batch in batches:
         found = []
-        for key, text, anchors in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            for a in anchors:
-                found.append((a["gram"], text[a["anchor"]:a["last"] + LENGTH], key, a["first"], a["last"], a["anchor"],
-                              text[a["first"]:a["anchor"]][::-1]))
+        for gram, key, first, last, anchor, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found.append((gram, around[anchor - first:], key, first, last, anchor, around[:anchor - first][::-1]))
         found.sort(key=lambda row: row[:4])
         gram, suffix, rows = None, b"", []
         for place, row in enumerate(found):
@@ -220,6 +230,17 @@ def suffix_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(c, pa.binary()) for c in columns[8:]], [f.split()[0] for f in RUNS.split(", ")])
 
 
+def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string around each batch of open anchors as an anchor row of its own."""
+    for batch in batches:
+        rows = []
+        for key, first, last, around in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3, 5)), strict=True):
+            for start in range(first, last + 1):
+                digest = xxhash.xxh3_128_digest(around[start - first:start - first + LENGTH])
+                rows.append((*np.frombuffer(digest, np.int64), key, start, start, start))
+        yield combine(np.array(rows, np.int64).reshape(-1, 6).T)
+
+
 def merge_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the runs of every anchor and find the strings around it that occur twice."""
     held = [b for b in batches if b.num_rows]
@@ -295,6 +316,12 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(spans, pa.int64())], ["id", "kept", "n_removed", "n_spans"])
 
 
+def _sorted_out(anchors: DataFrame) -> DataFrame:
+    """Anchor rows in ranges, so that one anchor with very many different texts is spread over tasks."""
+    return anchors.repartitionByRange("gram", "text").mapInArrow(
+        sort_out, "gram long, key long, first long, last long, anchor long, open long")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, kept, n_removed, n_spans`` for every row.
 
@@ -307,14 +334,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
-    anchors = rows.where(F.length("text") >= LENGTH).select("key", "text").mapInArrow(anchor_rows, ANCHORS)
-    found = written(anchors.repartition("gram").mapInArrow(
-        sort_out, "gram long, key long, first long, last long, anchor long, open long"), "anchors")
+    found = written(_sorted_out(rows.where(F.length("text") >= LENGTH).select("key", "text").mapInArrow(
+        anchor_rows, ANCHORS)), "anchors")
     open_ = found.where("open = 1").groupBy("key").agg(F.collect_list(F.struct("gram", "first", "last", "anchor")).alias("anchors"))
-    texts = rows.select("key", "text").join(open_, "key")
-    runs = texts.select("key", "text", "anchors").mapInArrow(suffix_runs, RUNS)
-    merged = runs.repartition("gram").mapInArrow(merge_suffixes, "key long, first long, last long")
-    ranges = written(found.where("open = 0").select("key", "first", "last").unionByName(merged).groupBy("key").agg(
+    around = lambda a: F.substring("text", (a["first"] + 1).cast("int"), (a["last"] - a["first"] + LENGTH).cast("int"))
+    open_ = written(rows.select("key", "text").join(open_, "key").select(F.inline(F.transform("anchors", lambda a: F.struct(
+        a["gram"].alias("gram"), F.col("key").alias("key"), a["first"].alias("first"), a["last"].alias("last"),
+        a["anchor"].alias("anchor"), around(a).alias("around"))))), "surroundings")
+    large = open_.groupBy("gram").count().where(F.col("count") > MERGED_ROWS).select("gram")
+    merged = open_.join(large, "gram", "left_anti").mapInArrow(suffix_runs, RUNS).repartition("gram").mapInArrow(
+        merge_suffixes, "key long, first long, last long")
+    single = _sorted_out(open_.join(large, "gram", "left_semi").mapInArrow(single_strings, ANCHORS))
+    known = found.unionByName(single).where("open = 0").select("key", "first", "last")
+    ranges = written(known.unionByName(merged).groupBy("key").agg(
         F.collect_list(F.struct("first", "last")).alias("ranges")), "repeats")
     return rows.join(ranges, "key", "left").select("id", "text", "ranges").mapInArrow(
         cut_out, "id long, kept binary, n_removed long, n_spans long")

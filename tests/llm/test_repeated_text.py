@@ -56,6 +56,26 @@ def test_shared_passages_and_near_copies(spark):
     check(spark, texts + texts[20:24])
 
 
+def test_a_passage_with_many_surroundings_is_not_merged_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passages = [text(150), text(260), text(700)]
+    texts = [text(rng.randint(0, 150)) + passage + rng.choice(["", " and", text(60)]) + text(rng.randint(0, 90))
+             for passage in passages for _ in range(40)]
+    for most in (0, 10, 1000):  # all anchors, those of the passages, and none count as large
+        monkeypatch.setattr(R, "MERGED_ROWS", most)
+        check(spark, texts)
+
+
+def test_an_anchor_at_the_edge_of_a_task_is_compared():
+    row = lambda gram, text, key: [gram, text, key, 0, 0, 0, 1]
+    rows = [row(1, 1, 1), row(2, 1, 2), row(3, 1, 3), row(3, 2, 4), row(4, 1, 5), row(5, 1, 6)]
+    columns = [R.pa.array(c, R.pa.int64()) for c in zip(*rows, strict=True)]
+    batch = R.pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in R.ANCHORS.split(", ")])
+    out, = R.sort_out(iter([batch]))
+    assert sorted(out["key"].to_pylist()) == [1, 3, 4, 6] and set(out["open"].to_pylist()) == {1}
+
+
 def test_long_texts_are_cut_into_chunks(spark, monkeypatch):
     rng = random.Random(6)
     text = "".join(rng.choices("abcdefgh ", k=9000))
