@@ -341,7 +341,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_ = written(rows.select("key", "text").join(open_, "key").select(F.inline(F.transform("anchors", lambda a: F.struct(
         a["gram"].alias("gram"), F.col("key").alias("key"), a["first"].alias("first"), a["last"].alias("last"),
         a["anchor"].alias("anchor"), around(a).alias("around"))))), "surroundings")
-    large = open_.groupBy("gram").count().where(F.col("count") > MERGED_ROWS).select("gram")
+    # Written first, so that Spark knows its size and needn't bring all rows of an anchor together to find the large ones.
+    large = written(open_.groupBy("gram").count().where(F.col("count") > MERGED_ROWS).select("gram"), "large-anchors")
     merged = open_.join(large, "gram", "left_anti").mapInArrow(suffix_runs, RUNS).repartition("gram").mapInArrow(
         merge_suffixes, "key long, first long, last long")
     single = _sorted_out(open_.join(large, "gram", "left_semi").mapInArrow(single_strings, ANCHORS))
