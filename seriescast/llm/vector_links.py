@@ -105,9 +105,13 @@ def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def split_large(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """``key, parts``: how many parts the keys with more than ``limit`` rows are split into."""
-    return rows.groupBy(key).count().where(F.col("count") > limit).select(
-        key, F.ceil(F.col("count") / limit).cast("int").alias("parts"))
+    """``key, parts``: how many parts the keys with more than ``limit`` rows are split into.
+
+    The table is written, so that Spark knows how small it is and joins it
+    without bringing all rows of a key together first.
+    """
+    return written(rows.groupBy(key).count().where(F.col("count") > limit).select(
+        key, F.ceil(F.col("count") / limit).cast("int").alias("parts")), "large-groups")
 
 
 def _meet(rows: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def _shortlist(links: DataFrame) -> DataFrame:
 
 def refine(nodes: DataFrame, graph: DataFrame | None, seed: int) -> DataFrame:
     """Seed the graph by random cells, then let neighbours of a vector meet, ``ROUNDS`` times."""
-    labels = nodes.groupBy("label").count()
+    labels = written(nodes.groupBy("label").count(), "labels")
     bits = F.greatest(F.ceil(F.log2(F.col("count") / CELL_ROWS)), F.lit(0)).cast("int")
     coded = nodes.mapInArrow(cells(seed), f"{NODE}, codes array<int>").join(labels, "label")
     coded = coded.select("node", "label", "vector", bits.alias("bits"), F.posexplode("codes").alias("cut", "code"))
