@@ -1,12 +1,16 @@
 """Properties of the forest jobs that SQL cannot state: ranges, reruns, isolation, saved state."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from seriescast.functions.dates import as_date
 from seriescast.operators import features as feat
 from seriescast.operators import forecast as fc
-from seriescast.operators import search
+from seriescast.operators import search, series
 from seriescast.plans import modelling, panel
+from seriescast.plans import params as P
 from seriescast.sources import lake as lk
 
 
@@ -52,13 +56,59 @@ def test_a_country_alone_gives_the_same_forecast(spark, country_features):
     assert sorted(together.where(F.col("iso_code") == one).collect()) == sorted(alone.collect())
 
 
-def test_changing_one_country_leaves_the_others(spark, country_features):
-    one = country_features.select("iso_code").first().iso_code
-    changed = country_features.withColumn(
-        "current", F.when(F.col("iso_code") == one, F.col("current") * 2).otherwise(F.col("current")))
-    a = country_features.where(F.col("iso_code") != one).collect()
-    b = changed.where(F.col("iso_code") != one).collect()
-    assert sorted(a) == sorted(b)
+def test_changing_one_country_leaves_the_others(spark, sf001):
+    counts = panel.current(spark, sf001).select("iso_code", "date", "count").checkpoint()
+    one = panel.last_level(spark, sf001).agg(F.min("iso_code")).first()[0]
+    changed = counts.withColumn("count", F.when(F.col("iso_code") == one, F.col("count") * 2 + 7).otherwise(F.col("count")))
+
+    def forecast(rows):
+        split = series.prepared_split(rows, ["iso_code"], P.AS_OF, P.START, P.HOLDOUT_DAYS)
+        out = modelling.keyed_forecast(feat.feature_table(split, ["iso_code"], P.WINDOW), ["iso_code"], P.AS_OF, 3,
+                                       num_trees=5).select("iso_code", "step", "forecast").collect()
+        return sorted(r for r in out if r.iso_code == one), sorted(r for r in out if r.iso_code != one)
+
+    (own, others), (own_changed, others_changed) = forecast(counts), forecast(changed)
+    assert others and others == others_changed
+    assert own != own_changed
+
+
+def test_fitted_forest_is_described_by_feature(spark, sf001):
+    rows = modelling.forest_fit(spark, sf001, num_trees=7).collect()
+    assert [r.feature for r in rows] == list(modelling.CALENDAR)
+    assert abs(sum(r.importance for r in rows) - 1) < 1e-9 and {r.num_trees for r in rows} == {7}
+    assert {r.train_rows for r in rows} == {feat.training_rows(panel.features_of(spark, sf001)).count()}
+
+
+def test_model_and_baseline_errors_are_over_their_own_rows(spark, sf001, country_features):
+    got = {r.iso_code: r for r in modelling.model_vs_baseline(spark, sf001, num_trees=5).collect()}
+    naive = {r.iso_code: r for r in panel.baseline_error_by_country(spark, sf001).collect()}
+    valid = {r.iso_code: r["count"] for r in feat.validation_rows(country_features).groupBy("iso_code").count().collect()}
+    assert got
+    for code, row in got.items():
+        assert row.n_baseline == naive[code].n and abs(row.baseline_x100 - 100 * naive[code].rmsle) < 1e-9
+        assert row.n_model == valid[code] and (row.model_x100 is None or row.model_x100 >= 0)
+
+
+def test_every_ready_country_gets_each_day_of_the_horizon(spark, sf001):
+    got = modelling.forecast_by_country(spark, sf001, days=4, num_trees=5).collect()
+    ready = panel.series_readiness_by_country(spark, sf001).where("ready").select("iso_code").collect()
+    first = as_date(P.AS_OF)
+    want = {(r.iso_code, step, first + timedelta(days=step - 1)) for r in ready for step in range(1, 5)}
+    assert want and {(r.iso_code, r.step, r.date) for r in got} == want and len(got) == len(want)
+
+
+def test_scenarios_add_a_change_seen_in_training_to_the_level(spark, sf001):
+    rows = modelling.what_if_scenarios(spark, sf001, num_trees=5).collect()
+    levels = {r.scenario_id: r.level for r in modelling.lookup_level(spark, sf001).collect()}
+    train = feat.training_rows(modelling.location_features(spark, sf001))
+    ranges = {r.location: (r.lo, r.hi) for r in train.groupBy("location").agg(
+        F.min("label").alias("lo"), F.max("label").alias("hi")).collect()}
+    asked = spark.read.parquet(f"{sf001}/scenarios.parquet").select("scenario_id", "location").collect()
+    assert rows and sorted(r.scenario_id for r in rows) == sorted(r.scenario_id for r in asked if r.location in ranges)
+    for r in rows:
+        assert ranges[r.location][0] - 1e-9 <= r.change <= ranges[r.location][1] + 1e-9
+        assert r.level == levels.get(r.scenario_id)
+        assert r.result == (None if r.level is None else r.level + r.change)
 
 
 def test_search_scores_do_not_depend_on_partitioning(spark, country_features):
