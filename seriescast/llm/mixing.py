@@ -3,56 +3,54 @@
 from __future__ import annotations
 
 import heapq
-import json
 import math
+from array import array
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriescast.llm.tables import read_columns
 
-#: Documents of a block, slots of the repeating schedule, and the power that flattens source sizes.
+#: Documents of a block, and the power that flattens source sizes.
 BLOCK_ROWS = 8
-PERIOD = 1000
 TEMPERATURE = 0.5
 
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in one period: at least one each, in all exactly ``period``."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + math.floor(x) for s, x in exact.items()}
-    rest = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s))
-    for s in rest[:period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+def fair_slots(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, tuple[array, array, array]]:
+    """Release, deadline and slot of every block of each source, by earliest deadline first.
 
-
-def fair_slots(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks over one period, by earliest deadline first.
-
-    Block ``j`` (from 0) of a source with ``a`` of ``n`` slots is released at
-    ``floor(j n / a)`` and due by ``ceil((j + 1) n / a)``.  As the shares fill
-    the period exactly, every block meets its window, so after any number of
-    slots each source is within one block of its target.
+    Block ``j`` (from 0) of a source with share ``w`` is released at
+    ``floor(j / w)`` and due by ``ceil((j + 1) / w)``.  As the shares add up to
+    one, every block meets its window, so after any number of slots each source
+    is within one block of its target.  Shares are kept as exact fractions, so
+    no error adds up however long the stream is.
     """
-    period = sum(shares.values())
-    later = [(0, s, 0) for s in sorted(shares)]
-    ready, slots = [], {s: [] for s in shares}
-    heapq.heapify(later)
-    for slot in range(period):
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    share = {s: int(w * scale) for s, w in exact.items()}
+    total = sum(share.values())
+    later = [(0, s, 0) for s in sorted(share) if blocks[s]]
+    ready, slot, plan = [], 0, {s: (array("q"), array("q"), array("q")) for s in share}
+    while later or ready:
+        if not ready:
+            slot = max(slot, later[0][0])
         while later and later[0][0] <= slot:
-            _, s, j = heapq.heappop(later)
-            heapq.heappush(ready, (-(-(j + 1) * period // shares[s]), s, j))
-        _, s, j = heapq.heappop(ready)
-        slots[s].append(slot)
-        if j + 1 < shares[s]:
-            heapq.heappush(later, ((j + 1) * period // shares[s], s, j + 1))
-    return slots
+            release, s, j = heapq.heappop(later)
+            heapq.heappush(ready, (-(-(j + 1) * total // share[s]), s, j, release))
+        deadline, s, j, release = heapq.heappop(ready)
+        for column, value in zip(plan[s], (release, deadline, slot), strict=True):
+            column.append(value)
+        slot += 1
+        if j + 1 < blocks[s]:
+            heapq.heappush(later, ((j + 1) * total // share[s], s, j + 1))
+    return plan
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id",
-                source_col: str = "source", block_rows: int = BLOCK_ROWS, period: int = PERIOD) -> DataFrame:
+                source_col: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``docs`` with a struct column ``mix``: block, release, deadline, slot and position.
 
     Sorted by ``mix.position``, the documents follow the target weights: while
@@ -64,41 +62,47 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     smallest weight named there.  Rows without a source form a source of their
     own.  A column of ``docs`` named ``mix`` is replaced.
 
-    Only the schedule of one period is worked out ahead, from one row for each
-    source; every document finds its slot by its rank in the source.  Ranks are
+    The schedule is worked out ahead from the number of blocks of each source;
+    every document finds its block by its rank in the source.  Ranks are
     counted over about the square root of a source's rows in as many buckets,
     so that the largest source is spread like any other.
     """
     source = F.coalesce(F.col(source_col).cast("string"), F.lit("\0none"))
-    sizes = {r["source"]: r["count"] for r in docs.groupBy(source.alias("source")).count().collect()}
-    if not sizes:
-        sizes = {"": 1}
+    sizes = docs.groupBy(source.alias("_source")).agg(F.count("*").alias("_size"))
+    sizes = {r["_source"]: r["_size"] for r in sizes.collect()} or {"": 0}
     given = {s: w for s, w in (weights or {}).items() if w > 0}
-    target = {s: given.get(s, min(given.values())) if given else n**TEMPERATURE for s, n in sizes.items()}
-    shares = whole_shares(target, max(period, 4 * len(target)))
-    slots, period = fair_slots(shares), sum(shares.values())
-    plan = F.from_json(F.lit(json.dumps({s: {"buckets": math.isqrt(n) + 1, "slots": slots[s]} for s, n in sizes.items()})),
-                       "map<string,struct<buckets:int,slots:array<int>>>")
-    own = F.element_at(plan, F.col("_source"))
+    target = {s: given.get(s, min(given.values())) if given else max(1, n)**TEMPERATURE for s, n in sizes.items()}
+    buckets = F.create_map(*(F.lit(x) for s, n in sizes.items() for x in (s, math.isqrt(n) + 1)))
 
     rows = docs.drop("mix").withColumns({"_source": source, "_key": F.xxhash64(F.col(id_col).cast("string"))})
-    rows = rows.withColumn("_bucket", F.pmod("_key", own["buckets"]))
-    before = rows.groupBy("_source", "_bucket").count().withColumn("_before", F.sum("count").over(
-        Window.partitionBy("_source").orderBy("_bucket")) - F.col("count")).drop("count")
+    rows = rows.withColumn("_bucket", F.pmod("_key", F.element_at(buckets, F.col("_source"))))
+    counts = rows.groupBy("_source", "_bucket").count().orderBy("_source", "_bucket").collect()
+    plan = fair_slots(target, {s: -(-n // block_rows) for s, n in sizes.items()})
+    plan = docs.sparkSession.createDataFrame(_by_bucket(counts, plan, block_rows))
     within = Window.partitionBy("_source", "_bucket").orderBy("_key", F.col(id_col))
-    rows = rows.withColumn("_rank", F.row_number().over(within) - 1).join(before, ["_source", "_bucket"])
-    rows = rows.withColumns({"_rank": F.col("_rank") + F.col("_before"), "_slots": own["slots"]})
-    return rows.withColumn("mix", _place(F.col("_rank"), F.col("_slots"), block_rows, period)).select(
-        *(docs[c] for c in docs.columns if c != "mix"), "mix")
-
-
-def _place(rank: Column, slots: Column, block_rows: int, period: int) -> Column:
-    share = F.size(slots)
+    rows = rows.withColumn("_rank", F.row_number().over(within) - 1).join(plan, ["_source", "_bucket"])
+    rank = F.col("_rank") + F.col("_before")
     block = F.floor(rank / block_rows)
-    slot = F.floor(block / share) * period + F.get(slots, (block % share).cast("int"))
-    return F.struct(block.alias("block"), F.floor(block * period / share).alias("release"),
-                    F.ceil((block + 1) * period / share).alias("deadline"), slot.alias("slot"),
-                    (slot * block_rows + rank % block_rows).alias("position"))
+    own = lambda column: F.get(column, (block - F.floor(F.col("_before") / block_rows)).cast("int"))
+    place = F.struct(block.alias("block"), own("_release").alias("release"), own("_deadline").alias("deadline"),
+                     own("_slot").alias("slot"), (own("_slot") * block_rows + rank % block_rows).alias("position"))
+    return rows.withColumn("mix", place).select(*(docs[c] for c in docs.columns if c != "mix"), "mix")
+
+
+def _by_bucket(counts: list, plan: dict[str, tuple[array, array, array]], block_rows: int) -> pa.Table:
+    """The rows of a source before each bucket, and the schedule of the blocks that the bucket has a part in."""
+    keys, parts, before = [], ([], [], []), dict.fromkeys(plan, 0)
+    for source, bucket, count in counts:
+        start = before[source]
+        before[source] = end = start + count
+        keys.append((source, bucket, start))
+        for part, column in zip(parts, plan[source], strict=True):
+            part.append(np.array(column[start // block_rows:-(-end // block_rows)]))
+    names = ("_source", "_bucket", "_before")
+    kinds = (pa.string(), pa.int64(), pa.int64())
+    table = {name: pa.array([key[k] for key in keys], kind) for k, (name, kind) in enumerate(zip(names, kinds, strict=True))}
+    return pa.table(table | {name: pa.array(part, pa.list_(pa.int64())) for name, part in zip(
+        ("_release", "_deadline", "_slot"), parts, strict=True)})
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
