@@ -78,8 +78,24 @@ def cells(seed: int):
     return run
 
 
+def first_linked(link: np.ndarray) -> np.ndarray:
+    """Lowest row that each row of a symmetric matrix reaches over links."""
+    first = np.arange(len(link), dtype=np.int32)
+    while True:
+        lower = np.minimum(first, np.where(link, first, np.int32(len(link))).min(axis=1, initial=len(link)))
+        lower = lower[lower]
+        if np.array_equal(lower, first):
+            return first
+        first = lower
+
+
 def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the vectors of each meeting; each learns of its nearest ones above its bar."""
+    """Compare the vectors of each meeting; each learns of its nearest ones above its bar.
+
+    Rows without a cosine tie each vector to the first one of the meeting that
+    links lead to.  They connect what all links of the meeting connect, also
+    those that no list has room for.
+    """
     columns = _columns(batches)
     if not columns:
         return
@@ -95,13 +111,17 @@ def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = slice(top, min(end, top + 2 * MEETING_ROWS))
                 near = matrix[own] @ matrix[own].T
                 np.fill_diagonal(near, -2)
+                if (link := near >= MIN_COSINE).any():
+                    first = first_linked(link)
+                    found.append((node[rows[own]], node[rows[own]][first], np.full(len(first), np.nan)))
                 if (extra := len(near) - NEIGHBOURS) > 0:
                     near[near < np.partition(near, extra, axis=1)[:, extra, None]] = -2
                 i, j = np.nonzero(near > bar[rows[own], None])
                 found.append((node[rows[own]][i], node[rows[own]][j], near[i, j]))
     a, b, cosine = (np.concatenate(side) for side in zip(*found, strict=True))
     apart = a != b
-    yield pa.RecordBatch.from_arrays([pa.array(side[apart]) for side in (a, b, cosine)], ["node", "other", "cosine"])
+    yield pa.RecordBatch.from_arrays([pa.array(side[apart], from_pandas=True) for side in (a, b, cosine)],
+                                     ["node", "other", "cosine"])
 
 
 def split_large(rows: DataFrame, key: str, limit: int) -> DataFrame:
@@ -114,12 +134,13 @@ def split_large(rows: DataFrame, key: str, limit: int) -> DataFrame:
         key, F.ceil(F.col("count") / limit).cast("int").alias("parts")), "large-groups")
 
 
-def _meet(rows: DataFrame) -> DataFrame:
-    """Introduce the vectors of ``rows`` (meeting, node, bar, vector) to each other."""
+def _meet(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Introduce the vectors of ``rows`` (meeting, node, bar, vector): new neighbours, and ties within classes."""
     large = split_large(rows, "meeting", MEETING_ROWS)
     part = F.coalesce(F.pmod(F.xxhash64("node", "meeting"), F.col("parts")), F.lit(0))
     rows = rows.join(large, "meeting", "left").select(F.xxhash64("meeting", part).alias("meeting"), "node", "bar", "vector")
-    return rows.repartition("meeting").mapInArrow(introduce, "node long, other long, cosine double")
+    met = written(rows.repartition("meeting").mapInArrow(introduce, "node long, other long, cosine double"), "met")
+    return met.where("cosine is not null"), met.where("cosine is null").select(F.col("node").alias("a"), F.col("other").alias("b"))
 
 
 def _shortlist(links: DataFrame) -> DataFrame:
@@ -130,14 +151,17 @@ def _shortlist(links: DataFrame) -> DataFrame:
         "nearest", F.lit(1), F.when(full, LONG_LIST).otherwise(NEIGHBOURS)).alias("nearest"))
 
 
-def refine(nodes: DataFrame, graph: DataFrame | None, seed: int) -> DataFrame:
-    """Seed the graph by random cells, then let neighbours of a vector meet, ``ROUNDS`` times."""
+def refine(nodes: DataFrame, graph: DataFrame | None, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Seed the graph by random cells, then let neighbours of a vector meet, ``ROUNDS`` times.
+
+    Returns the graph and the ties of all meetings.
+    """
     labels = written(nodes.groupBy("label").count(), "labels")
     bits = F.greatest(F.ceil(F.log2(F.col("count") / CELL_ROWS)), F.lit(0)).cast("int")
     coded = nodes.mapInArrow(cells(seed), f"{NODE}, codes array<int>").join(labels, "label")
     coded = coded.select("node", "label", "vector", bits.alias("bits"), F.posexplode("codes").alias("cut", "code"))
     cell = F.col("code").bitwiseAND(F.expr("shiftleft(1, least(bits, 30)) - 1"))
-    links = _meet(coded.select(F.xxhash64("label", "cut", cell).alias("meeting"), "node", F.lit(-1.0).alias("bar"), "vector"))
+    links, ties = _meet(coded.select(F.xxhash64("label", "cut", cell).alias("meeting"), "node", F.lit(-1.0).alias("bar"), "vector"))
     if graph is not None:
         links = links.unionByName(graph.select("node", F.inline("nearest")))
     graph = written(_shortlist(links), "neighbours")
@@ -145,9 +169,10 @@ def refine(nodes: DataFrame, graph: DataFrame | None, seed: int) -> DataFrame:
         rows = written(nodes.join(graph, "node"), "listed-vectors")
         bar = F.when(F.size("nearest") >= NEIGHBOURS, F.element_at("nearest", -1)["cosine"]).otherwise(-1.0)
         hosts = F.explode(F.concat(F.array("node"), F.col("nearest")["other"])).alias("meeting")
-        links = _meet(rows.select(hosts, "node", bar.alias("bar"), "vector"))
+        links, more = _meet(rows.select(hosts, "node", bar.alias("bar"), "vector"))
+        ties = ties.unionByName(more)
         graph = written(_shortlist(links.unionByName(graph.select("node", F.inline("nearest")))), "neighbours")
-    return graph
+    return graph, ties
 
 
 def audit(classed: DataFrame) -> float:
@@ -195,6 +220,13 @@ def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(node[rows]), pa.array(counts)], ["node", "links"])
 
 
+def _with_classes(nodes: DataFrame, ties: DataFrame) -> DataFrame:
+    """``nodes`` with the smallest node that ties lead to."""
+    members = connected_components(ties)
+    members = members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
+    return written(nodes.join(members, "node", "left").withColumn("component", F.coalesce("component", "node")), "classes")
+
+
 def _links_within(classed: DataFrame) -> DataFrame:
     """Exact number of linked vectors of every node, from the members of its class."""
     large = split_large(classed, "component", 4 * MEETING_ROWS)
@@ -212,9 +244,9 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     """``id, n_links, component_id`` for every row.
 
     Vectors of one label and length link from a cosine of MIN_COSINE.  The
-    neighbour graph finds the classes that links connect; links are then
-    counted exactly among the members of each class, so lists that were too
-    short lose none.  After each refinement an audit compares some vectors with
+    neighbour graph decides which vectors are compared; every link seen in any
+    comparison joins two classes, whether or not a neighbour list has room for
+    it.  Links are then counted exactly among the members of each class.  After each refinement an audit compares some vectors with
     all others, and while it misses links the graph gets new cells and rounds.
 
     Vectors that are null, empty or zero or hold null or non-finite components,
@@ -228,14 +260,11 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     known = rows.where("id is not null and label is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
     unit = written(known.mapInArrow(unit_vectors, NODE).withColumnRenamed("node", "id"), "unit-vectors")
     nodes = written(unit.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
-    core, graph = nodes.select("node", "label", "vector"), None
+    core, graph, ties = nodes.select("node", "label", "vector"), None, None
     for seed in range(1, 6):
-        graph = refine(core, graph, seed)
-        near = graph.select(F.col("node").alias("a"), F.inline("nearest")).where(F.col("cosine") >= MIN_COSINE)
-        members = connected_components(near.select("a", F.col("other").alias("b")))
-        members = members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
-        classed = written(nodes.join(members, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")), "classes")
+        graph, more = refine(core, graph, seed)
+        ties = more if ties is None else ties.unionByName(more)
+        classed = _with_classes(nodes, ties)
         if audit(classed) >= MIN_RECALL:
             break
     links = _links_within(classed)

@@ -26,3 +26,11 @@ def test_links_and_classes_equal_all_pairs(spark, monkeypatch):
         assert got[k] == (link[k].sum() - 1 + again[k], near[k].argmax()), k
     assert all(got[k] == (0, k) for k in range(2000, 2008)) and got[None] == (0, None)
     assert V.vector_links(vectors.limit(0)).count() == 0
+
+
+def test_families_whose_lists_are_full_of_their_own_still_join(spark):
+    rng = np.random.default_rng(9)
+    axes = np.linalg.qr(rng.normal(size=(130, 130)))[0]
+    rows = [0.95**0.5 * axes[0] + 0.2 * axes[1 + k % 2] + 0.1 * axes[3 + k] for k in range(120)]  # cosines 0.99 and 0.95
+    vectors = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    assert {(r["n_links"], r["component_id"]) for r in V.vector_links(vectors).collect()} == {(119, 0)}
