@@ -21,7 +21,8 @@ CUTS = 4
 CELL_ROWS = 64
 #: Vectors compared at once; larger meetings are split.
 MEETING_ROWS = 512
-#: Rounds between audits, vectors of an audit, and the share of their links that must be found.
+#: Rounds between audits, vectors that an audit draws from classes of each size, and the share of a vector's
+#: links that must be found on average.
 ROUNDS = 3
 AUDIT_ROWS = 1000
 MIN_RECALL = 0.999
@@ -176,27 +177,45 @@ def refine(nodes: DataFrame, graph: DataFrame | None, seed: int) -> tuple[DataFr
 
 
 def audit(classed: DataFrame) -> float:
-    """Share of the links of AUDIT_ROWS vectors, found by comparing them with all, that stay in one class."""
-    asked = classed.orderBy(F.xxhash64("node", F.lit(5)), "node").limit(AUDIT_ROWS).collect()
+    """Average share of a vector's links that stay in its class, for small or for large groups, whichever is lower.
+
+    AUDIT_ROWS vectors that are alone, in small and in large classes are compared
+    with all others.  Each counts for as many as it was drawn from, whatever its
+    number of links, so one large group cannot hide what small ones miss.
+    """
+    sizes = written(classed.groupBy("component").count(), "class-sizes")
+    kind = F.when(F.col("count") == 1, 0).when(F.col("count") <= NEIGHBOURS, 1).otherwise(2)
+    rows = classed.join(sizes, "component").select("node", "label", "vector", "component", kind.alias("kind"))
+    held = {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
+    asked, weight = {}, {}
+    for kind, count in held.items():
+        drawn = rows.where(F.col("kind") == kind).orderBy(F.xxhash64("node", F.lit(5)), "node").limit(AUDIT_ROWS).collect()
+        for r in drawn:
+            asked.setdefault(len(r["vector"]), []).append(r)
+            weight[r["node"]] = count / len(drawn)
+    asked = {size: (*(np.array([r[c] for r in some]) for c in ("node", "label", "component", "vector")),)
+             for size, some in asked.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             node, label, component = (c.to_numpy() for c in (batch.column(0), batch.column(1), batch.column(3)))
-            found = kept = 0
             for rows, matrix in _matrices(batch.column(2)) if batch.num_rows else ():
-                ask = [r for r in asked if len(r["vector"]) == matrix.shape[1]]
-                if not ask:
+                if matrix.shape[1] not in asked:
                     continue
-                one, of, group = (np.array([r[c] for r in ask]) for c in ("node", "label", "component"))
-                link = (matrix @ np.array([r["vector"] for r in ask]).T >= MIN_COSINE) & (
-                    label[rows, None] == of) & (node[rows, None] != one)
-                found += int(link.sum())
-                kept += int((link & (component[rows, None] == group)).sum())
-            yield pa.RecordBatch.from_arrays([pa.array([found]), pa.array([kept])], ["found", "kept"])
-
-    total = classed.select("node", "label", "vector", "component").mapInArrow(run, "found long, kept long").agg(
-        F.sum("found").alias("found"), F.sum("kept").alias("kept")).first()
-    return total["kept"] / total["found"] if total["found"] else 1.0
+                one, of, group, vectors = asked[matrix.shape[1]]
+                link = (matrix @ vectors.T >= MIN_COSINE) & (label[rows, None] == of) & (node[rows, None] != one)
+                kept = (link & (component[rows, None] == group)).sum(axis=0)
+                some = np.flatnonzero(found := link.sum(axis=0))
+                yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (one, found, kept)], ["node", "found", "kept"])
+
+    seen = classed.select("node", "label", "vector", "component").mapInArrow(run, "node long, found long, kept long").groupBy(
+        "node").agg(F.sum("found").alias("found"), F.sum("kept").alias("kept")).collect()  # at most three times AUDIT_ROWS
+    recall = [1.0]
+    for large in (False, True):
+        group = [r for r in seen if (r["found"] >= NEIGHBOURS) == large]
+        if group:
+            recall.append(sum(weight[r["node"]] * r["kept"] / r["found"] for r in group) / sum(weight[r["node"]] for r in group))
+    return min(recall)
 
 
 def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,18 +246,45 @@ def _with_classes(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     return written(nodes.join(members, "node", "left").withColumn("component", F.coalesce("component", "node")), "classes")
 
 
-def _links_within(classed: DataFrame) -> DataFrame:
-    """Exact number of linked vectors of every node, from the members of its class."""
-    large = split_large(classed, "component", 4 * MEETING_ROWS)
-    rows = classed.join(large, "component", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+def _tiles(rows: DataFrame, key: str) -> DataFrame:
+    """All pairs of vectors that share a key, as units of one part of them or of two."""
+    large = split_large(rows, key, 4 * MEETING_ROWS)
+    rows = rows.join(large, key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    unit = F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other"))
+    unit = F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other"))
     rows = rows.select(unit.alias("unit"), "part", (F.col("part") == F.col("other")).alias("alone"), "node", "copies", "vector")
-    return rows.repartition("unit").mapInArrow(count_links, "node long, links long").groupBy("node").agg(
+    return rows.repartition("unit")
+
+
+def _links_within(classed: DataFrame) -> DataFrame:
+    """Exact number of linked vectors of every node, from the members of its class."""
+    return _tiles(classed, "component").mapInArrow(count_links, "node long, links long").groupBy("node").agg(
         F.sum("links").alias("links"))
 
 
+def tie_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie each vector to the first one of its unit that links lead to."""
+    columns = _columns(batches)
+    if not columns:
+        return
+    unit, node = columns[0].to_numpy(), columns[3].to_numpy()
+    for rows, matrix in _matrices(columns[5]):
+        order = np.argsort(unit[rows], kind="stable")
+        rows, matrix = rows[order], matrix[order]
+        ends = np.append(np.flatnonzero(np.diff(unit[rows])) + 1, len(rows))
+        for start, end in zip([0, *ends[:-1]], ends, strict=True):
+            own = node[rows[start:end]]
+            first = first_linked(matrix[start:end] @ matrix[start:end].T >= MIN_COSINE)
+            apart = own != own[first]
+            yield pa.RecordBatch.from_arrays([pa.array(own[apart]), pa.array(own[first][apart])], ["a", "b"])
+
+
+def compare_all(nodes: DataFrame) -> DataFrame:
+    """Ties from a comparison of all vectors of each label."""
+    return _tiles(nodes, "label").mapInArrow(tie_links, "a long, b long")
+
+
 def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                  label_col: str = "label") -> DataFrame:
     """``id, n_links, component_id`` for every row.
@@ -248,6 +294,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     comparison joins two classes, whether or not a neighbour list has room for
     it.  Links are then counted exactly among the members of each class.  After each refinement an audit compares some vectors with
     all others, and while it misses links the graph gets new cells and rounds.
+    If links are still missing after the last, all vectors of a label are compared.
 
     Vectors that are null, empty or zero or hold null or non-finite components,
     and rows without a label or id, have no links and are classes of their own.
@@ -267,6 +314,8 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         classed = _with_classes(nodes, ties)
         if audit(classed) >= MIN_RECALL:
             break
+    else:
+        classed = _with_classes(nodes, compare_all(nodes))
     links = _links_within(classed)
     found = classed.join(links, "node").select("label", "vector", "component", (
         F.col("links") + F.col("copies") - 1).alias("links"))

@@ -1,6 +1,7 @@
 """Links between vectors against a comparison of all pairs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from seriescast.llm import vector_links as V
 
@@ -34,3 +35,27 @@ def test_families_whose_lists_are_full_of_their_own_still_join(spark):
     rows = [0.95**0.5 * axes[0] + 0.2 * axes[1 + k % 2] + 0.1 * axes[3 + k] for k in range(120)]  # cosines 0.99 and 0.95
     vectors = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
     assert {(r["n_links"], r["component_id"]) for r in V.vector_links(vectors).collect()} == {(119, 0)}
+
+
+def split_pairs(spark):
+    """One class of 600 vectors, and 20 linked pairs whose vectors are in classes of their own."""
+    axes = np.eye(24)
+    rows = [(k, 1, axes[0] + 1e-3 * axes[1] * k / 600, 0) for k in range(600)]
+    rows += [(600 + k, 1, axes[2 + k // 2] + 0.1 * axes[1] * (k % 2), 600 + k) for k in range(40)]
+    return spark.createDataFrame([(n, label, (v / np.linalg.norm(v)).tolist(), 1, c) for n, label, v, c in rows],
+                                 "node long, label long, vector array<double>, copies long, component long")
+
+
+def test_audit_sees_small_groups_beside_a_large_one(spark):
+    classed = split_pairs(spark)
+    assert V.audit(classed) == 0
+    assert V.audit(classed.withColumn("component", F.expr("if(node < 600, 0, node - node % 2)"))) == 1
+
+
+def test_all_vectors_are_compared_when_audits_keep_failing(spark, monkeypatch):
+    monkeypatch.setattr(V, "MEETING_ROWS", 32)  # so that the label is split
+    monkeypatch.setattr(V, "audit", lambda classed: 0.0)
+    monkeypatch.setattr(V, "refine", lambda nodes, graph, seed: (None, nodes.limit(0).selectExpr("node a", "node b")))
+    vectors = split_pairs(spark).selectExpr("node vec_id", "vector embedding", "label")
+    got = {r["id"]: (r["n_links"], r["component_id"]) for r in V.vector_links(vectors).collect()}
+    assert got == {k: (599, 0) if k < 600 else (1, k - k % 2) for k in range(640)}
