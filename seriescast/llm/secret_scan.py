@@ -72,10 +72,13 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
         known, novel = sorted(found), {}
         for name in CONTEXT.finditer(text):
-            for m in CANDIDATE.finditer(text, name.end(), name.end() + REACH + 256):
-                part = m.group()
-                if (m.start() - name.end() <= REACH and re.search("[0-9]", part) and re.search("[A-Za-z]", part)
-                        and m.start() not in novel and not any(a < m.end() and m.start() < b for a, b, _ in known)):
+            at, last = name.end(), name.end() + REACH
+            # Only the first 16 characters must lie within reach; the string itself goes on to its end.
+            while at <= last and (begun := CANDIDATE.search(text, at, last + 16)):
+                m = CANDIDATE.match(text, begun.start())
+                at, part = m.end(), m.group()
+                if (re.search("[0-9]", part) and re.search("[A-Za-z]", part) and m.start() not in novel
+                        and not any(a < m.end() and m.start() < b for a, b, _ in known)):
                     novel[m.start()] = (m.start(), m.end(), novelty(text, m.start(), m.end()))
         found += [(a, b, "novel") for a, b, rate in novel.values() if rate >= NOVELTY]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
