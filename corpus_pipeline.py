@@ -41,8 +41,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with digests that prove the round trip."""
-    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), keep_ids=True)
+    """Token ids of every document and its position in the mix, with digests that prove the round trip."""
+    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), keep_ids=True, keep=("position",))
 
 
 STAGES = [

@@ -189,8 +189,9 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, ids, ends`` for every row.
+def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id, ids, ends`` and the columns ``keep`` for every row.
 
     ``ids`` are the tokens of the whole text without special tokens, ``ends``
     the byte offsets at which they end, so that any run of tokens can be
@@ -213,33 +214,37 @@ def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_c
                 offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(at, len(part)), pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
-                    pa.ListArray.from_arrays(offsets, np.concatenate(ends))], ["id", "ids", "ends"])
+                    pa.ListArray.from_arrays(offsets, np.concatenate(ends)),
+                    *(c.slice(at, len(part)) for c in batch.columns[2:])], ["id", "ids", "ends", *keep])
                 at += len(part)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "id long, ids array<int>, ends array<int>")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *keep)
+    kept = "".join(f", {name} {kind}" for name, kind in rows.dtypes[2:])
+    return rows.mapInArrow(run, f"id long, ids array<int>, ends array<int>{kept}")
 
 
 def decode_texts(encoded: DataFrame, rank_path: str) -> DataFrame:
-    """``id, ids, decoded`` for every row of ``encoded``: the bytes that its tokens stand for."""
+    """``encoded`` without ``ends`` and with ``decoded``: the bytes that the tokens of each row stand for."""
+    rows = encoded.select("id", "ids", *(c for c in encoded.columns if c not in ("id", "ids", "ends")))
+    names = [*rows.columns, "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(rank_path)
         for batch in batches:
             decoded = pa.array([words.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
                                 for ids in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], ["id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names)
 
-    return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, decoded binary")
+    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", decoded binary")
 
 
-def token_digests(docs: DataFrame, rank_path: str, keep_ids: bool = False) -> DataFrame:
-    """Number and digest of each document's tokens, and digest of the bytes they decode to."""
-    rows = decode_texts(encode_texts(docs, rank_path), rank_path)
+def token_digests(docs: DataFrame, rank_path: str, keep_ids: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Number and digest of each document's tokens, digest of the bytes they decode to, and the columns ``keep``."""
+    rows = decode_texts(encode_texts(docs, rank_path, keep=keep), rank_path)
     return rows.select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"), *["ids"] * keep_ids)
+        F.sha2("decoded", 256).alias("decoded_sha256"), *["ids"] * keep_ids, *keep)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

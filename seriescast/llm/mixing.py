@@ -106,8 +106,12 @@ def _by_bucket(counts: list, plan: dict[str, tuple[array, array, array]], block_
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
-    """``docs`` sorted by their place in the mix of their sources."""
-    return mix_sources(docs).repartitionByRange("mix.position").sortWithinPartitions("mix.position").select(*docs.columns)
+    """``docs`` sorted by their place in the mix of their sources, which ``position`` keeps.
+
+    Readers of stored files need not keep the order of rows; the column restores it.
+    """
+    return mix_sources(docs).repartitionByRange("mix.position").sortWithinPartitions("mix.position").select(
+        *(c for c in docs.columns if c != "position"), "mix.position")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
