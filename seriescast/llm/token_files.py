@@ -25,20 +25,24 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriescast.llm.tables import read_columns
+from seriescast.llm.tables import read_columns, written
 from seriescast.session import checkpoint_root
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Id that the files put after each document.
 END_ID = 2
+END = np.array([END_ID], np.uint16)
 #: A block ends with the document that reaches this many ids; a file holds this many blocks.
 BLOCK_IDS, FILE_BLOCKS = 1 << 20, 32
-#: Words whose ids a task remembers, and the longest of them.
-CACHE_WORDS, CACHE_LENGTH = 250_000, 40
+#: Letters of the words whose ids a task remembers.
+CACHE_LETTERS = 8_000_000
+#: Bytes of text that a task works on at once; a longer text is taken alone.
+CHUNK = 1 << 22
 
 HEADER = np.dtype("<i8"), 6
 PLACES = np.arange(4, dtype=np.uint8)
@@ -46,27 +50,57 @@ PLACES = np.arange(4, dtype=np.uint8)
 LENGTHS = ((np.arange(256)[:, None] >> 2 * np.arange(4)) & 3).astype(np.uint8) + 1
 
 
-class WordIds(dict):
+class WordIds:
     """Ids of words.  The tokenizer never joins what a blank or a line feed parts."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(word) <= CACHE_LENGTH:
-            if len(self) >= CACHE_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        words = (text or "").replace("\n", " ").split(" ")
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.uint32)
+        #: Tokens that end a run of letters.
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.sizes, self.held = {}, np.zeros(0, np.uint32), np.zeros(0, np.int64), 0
+
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words.  Runs of letters are tokenized many at once, which takes half the time."""
+        plain = [word for word in words if word.isalpha()]
+        ids, _ = self._tokenize([" ".join(plain[k:k + 200]) for k in range(0, len(plain), 200)])
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        if len(ends) == len(plain):
+            sizes = np.diff(ends, prepend=0)
+        else:  # a letter that lower case splits
+            ids, sizes = self._tokenize(plain)
+        others = [word for word in words if not word.isalpha()]
+        more, more_sizes = self._tokenize(others)
+        self.known.update(zip([*plain, *others], range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.ids, self.sizes = np.concatenate([self.ids, ids, more]), np.concatenate([self.sizes, sizes, more_sizes])
+        self.held += sum(map(len, words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where those of each text end.  Each distinct word is looked up once."""
+        texts = pc.replace_substring(texts.fill_null(""), "\n", " ")
+        # A sign after a letter is a word of its own, so that fewer words are distinct.
+        texts = pc.replace_substring_regex(texts, "([a-z])([,.;:]) ", r"\1 \2 ")
+        words = pc.split_pattern(texts, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if self.held > CACHE_LETTERS:
+            self.forget()
+        self.learn([word for word in distinct if word not in self.known])
+        index = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        ends = np.append(0, np.cumsum(self.sizes[index]))
+        at = np.repeat((np.cumsum(self.sizes) - self.sizes)[index] - ends[:-1], self.sizes[index])
+        return self.ids[at + np.arange(len(at))], ends[np.cumsum(pc.list_value_length(words).to_numpy())]
 
 
 @lru_cache(maxsize=2)
@@ -107,20 +141,51 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[memoryview]:
             yield memoryview(value.as_buffer())
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``token, n`` for every token of the column ``text``; each task sends one row per token of the vocabulary at most."""
+def encode_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``ids``: two bytes for each id, or four if the vocabulary needs them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(tokenizer_path)
+        kind = id_type(words.tokenizer.get_vocab_size())
+        for batch in batches:
+            at = 0
+            while at < batch.num_rows:
+                sizes = np.cumsum(pc.binary_length(batch.column("text").slice(at)).fill_null(0).to_numpy())
+                rows = batch.slice(at, max(1, int(np.searchsorted(sizes, CHUNK))))
+                ids, ends = words.encode(rows.column("text"))
+                offsets = np.append(0, ends * kind.itemsize).astype(np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(kind))])
+                yield pa.RecordBatch.from_arrays([*rows.drop_columns(["text"]).columns, packed], names)
+                at += rows.num_rows
+
+    names = [*(c for c in docs.columns if c != "text"), "ids"]
+    kept = "".join(f"{name} {kind}, " for name, kind in docs.dtypes if name != "text")
+    return docs.mapInArrow(run, f"{kept}ids binary")
+
+
+def id_type(vocabulary: int) -> np.dtype:
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
+
+def count_tokens(encoded: DataFrame, kind: np.dtype) -> DataFrame:
+    """``token, n`` for every token in ``ids``; each task sends one row per token of the vocabulary at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = word_ids(tokenizer_path), np.zeros(0, np.int64)
+        counts = np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                own = np.bincount(words.encode(text.as_py()), minlength=len(counts))
-                own[:len(counts)] += counts
-                counts = own
+            own = np.bincount(_values(batch.column(0), kind), minlength=len(counts))
+            own[:len(counts)] += counts
+            counts = own
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
 
-    return docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def _values(ids: pa.Array, kind: np.dtype) -> np.ndarray:
+    """Ids of all rows of a binary column without nulls."""
+    offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1]
+    return np.frombuffer(ids.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]].view(kind) if len(ids) else np.zeros(0, kind)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: str = "doc_id",
@@ -133,9 +198,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: s
     id and place in the table, so that a repeated id spreads over tasks.
     ``tokenizer_path`` must be readable on every executor.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    ends = rows.agg(F.lit(END_ID).cast("long").alias("token"), F.count("*").alias("n"))
-    counts = count_tokens(rows, tokenizer_path).unionByName(ends).groupBy("token").agg(F.sum("n").alias("n"))
+    kind = id_type(word_ids(tokenizer_path).tokenizer.get_vocab_size())
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.monotonically_increasing_id().alias("place"),
+                       F.col(text_col).cast("string").alias("text"))
+    encoded = written(encode_ids(rows, tokenizer_path), "token-ids")
+    ends = encoded.agg(F.lit(END_ID).cast("long").alias("token"), F.count("*").alias("n"))
+    counts = count_tokens(encoded, kind).unionByName(ends).groupBy("token").agg(F.sum("n").alias("n"))
     # A row per token of the vocabulary at most.
     ranks = counts.select((F.row_number().over(Window.orderBy(F.desc("n"), "token")) - 1).alias("rank"), "token")
     ranks.coalesce(1).write.parquet(f"{path}/ranks")
@@ -144,32 +212,32 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: s
     rank_of[tokens] = np.arange(len(tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task, before = word_ids(tokenizer_path), TaskContext.get().partitionId(), 0
-        ids, parts = [], []
+        task, before = TaskContext.get().partitionId(), 0
+        names, parts, sizes = [], [], []
 
         def block() -> pa.RecordBatch:
-            lengths = np.array([len(part) for part in parts], "<u4")
-            named = np.array([0 if i is None else i for i in ids], "<i8")
+            lengths = np.array(sizes, "<u4")
+            named = np.array([0 if i is None else i for i in names], "<i8")
             controls, data = pack(rank_of[np.concatenate(parts)])
-            header = np.array([task, before, len(ids), ids.count(None), lengths.sum(), len(data)], "<i8")
+            header = np.array([task, before, len(names), names.count(None), lengths.sum(), len(data)], "<i8")
             return pa.RecordBatch.from_arrays([pa.array([b"".join(
                 [header.tobytes(), named.tobytes(), lengths.tobytes(), controls, data])], pa.binary())], ["block"])
 
-        size = 0
+        held = 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids.append(doc)
-                parts.append(np.append(words.encode(text.as_py()), np.uint32(END_ID)))
-                size += len(parts[-1])
-                if size >= BLOCK_IDS:
+            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                names.append(doc)
+                parts += np.frombuffer(ids.as_buffer(), kind), END
+                sizes.append(len(parts[-2]) + 1)
+                held += sizes[-1]
+                if held >= BLOCK_IDS:
                     yield block()
-                    before, size, ids, parts = before + size, 0, [], []
-        if ids:
+                    before, held, names, parts, sizes = before + held, 0, [], [], []
+        if names:
             yield block()
 
     order = F.col("id").asc_nulls_first(), F.col("place")
-    placed = rows.withColumn("place", F.monotonically_increasing_id()).repartitionByRange(*order)
-    packed = placed.sortWithinPartitions(*order).select("id", "text").mapInArrow(run, "block binary")
+    packed = encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "ids").mapInArrow(run, "block binary")
     # Spark's text writer writes the bytes of a string as they are, to any store, and only once if a task is repeated.
     packed.select(F.col("block").cast("string")).write.option("maxRecordsPerFile", FILE_BLOCKS).text(f"{path}/ids")
 

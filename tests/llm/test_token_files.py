@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,10 +27,13 @@ def library(path):
 
 def test_ids_equal_the_library(path, library):
     rng = random.Random(3)
-    signs = "ab  \n\t''stmdrevlΣσ19½Éß中文  ́😀.,!?-_\x85\x1c​<|endoftext|>"
+    signs = "abz,.;:  \n\t''stmdrevlΣσ19½Éß中文  ́😀.,!?-_\x85\x1c​<|endoftext|>"
     words = token_files.word_ids(path)
-    for text in [*("".join(rng.choices(signs, k=rng.randint(1, 60))) for _ in range(4000)), *ODD_TEXTS, "a<|endoftext|>b ΑΣ ΑΣ."]:
-        assert words.encode(text).tolist() == library(text), text
+    texts = [*("".join(rng.choices(signs, k=rng.randint(1, 60))) for _ in range(9000)), *ODD_TEXTS,
+             "a<|endoftext|>b ΑΣ ΑΣ.", "it's. we're, I'd; 's: a., b.. c ,d  e:\n(f, \"g. h's, \u0301. ", "z. \u0338 a, \u0301"]
+    for _ in range(2):  # the second time from memory
+        ids, ends = words.encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, ends[:-1])] == [library(text) for text in texts]
 
 
 @pytest.mark.parametrize("count", [0, 1, 5, 1000])
