@@ -29,7 +29,8 @@ _NAMES = {
     logs: ("log_records", "log_local_time", "log_dedupe", "log_daily_counts", "log_error_digest",
            "log_arrival_lag", "log_run_timeline"),
     runs: ("validate_run_settings", "land_daily_snapshot", "backtest_baseline_by_run", "daily_forecast_run",
-           "backfill_forecast_runs", "search_forecast_run", "report_charts"),
+           "backfill_forecast_runs", "search_forecast_run", "report_charts",
+           "maintain_daily_totals"),
     audit: ("reporting_gaps", "snapshot_changes", "run_audit"),
     unit_forecasts: ("forecast_with_saved_selection", "bottom_up_forecast", "pooled_next_day_forecast",
                      "backtest_forecast_by_country"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from seriescast.plans.modelling import promote, train_total
 from seriescast.plans.panel import current, rolling_split
 from seriescast.sources import lake as lk
 from seriescast.sources import reports as rep
+from seriescast.sources import totals
 from seriescast.sources.tables import read_csv_panel, read_table
 
 
@@ -120,9 +122,10 @@ def daily_run(spark: SparkSession, raw: DataFrame, source_files: DataFrame, lake
     """One daily run: land, clean and sum the reports, train, forecast and publish.
 
     Refuses ``days < 1``, features unknown for coming days and input missing a
-    required column before any work.  The run date's snapshot (lines of usable
-    files known by then, current version per unit and day) is landed once and
-    reused by a rerun.  ``settings`` are those of ``forecast_run``.
+    required column before any work.  The lake's daily totals are brought up to
+    date from the lines of usable files that landed since the last run; a rerun
+    or a run for an earlier date uses what is stored.  ``settings`` are those
+    of ``forecast_run``.
     """
     fc.check_horizon(days)
     if features is not None:
@@ -131,9 +134,25 @@ def daily_run(spark: SparkSession, raw: DataFrame, source_files: DataFrame, lake
     # Fetches are a few per run day; broadcasting them keeps the lines in place.
     usable = source_files.where(usable_fetch()).select("file_id")
     lines = raw.join(F.broadcast(usable), "file_id", "left_semi")
-    snapshot = lk.snapshot_path(lake, as_of)
-    lk.land_once(spark, rep.latest_versions(rep.typed_reports(lines), as_of), snapshot)
-    return forecast_run(spark, spark.read.parquet(snapshot), lake, as_of, days=days, features=features, **settings)
+    totals.update_totals(spark, rep.typed_reports(lines), lk.totals_path(lake), as_of)
+    counts = totals.stored_totals(spark, lk.totals_path(lake), as_of).select("date", F.col("y").alias("count"))
+    return forecast_run(spark, counts, lake, as_of, days=days, features=features, **settings)
+
+
+def maintain_daily_totals(spark: SparkSession, tables_dir: str, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """Daily totals per country, kept in the lake from run to run, with the day each last changed.
+
+    The first run takes all lines landed before the run dates; each later one
+    only those landed since the one before.  Without ``run_dates`` there is a
+    run a month.  A total that no run date changed has no ``changed_on``.
+    """
+    first = P.VINTAGE_FIRST - dt.timedelta(days=1)
+    lines = rep.typed_reports(read_table(spark, tables_dir, "case_reports"))
+    store = lk.totals_path(lk.lake_for(spark, tables_dir, "daily_totals"))
+    for as_of in run_dates or (first, dt.date(2021, 5, 31), P.VINTAGE_LAST):
+        totals.update_totals(spark, lines, store, as_of)
+    found = totals.stored_totals(spark, store, P.VINTAGE_LAST, ["iso_code"])
+    return found.withColumn("changed_on", F.when(F.col("changed_on") > F.lit(first), F.col("changed_on")))
 
 
 def daily_forecast_run(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS) -> DataFrame:

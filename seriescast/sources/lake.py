@@ -3,7 +3,8 @@
 Layout under a root folder (on shared storage):
 
   sources/run_date=<d>/                 lines of run date d's chosen source file (landed once)
-  snapshots/run_date=<d>/               panel a run on day d trains on (landed once)
+  snapshots/run_date=<d>/               panel a run on day d trains on, landed once from a plain CSV
+  totals/                               daily totals that each run brings up to date
   quarantine/reports/                   lines whose day cannot be read
   results/validation_features/latest/   last validation feature rows (gzip Parquet); also by run_date=<d>/
   results/last_observation/latest/      last observed level of the series; also by run_date=<d>/
@@ -92,10 +93,15 @@ def landed_path(lake: str) -> str:
 
 
 def snapshot_path(lake: str, run_date) -> str:
-    """The panel a run trains on: current version per unit and day known on its run date."""
+    """The panel that a run from a plain CSV trains on."""
     return os.path.join(lake, "snapshots", f"run_date={day_text(run_date)}")
 
 
+def totals_path(lake: str) -> str:
+    """The store of daily totals, see ``seriescast.sources.totals``."""
+    return os.path.join(lake, "totals")
+
+
 def land_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a complete copy (``_SUCCESS``) is there.
 

@@ -144,6 +144,11 @@ def landed_versions(typed: DataFrame, last_as_of) -> DataFrame:
 
 
 def version_changes(typed: DataFrame, last_as_of) -> DataFrame:
+    """How each (location, day)'s current count changes over all landing days up to a run date."""
+    return version_steps(landed_versions(typed, last_as_of))
+
+
+def version_steps(versions: DataFrame) -> DataFrame:
     """How each (location, day)'s current count changes over landing days.
 
     Each row adds ``delta`` to the count and ``units`` to the number of units
@@ -155,7 +160,7 @@ def version_changes(typed: DataFrame, last_as_of) -> DataFrame:
     run date.
     """
     w = Window.partitionBy("location", "date").orderBy("landed_day")
-    counted = landed_versions(typed, last_as_of).withColumns({"old": F.struct(
+    counted = versions.withColumns({"old": F.struct(
         F.lag("iso_code").over(w).alias("iso_code"), F.coalesce(F.lag("count").over(w), F.lit(0)).alias("count"),
         (F.row_number().over(w) == 1).alias("none"))})
     change = lambda code, delta, units: F.struct(

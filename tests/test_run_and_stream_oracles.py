@@ -10,6 +10,7 @@ JOBS = {
     "validate_run_settings": runs.validate_run_settings,
     "land_daily_snapshot": runs.land_daily_snapshot,
     "backtest_baseline_by_run": runs.backtest_baseline_by_run,
+    "maintain_daily_totals": runs.maintain_daily_totals,
     "validation_features_roundtrip": modelling.validation_features_roundtrip,
     "log_index_stream": streams.log_index_stream,
     "merge_report_versions": streams.merge_report_versions,
