@@ -3,6 +3,8 @@
 import os
 import shutil
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seriescast.operators import logs
@@ -24,20 +26,27 @@ def _feed(spark, table, folder, parts, order_col, name):
     return step
 
 
-def test_log_index_stream_equals_batch_across_restarts(spark, odd, scratch):
-    events = spark.read.parquet(os.path.join(odd, "log_events.parquet"))
-    src = os.path.join(scratch, "src")
-    os.makedirs(src)
-    step = _feed(spark, events, src, 3, "event_id", "log_events")
-    lake = os.path.join(scratch, "lake")
-    for i in range(3):
-        step(i)
-        log_index.start_log_index(spark, src, lake, available_now=True, name="log_events-*.parquet").awaitTermination()
-    log_index.start_log_index(spark, src, lake, available_now=True, name="log_events-*.parquet").awaitTermination()
-    got = log_index.read_index(spark, lake)
+def assert_index_equals_batch(spark, events, lake):
+    key = lambda row: row["event_id"]
     want = logs.log_records(events).select(*log_index.RECORD_COLUMNS)
-    assert got.count() == got.select("event_id").distinct().count()
-    assert sorted(got.select("event_id").collect()) == sorted(want.select("event_id").collect())
+    assert sorted(log_index.read_index(spark, lake).collect(), key=key) == sorted(want.collect(), key=key)
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_log_index_follows_deliveries_in_any_order_across_restarts(spark, odd, scratch, newest_first):
+    """Each batch brings one delivery of an event; their messages and levels are made to differ."""
+    arrived = F.col("received_at")
+    events = spark.read.parquet(os.path.join(odd, "log_events.parquet")).withColumns({
+        "message": F.concat_ws(" ", "message", arrived.cast("string")), "tag": F.concat("tag", (F.unix_micros(arrived) % 2).cast("string"))})
+    turn = F.row_number().over(Window.partitionBy("event_id").orderBy(arrived.desc() if newest_first else arrived))
+    dealt = events.withColumn("turn", F.least(turn, F.lit(3))).cache()
+    src, lake = os.path.join(scratch, "src"), os.path.join(scratch, "lake")
+    for i in (1, 2, 3):
+        dealt.where(F.col("turn") == i).drop("turn").write.mode("append").parquet(os.path.join(src, "log_events.parquet"))
+        log_index.start_log_index(spark, src, lake, available_now=True).awaitTermination()
+        assert_index_equals_batch(spark, dealt.where(F.col("turn") <= i), lake)
+    log_index.start_log_index(spark, src, lake, available_now=True).awaitTermination()
+    assert_index_equals_batch(spark, events, lake)
 
 
 def test_report_merge_equals_latest_versions_whatever_the_order(spark, odd, scratch):
@@ -60,8 +69,6 @@ def test_report_merge_equals_latest_versions_whatever_the_order(spark, odd, scra
 
 
 def test_a_replayed_batch_changes_nothing(spark, odd, scratch):
-    from seriescast.operators import logs as log_ops
-
     lines = spark.read.parquet(os.path.join(odd, "case_reports.parquet"))
     lake = os.path.join(scratch, "lake")
     # The lines landed in 2020 form one batch.
@@ -72,11 +79,9 @@ def test_a_replayed_batch_changes_nothing(spark, odd, scratch):
     assert sorted(report_merge.read_current(spark, lake).collect()) == once
 
     events = spark.read.parquet(os.path.join(odd, "log_events.parquet"))
-    index = os.path.join(scratch, "index")
-    log_index.append_new_records(spark, events, index, log_ops.DEFAULT_ZONE)
-    log_index.append_new_records(spark, events, index, log_ops.DEFAULT_ZONE)
-    stored = spark.read.parquet(index)
-    assert stored.count() == stored.select("event_id").distinct().count()
+    for _ in range(2):
+        log_index.write_batch(log_index.earliest_deliveries(events), 0, lake, logs.DEFAULT_ZONE)
+        assert_index_equals_batch(spark, events, lake)
 
 
 def test_streams_read_a_folder_of_part_files_and_resume(spark, odd, scratch):
@@ -91,19 +96,16 @@ def test_streams_read_a_folder_of_part_files_and_resume(spark, odd, scratch):
         want = rep.latest_versions(rep.typed_reports(lines), as_of).select(*report_merge.CURRENT_COLUMNS)
         assert sorted(report_merge.read_current(spark, lake).collect()) == sorted(want.collect())
     log_index.start_log_index(spark, src, lake, available_now=True).awaitTermination()
-    want = logs.log_records(events).select(*log_index.RECORD_COLUMNS)
-    key = lambda row: row["event_id"]
-    assert sorted(log_index.read_index(spark, lake).collect(), key=key) == sorted(want.collect(), key=key)
+    assert_index_equals_batch(spark, events, lake)
 
 
 def test_a_first_batch_without_anything_to_store_does_no_harm(spark, odd, scratch):
     events = spark.read.parquet(os.path.join(odd, "log_events.parquet"))
-    index = os.path.join(scratch, "index")
-    log_index.append_new_records(spark, events.where("levelno < 20"), index, logs.DEFAULT_ZONE)
-    log_index.append_new_records(spark, events, index, logs.DEFAULT_ZONE)
-    assert spark.read.parquet(index).count() == logs.log_records(events).count()
-    lines = spark.read.parquet(os.path.join(odd, "case_reports.parquet"))
     lake = os.path.join(scratch, "lake")
+    for batch_id, part in enumerate((events.where("levelno < 20"), events)):
+        log_index.write_batch(log_index.earliest_deliveries(part), batch_id, lake, logs.DEFAULT_ZONE)
+    assert_index_equals_batch(spark, events, lake)
+    lines = spark.read.parquet(os.path.join(odd, "case_reports.parquet"))
     report_merge.merge_batch(spark, lines.where("date = 'n/a'"), 0, lake, "2021-07-01")
     assert report_merge.read_current(spark, lake).count() == 0
     report_merge.merge_batch(spark, lines, 1, lake, "2021-07-01")
