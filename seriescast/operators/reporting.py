@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriescast.operators.ranking import number_rows
+
 
 def null_fractions(df: DataFrame) -> DataFrame:
     """Share of missing values (NULL, or NaN in floating columns) per column.
@@ -29,17 +31,18 @@ def null_fractions(df: DataFrame) -> DataFrame:
 def encode_labels(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Code each distinct label of each field 0..k-1 in ascending code-point order.
 
-    NULL is taken as the text 'nan'.  Codes come from a rank over the
-    distinct labels only, whose number is the field's cardinality.
+    NULL is taken as the text 'nan'.  The distinct labels are numbered in
+    ranges, so that a field with very many of them is coded by many tasks.
     """
     parts = [df.select(F.lit(f).alias("field"), F.coalesce(F.col(f).cast("string"), F.lit("nan")).alias("label"))
              for f in fields]
     labels = parts[0]
     for p in parts[1:]:
         labels = labels.unionByName(p)
-    labels = labels.distinct()
-    w = Window.partitionBy("field").orderBy("label")
-    return labels.select("field", "label", (F.row_number().over(w) - 1).cast("long").alias("code"))
+    numbered = number_rows(labels.distinct(), "field", "label")
+    first = numbered.groupBy("field").agg(F.min("position").alias("first"))
+    return numbered.join(F.broadcast(first), "field").select(  # a row per field
+        "field", "label", (F.col("position") - F.col("first")).alias("code"))
 
 
 def split_shape(split: DataFrame, keys: Sequence[str], n_columns: int = 4) -> DataFrame:
