@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -57,6 +58,17 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(compressor().compress((before + after + text[start:end]).encode())) - plain) / (end - start)
 
 
+def joined(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that overlap made one."""
+    out = []
+    for start, end, _ in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of all findings, by start and then by the order of the kinds.
 
@@ -70,17 +82,20 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     lower = text.lower()
     if any(name in lower for name in SENSITIVE):
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
-        known, novel = sorted(found), {}
+        known, novel = joined(found), {}
         for name in CONTEXT.finditer(text):
             at, last = name.end(), name.end() + REACH
             # Only the first 16 characters must lie within reach; the string itself goes on to its end.
             while at <= last and (begun := CANDIDATE.search(text, at, last + 16)):
                 m = CANDIDATE.match(text, begun.start())
                 at, part = m.end(), m.group()
-                if (re.search("[0-9]", part) and re.search("[A-Za-z]", part) and m.start() not in novel
-                        and not any(a < m.end() and m.start() < b for a, b, _ in known)):
-                    novel[m.start()] = (m.start(), m.end(), novelty(text, m.start(), m.end()))
-        found += [(a, b, "novel") for a, b, rate in novel.values() if rate >= NOVELTY]
+                before = bisect_left(known, (m.end(),)) - 1  # the last known span that begins before the string ends
+                if (re.search("[0-9]", part) and re.search("[A-Za-z]", part)
+                        and not (before >= 0 and known[before][1] > m.start())
+                        # One string after several names begins after the last of them.
+                        and not (m.end() in novel and re.search("[0-9]", text[novel[m.end()]:m.start()]))):
+                    novel[m.end()] = m.start()
+        found += [(a, b, "novel") for b, a in novel.items() if novelty(text, a, b) >= NOVELTY]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
