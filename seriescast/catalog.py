@@ -18,7 +18,7 @@ _NAMES = {
             "calendar_features", "rolling_split", "fixed_split", "lag_baseline", "split_shape", "series_preview",
             "baseline_error", "baseline_error_by_country", "feature_table", "feature_table_by_country",
             "last_level", "series_readiness_by_country", "chart_series", "constant_change_score",
-            "rolling_mean_by_location"),
+            "rolling_mean_by_location", "repair_missing_counts"),
     modelling: ("forest_fit", "forest_predict", "holdout_score", "model_roundtrip", "train_forecaster",
                 "forecast_next_days", "validation_features_roundtrip", "model_vs_baseline", "forecast_by_country",
                 "forecast_by_location", "forecast_band_by_location", "lookup_level", "what_if_scenarios", "feature_screen",
@@ -27,7 +27,7 @@ _NAMES = {
              "saved_selection_lookup", "search_stability"),
     history: ("latest_forecast_per_run", "forecast_accuracy", "forecast_revision_drift", "publish_latest_forecast"),
     logs: ("log_records", "log_local_time", "log_dedupe", "log_daily_counts", "log_error_digest",
-           "log_arrival_lag", "log_run_timeline"),
+           "log_arrival_lag", "log_run_timeline", "metrics_from_logs"),
     runs: ("validate_run_settings", "land_daily_snapshot", "backtest_baseline_by_run", "daily_forecast_run",
            "backfill_forecast_runs", "search_forecast_run", "report_charts",
            "maintain_daily_totals"),

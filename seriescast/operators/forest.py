@@ -22,7 +22,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,12 +82,16 @@ def fit_pooled_forest(train: DataFrame, features: Sequence[str], order: Sequence
 
 def _forest_pipeline(features: Sequence[str], num_trees: int, seed: int, label: str, bootstrap: bool,
                      max_depth: int, max_bins: int) -> Pipeline:
-    assembler = VectorAssembler(inputCols=normalise_features(features), outputCol="features_vec", handleInvalid="keep")
+    names = normalise_features(features)
+    assembler = VectorAssembler(inputCols=names, outputCol="features_vec", handleInvalid="keep")
+    # Equally good splits go to the first feature: in one order for all lists, a list's order doesn't matter.
+    ordered = VectorSlicer(inputCol="features_vec", outputCol="ordered_vec",
+                           indices=sorted(range(len(names)), key=lambda k: FEATURES.index(names[k])))
     forest = RandomForestRegressor(
-        featuresCol="features_vec", labelCol=label, predictionCol="prediction",
+        featuresCol="ordered_vec", labelCol=label, predictionCol="prediction",
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all",
         minInstancesPerNode=1, bootstrap=bootstrap, seed=seed)
-    return Pipeline(stages=[assembler, forest])
+    return Pipeline(stages=[assembler, ordered, forest])
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -97,7 +101,7 @@ def model_features(model: PipelineModel) -> list[str]:
 
 def predict_forest(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` (the predicted change) to every row, features bound by name."""
-    return model.transform(rows).drop("features_vec")
+    return model.transform(rows).drop("features_vec", "ordered_vec")
 
 
 def _key_values(pdf: pd.DataFrame, keys: Sequence[str]) -> tuple:

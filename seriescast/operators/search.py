@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriescast.functions.metrics import guarded_rmsle
-from seriescast.operators.features import DEFAULT_FEATURES, FEATURES
-from seriescast.operators.forest import ALL_KEY, forest_partitions
+from seriescast.operators.features import DEFAULT_FEATURES, FEATURES, training_rows, validation_rows
+from seriescast.operators.forest import fit_forest, forest_partitions, predict_forest, restore_levels
 from seriescast.operators.treegrow import grow_forests, stable_seed
 from seriescast.session import ship_package
 
+# Forests of one series that are fitted at the same time; each takes many short jobs of one task.
+FITS_AT_A_TIME = 8
+
 
 def feature_candidates(features: Sequence[str] = FEATURES, ordered: bool = False,
                        max_size: int | None = None) -> list[list[str]]:
@@ -53,10 +57,38 @@ def candidate_id_of(candidates: list[list[str]], features: Sequence[str]) -> int
     return None
 
 
+def score_total_candidates(features_df: DataFrame, candidates: list[list[str]], num_trees: int, seed: int,
+                           ids: Sequence[int], skip: DataFrame | None = None) -> DataFrame:
+    """Holdout score of candidate feature lists for one series, with the forest of ``fit_forest``.
+
+    The order of a list doesn't change its forest, so each set of features is
+    fitted once (63 sets for six features); several fits run at a time.
+    """
+    done = set() if skip is None else {r["candidate_id"] for r in skip.select("candidate_id").distinct().collect()}
+    same: dict[frozenset, list[int]] = {}
+    for cid in ids:
+        if cid not in done:
+            same.setdefault(frozenset(candidates[cid]), []).append(cid)
+    rows = features_df.checkpoint()  # a row per day
+    train, valid = training_rows(rows), validation_rows(rows)
+
+    def score(cids: list[int]) -> list[tuple]:
+        pred = restore_levels(predict_forest(fit_forest(train, candidates[cids[0]], num_trees, seed), valid))
+        found = pred.agg(*guarded_rmsle(F.col("actual"), F.col("restored"))).first()
+        return [(cid, candidates[cid], found["rmsle"], found["n"], found["n_invalid"]) for cid in cids]
+
+    scores = []
+    if not (train.isEmpty() or valid.isEmpty()):
+        with ThreadPoolExecutor(FITS_AT_A_TIME) as pool:
+            scores = list(itertools.chain.from_iterable(pool.map(score, same.values())))
+    return rows.sparkSession.createDataFrame(
+        scores, "candidate_id long, features array<string>, rmsle double, n long, n_invalid long")
+
+
 def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: list[list[str]],
                      num_trees: int = 100, seed: int = 0, bucket_size: int = 16,
                      ids: Sequence[int] | None = None, skip: DataFrame | None = None) -> DataFrame:
-    """Holdout score of candidate feature lists for every series.
+    """Holdout score of candidate feature lists for every series; see also ``score_total_candidates``.
 
     Each series is copied once per *bucket* of candidates (not per candidate);
     one grouped task fits and applies the bucket's forests on its copy and
@@ -69,12 +101,9 @@ def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: li
     """
     keys = list(keys)
     rows = features_df
-    if not keys:
-        rows = rows.withColumn(ALL_KEY, F.lit(0))
-        keys = [ALL_KEY]
-        if skip is not None:
-            skip = skip.withColumn(ALL_KEY, F.lit(0))
     ids = list(range(len(candidates))) if ids is None else [int(i) for i in ids]
+    if not keys:
+        return score_total_candidates(rows, candidates, num_trees, seed, ids, skip)
     n_buckets = max(1, math.ceil(len(ids) / bucket_size))
     spark = rows.sparkSession
     ship_package(spark)
@@ -132,9 +161,8 @@ def score_candidates(features_df: DataFrame, keys: Sequence[str], candidates: li
     scores = restored.groupBy(*keys, "candidate_id").agg(*guarded_rmsle(F.col("actual"), F.col("restored")))
     # The candidate table is bounded by the enumeration (at most 1,956 rows).
     cands = F.broadcast(candidates_frame(spark, candidates))
-    out = scores.join(cands, "candidate_id").select(
+    return scores.join(cands, "candidate_id").select(
         *keys, "candidate_id", "features", "rmsle", "n", "n_invalid")
-    return out.drop(ALL_KEY) if ALL_KEY in keys else out
 
 
 def pick_best(scores: DataFrame, keys: Sequence[str], default: Sequence[str] = DEFAULT_FEATURES,

@@ -46,3 +46,8 @@ def log_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_run_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's run timeline: first and last event, warnings and errors per module."""
     return logs.run_timeline(log_events(spark, tables_dir))
+
+
+def metrics_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors, timings and row counts that runs only wrote into log messages, per day."""
+    return logs.message_metrics(log_events(spark, tables_dir))

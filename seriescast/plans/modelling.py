@@ -1,7 +1,7 @@
 """Jobs that fit forests: scoring, forecasting, what-if and feature searches.
 
-The total series (no keys) is modelled with MLlib's forest; per-country and
-per-unit series and candidate searches fit many small forests in parallel
+The total series (no keys) is modelled, scored and searched with MLlib's
+forest; per-country and per-unit series fit many small forests in parallel
 grouped tasks (see ``seriescast.operators.forest``).
 """
 
@@ -68,11 +68,12 @@ def forest_fit(spark: SparkSession, tables_dir: str, features: Sequence[str] = C
     ft, model = fitted_total_model(spark, tables_dir, features, num_trees, seed)
     rf = model.stages[-1]
     names = forest.model_features(model)
-    importances = rf.featureImportances.toArray().tolist()
+    seen = sorted(names, key=feat.FEATURES.index)  # the order in which the forest sees them
+    importances = dict(zip(seen, rf.featureImportances.toArray().tolist(), strict=True))
     nodes = int(sum(t.numNodes for t in rf.trees))
     train_rows = feat.training_rows(ft).count()
     return spark.createDataFrame(
-        [(n, float(v), len(rf.trees), nodes, train_rows) for n, v in zip(names, importances)],
+        [(n, importances[n], len(rf.trees), nodes, train_rows) for n in names],
         "feature string, importance double, num_trees int, total_nodes long, train_rows long")
 
 
@@ -89,7 +90,7 @@ def holdout_score(spark: SparkSession, tables_dir: str, features: Sequence[str]
                   num_trees: int = P.NUM_TREES, seed: int = P.SEED) -> DataFrame:
     """RMSLE of restored next-day levels on validation rows for one feature list.
 
-    It uses the learner of the feature searches, so their scores are comparable.
+    The forest is that of ``forest_predict``, and of the searches over the total series.
     """
     scored = search.score_candidates(features_of(spark, tables_dir), [], [list(features)], num_trees, seed)
     return scored.select("features", "n", "n_invalid", "rmsle")
@@ -428,7 +429,7 @@ def feature_screen(spark: SparkSession, tables_dir: str, num_trees: int = P.NUM_
                    seed: int = P.SEED) -> DataFrame:
     """Score each of the six features alone on the total series and mark the best."""
     cands = [[f] for f in feat.FEATURES]
-    scores = search.score_candidates(features_of(spark, tables_dir), [], cands, num_trees, seed, bucket_size=1)
+    scores = search.score_candidates(features_of(spark, tables_dir), [], cands, num_trees, seed)
     return flag_best(scores, None).select(F.element_at("features", 1).alias("feature"), "rmsle", "n", "best")
 
 

@@ -48,6 +48,11 @@ def latest_report_versions(spark: SparkSession, tables_dir: str, as_of=P.AS_OF)
         "location", "date", "iso_code", "count", "file_id", "loaded_at", "versions")
 
 
+def repair_missing_counts(spark: SparkSession, tables_dir: str, as_of=P.AS_OF) -> DataFrame:
+    """Missing daily counts filled from the feed's running totals, and where the two disagree."""
+    return rep.repaired_counts(raw_reports(spark, tables_dir), as_of)
+
+
 def fill_missing_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 29 panel columns in order with every missing value replaced by zero."""
     return cleaning.fill_missing(raw_reports(spark, tables_dir).select(*rep.PANEL_COLUMNS))

@@ -170,3 +170,24 @@ def version_steps(versions: DataFrame) -> DataFrame:
         F.col("iso_code").eqNullSafe(F.col("old.iso_code")), F.array(change(F.col("iso_code"), new - old, 0))).otherwise(
         F.array(change(F.col("old.iso_code"), -old, -1), change(F.col("iso_code"), new, 1)))
     return counted.select("location", "date", "landed_day", F.inline(changes))
+
+
+def repaired_counts(raw: DataFrame, as_of) -> DataFrame:
+    """The current count of each (location, day), a missing one taken from the feed's running totals.
+
+    ``implied`` is the day's total less that of the calendar day before, and
+    ``gap`` what the reported count has more than that.  A count that is
+    missing in both ways is 0.
+    """
+    known = known_by(raw.select("location", parse_report_day(F.col("date")).alias("date"), "iso_code", "continent",
+                                "file_id", "loaded_at", *(nan_to_null(F.col(c)).alias(c) for c in ("new_cases", "total_cases"))),
+                     as_of)
+    rank = F.struct("loaded_at", "file_id", "new_cases", "iso_code", "continent", "total_cases")
+    rows = known.groupBy("location", "date").agg(F.max(rank).alias("w")).select(
+        "location", "date", F.col("w.new_cases").cast("long").alias("reported"), F.col("w.total_cases").cast("long").alias("total"))
+    w = Window.partitionBy("location").orderBy("date")
+    before = F.when(F.lag("date").over(w) == F.date_sub("date", 1), F.lag("total").over(w))
+    rows = rows.withColumn("implied", F.col("total") - before)
+    return rows.select("location", "date", "reported", "implied", F.coalesce("reported", "implied", F.lit(0)).alias("count"),
+                       (F.col("reported").isNull() & F.col("implied").isNotNull()).alias("repaired"),
+                       (F.col("reported") - F.col("implied")).alias("gap"))

@@ -35,7 +35,8 @@ def test_run_lands_once_saves_everything_and_publishes_last(spark, inputs, scrat
     lake = os.path.join(scratch, "lake")
     first = runs.daily_run(spark, raw, files, lake, num_trees=10).orderBy("step").collect()
     assert [r.step for r in first] == list(range(1, 11))
-    stamp = os.path.getmtime(os.path.join(lk.totals_path(lake), "current", "_SUCCESS"))
+    stored = lambda: sorted((path, name) for path, _, names in os.walk(lk.totals_path(lake)) for name in names)
+    stamp = stored()
     for path in (lk.model_path(lake), lk.model_path(lake, "2021-07-01"), lk.features_path(lake)):
         assert os.path.exists(path)
     history = spark.read.parquet(lk.history_path(lake))
@@ -43,7 +44,7 @@ def test_run_lands_once_saves_everything_and_publishes_last(spark, inputs, scrat
 
     again = runs.daily_run(spark, raw, files, lake, num_trees=10).orderBy("step").collect()
     assert again == first
-    assert os.path.getmtime(os.path.join(lk.totals_path(lake), "current", "_SUCCESS")) == stamp
+    assert stamp and stored() == stamp  # new files would have new names
 
     # A run that cannot train fails and leaves the published forecast alone.
     with pytest.raises(ValueError, match="feature rows"):

@@ -58,6 +58,19 @@ def test_feature_screen_and_holdout_score_agree(spark, sf0001):
         assert alone["rmsle"] == pytest.approx(screen[feature], rel=1e-12)
 
 
+def test_scores_of_the_total_series_come_from_one_forest(spark, sf0001, scratch):
+    """Predictions, the score, the training report and the search agree, whatever the order of the features."""
+    score = modelling.holdout_score(spark, sf0001, num_trees=10).first()
+    rows = modelling.forest_predict(spark, sf0001, num_trees=10)
+    assert rows.where("restored < 0").count() == score["n_invalid"] and rows.count() == score["n"]
+    trained = modelling.train_forecaster(spark, sf0001, num_trees=10, lake=scratch).first()
+    assert (trained["n_invalid"], trained["model_rmsle"]) == (score["n_invalid"], score["rmsle"])
+    lists = [["day", "weekday", "month"], ["month", "weekday", "day"], ["current"]]
+    found = modelling.search.score_candidates(modelling.features_of(spark, sf0001), [], lists, 10).orderBy("candidate_id").collect()
+    assert [r["features"] for r in found] == lists
+    assert found[0]["rmsle"] == found[1]["rmsle"] == score["rmsle"] and found[0]["n_invalid"] == score["n_invalid"]
+
+
 def test_levels_of_scenarios_are_looked_up_by_month_and_day(spark, sf0001):
     valid = {(r["location"], r["month"], r["day"]): r["current"] for r in
              modelling.feat.validation_rows(modelling.location_features(spark, sf0001)).collect()}
