@@ -238,12 +238,20 @@ def forecast_next_days(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days
     return forecast_from_saved(spark, lk.lake_for(spark, tables_dir, FORECASTER), as_of, days, align)
 
 
-def train_and_forecast_next_days(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS) -> DataFrame:
+def forecast_after_training(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS) -> DataFrame:
     """Train and save the forecaster, then forecast from what was saved."""
     train_forecaster(spark, tables_dir, as_of=as_of).collect()
     return forecast_next_days(spark, tables_dir, as_of, days)
 
 
+def train_and_forecast_next_days(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, days: int = P.DAYS) -> DataFrame:
+    """The same with ``anchor``, the saved level that the predicted changes are added to."""
+    forecast = forecast_after_training(spark, tables_dir, as_of, days)
+    saved = lk.read_validation_features(spark, lk.lake_for(spark, tables_dir, FORECASTER))
+    level = saved.agg(F.max_by("current", "date").alias("level")).first()["level"]
+    return forecast.select("step", "date", F.lit(level).cast("long").alias("anchor"), "forecast")
+
+
 # Keyed series, grouped forests ---------------------------------------------------
 
 def keyed_holdout(ft: DataFrame, keys: Sequence[str], features: Sequence[str] = CALENDAR,

@@ -71,6 +71,14 @@ def test_scores_of_the_total_series_come_from_one_forest(spark, sf0001, scratch)
     assert found[0]["rmsle"] == found[1]["rmsle"] == score["rmsle"] and found[0]["n_invalid"] == score["n_invalid"]
 
 
+def test_forecast_after_training_starts_at_the_saved_level(spark, sf0001):
+    rows = modelling.train_and_forecast_next_days(spark, sf0001, days=2).orderBy("step").collect()
+    last = modelling.feat.last_level(modelling.features_of(spark, sf0001)).first()
+    assert [r["anchor"] for r in rows] == [last["anchor"]] * 2
+    again = modelling.forecast_next_days(spark, sf0001, days=2).orderBy("step").collect()
+    assert [r["forecast"] for r in again] == [r["forecast"] for r in rows]
+
+
 def test_levels_of_scenarios_are_looked_up_by_month_and_day(spark, sf0001):
     valid = {(r["location"], r["month"], r["day"]): r["current"] for r in
              modelling.feat.validation_rows(modelling.location_features(spark, sf0001)).collect()}
