@@ -334,9 +334,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
+    # Equal rows share a key and find the same ranges, so ranges are gathered as sets.
     found = written(_sorted_out(rows.where(F.length("text") >= LENGTH).select("key", "text").mapInArrow(
         anchor_rows, ANCHORS)), "anchors")
-    open_ = found.where("open = 1").groupBy("key").agg(F.collect_list(F.struct("gram", "first", "last", "anchor")).alias("anchors"))
+    open_ = found.where("open = 1").groupBy("key").agg(F.collect_set(F.struct("gram", "first", "last", "anchor")).alias("anchors"))
     around = lambda a: F.substring("text", (a["first"] + 1).cast("int"), (a["last"] - a["first"] + LENGTH).cast("int"))
     open_ = written(rows.select("key", "text").join(open_, "key").select(F.inline(F.transform("anchors", lambda a: F.struct(
         a["gram"].alias("gram"), F.col("key").alias("key"), a["first"].alias("first"), a["last"].alias("last"),
@@ -348,7 +349,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = _sorted_out(open_.join(large, "gram", "left_semi").mapInArrow(single_strings, ANCHORS))
     known = found.unionByName(single).where("open = 0").select("key", "first", "last")
     ranges = written(known.unionByName(merged).groupBy("key").agg(
-        F.collect_list(F.struct("first", "last")).alias("ranges")), "repeats")
+        F.collect_set(F.struct("first", "last")).alias("ranges")), "repeats")
     return rows.join(ranges, "key", "left").select("id", "text", "ranges").mapInArrow(
         cut_out, "id long, kept binary, n_removed long, n_spans long")
 

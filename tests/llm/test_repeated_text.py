@@ -95,3 +95,13 @@ def test_odd_rows(spark):
     assert len(rows) == docs.count()
     assert {r["id"]: len(r["kept"]) for r in rows}[8] == 0  # 50,000 times the same letter
     assert R.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_equal_rows_with_one_id_find_each_range_once(spark):
+    rng = random.Random(9)
+    text = "".join(rng.choices("abcdefgh ", k=3000))
+    rows = [(7, text)] * 60 + [(8, text[:1500] + "!" + text[1500:]), (9, "alone " * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = [(r["id"], bytes(r["kept"]), r["n_spans"]) for r in R.remove_repeats(docs).collect()]
+    want = by_counting([t.encode() for _, t in rows])
+    assert sorted(got) == sorted((k, *row) for (k, _), row in zip(rows, want, strict=True))
