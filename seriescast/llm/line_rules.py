@@ -80,7 +80,9 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "base_failed": (F.col("n_words") < MIN_WORDS) | (
             100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     })
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= max_lost)).drop("lines", "good_lines")
+    rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= max_lost)).drop("lines", "good_lines")
+    # Spark pushes no filter below a generator.  Pushed down, one on ``kept`` would sort the windows again for every word.
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def document_line_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
