@@ -22,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,8 +215,8 @@ RUNS = "gram long, run long, place long, shared long, key long, first long, last
 
 
 def suffix_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted runs of the suffixes at each batch of open anchors."""
-    for batch in batches:
+    """Front-coded sorted runs of the suffixes at each batch of open anchors, numbered by task and batch."""
+    for run, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
         found = []
         for gram, key, first, last, anchor, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             found.append((gram, around[anchor - first:], key, first, last, anchor, around[:anchor - first][::-1]))
@@ -224,7 +225,7 @@ def suffix_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, row in enumerate(found):
             shared = common_prefix(suffix, row[1]) if row[0] == gram else 0
             gram, suffix = row[:2]
-            rows.append((gram, found[0][2], place, shared, *row[2:6], suffix[shared:], row[6]))
+            rows.append((gram, run, place, shared, *row[2:6], suffix[shared:], row[6]))
         columns = list(zip(*rows, strict=True)) or [()] * 10
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns[:8]] + [
             pa.array(c, pa.binary()) for c in columns[8:]], [f.split()[0] for f in RUNS.split(", ")])
