@@ -9,8 +9,6 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +19,15 @@ from seriescast.llm.tables import read_columns
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces whose tokens a task remembers, and code points it works on at once.
-CACHE_PIECES = 250_000
-CHUNK = 1 << 18
+CACHE_PIECES = 500_000
+CHUNK = 1 << 20
+#: Rank of neighbours that join to no token.
+NONE = (1 << 31) - 1
+#: Pieces of more bytes are merged one by one and not remembered.
+SHORT_PIECE = 64
 
-# Classes of code points, and states after reading one: the first five are the same.
 LETTER, NUMBER, OTHER, BLANK, SPACE, QUOTE = range(6)  # BLANK is U+0020, which joins the next piece
-#: STEP[class, state] is the next state.  Only an apostrophe depends on what came before: it can open
-#: a contraction unless it continues other signs or follows a blank.
-STEP = np.repeat(np.arange(6, dtype=np.uint8)[:, None], 6, axis=1)
-STEP[QUOTE, [OTHER, BLANK, QUOTE]] = OTHER
-#: STARTS[class, state before] is whether a code point opens a new piece.
+#: STARTS[class, class before] is whether a code point opens a new piece.
 STARTS = np.ones((6, 6), bool)
 STARTS[LETTER, [LETTER, BLANK]] = STARTS[NUMBER, [NUMBER, BLANK]] = False
 STARTS[OTHER, [OTHER, QUOTE, BLANK]] = STARTS[QUOTE, [OTHER, QUOTE, BLANK]] = False
@@ -51,63 +48,52 @@ def class_table() -> np.ndarray:
     return table
 
 
-def scan_states(classes: np.ndarray) -> np.ndarray:
-    """State after every code point, by an associative scan of transition functions.
+def find_edges(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+    """Where words, numbers, signs, white space and contractions of several texts begin.
 
-    The array is cut into rows.  All rows compose their functions at once,
-    column by column; a doubling scan over the rows' functions gives the state
-    each row begins in; a second sweep fills in the states.
-    """
-    count = len(classes)
-    width = min(256, isqrt(count) // 4 + 1)
-    rows = -(-count // width)
-    columns = np.full(rows * width, SPACE, np.uint8)
-    columns[:count] = classes
-    columns = np.ascontiguousarray(columns.reshape(rows, width).T).astype(np.intp) * 6
-    step = STEP.ravel()
-    whole = np.tile(np.arange(6, dtype=np.uint8), (rows, 1))
-    for column in columns:
-        whole = step[column[:, None] + whole]
-    reach = 1
-    while reach < rows:
-        whole[reach:] = np.take_along_axis(whole[reach:], whole[:-reach].astype(np.intp), axis=1)
-        reach *= 2
-    state = np.append(np.uint8(SPACE), whole[:-1, SPACE])
-    states = np.empty((width, rows), np.uint8)
-    for k, column in enumerate(columns):
-        states[k] = state = step[column + state]
-    return states.T.ravel()[:count]
-
-
-def cut_pieces(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, numbers, signs, white space and contractions of several texts.
-
-    Returns the joined texts, where each piece begins and ends in them, and the
-    number of pieces in each text.
+    Returns the texts joined by line feeds, their code points, where each piece
+    begins in them, followed by their length, and where each text ends.  The line
+    feeds between texts are pieces too.
     """
     joined = "\n".join(texts)
-    ends = np.cumsum([len(text) + 1 for text in texts]) - 1  # of the texts; a line feed follows each but the last
-    if not joined:
-        return joined, np.empty(0, np.intp), np.empty(0, np.intp), np.zeros(len(texts), np.intp)
+    ends = np.cumsum([len(text) + 1 for text in texts]) - 1
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     classes = class_table()[codes]
-    states = scan_states(classes)
+    before = np.append(np.uint8(SPACE), classes[:-1])
     starts = np.ones(len(codes) + 1, bool)
-    starts[1:-1] = STARTS[classes[1:], states[:-1]]
+    starts[:-1] = STARTS.ravel()[classes * np.uint8(6) + before]
     white = (classes == BLANK) | (classes == SPACE)
     starts[:-2] |= white[:-1] & ~white[1:]  # the last of several spaces leaves the others
-    quotes = np.flatnonzero(states == QUOTE)
-    for quote in quotes[quotes + 1 < len(codes)].tolist():
-        size = 1 if joined[quote + 1] in SHORT_ENDINGS else 2 if joined[quote + 1:quote + 3] in LONG_ENDINGS else 0
-        if size:
-            starts[quote + 1], starts[quote + 1 + size] = False, True
-    # Line feeds between texts belong to none; they count as white space before and after.
-    starts[ends] = starts[ends[:-1] + 1] = True
-    begin = np.flatnonzero(starts)
-    begin, end = begin[:-1], begin[1:]
-    own = ~np.isin(begin, ends[:-1])
-    begin, end = begin[own], end[own]
-    return joined, begin, end, np.diff(np.searchsorted(begin, ends), prepend=0)
+    # An apostrophe can open a contraction unless it continues other signs or follows a blank.
+    quotes = np.flatnonzero(classes == QUOTE)
+    quotes = quotes[np.isin(before[quotes], (LETTER, NUMBER, SPACE))]
+    follows = lambda k: np.where(quotes + k < len(codes), codes[np.minimum(quotes + k, len(codes) - 1)], 0)
+    first, second = follows(1), follows(2)
+    short = np.isin(first, [ord(c) for c in SHORT_ENDINGS])
+    long = np.isin(first * 256 + second, [ord(a) * 256 + ord(b) for a, b in LONG_ENDINGS]) & (second < 256)
+    starts[quotes[short | long] + 1] = False
+    starts[quotes[short] + 2] = starts[quotes[long] + 3] = True
+    starts[0] = starts[ends] = starts[ends[:-1] + 1] = True
+    return joined, codes, np.flatnonzero(starts), ends
+
+
+def cut_pieces(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined texts, where each piece begins and ends in them, and the number of pieces in each text."""
+    joined, _, edges, ends = find_edges(texts)
+    own = ~np.isin(edges[:-1], ends[:-1])
+    begin = edges[:-1][own]
+    return joined, begin, edges[1:][own], np.diff(np.searchsorted(begin, ends), prepend=0)
+
+
+def take_ranges(values: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[begin[k]:begin[k] + sizes[k]]`` for every k, one after the other."""
+    done = np.cumsum(sizes)
+    return values[np.repeat(begin - done + sizes, sizes) + np.arange(done[-1] if len(done) else 0)]
+
+
+def cut_bytes(data: bytes, edges: np.ndarray) -> list[bytes]:
+    edges = edges.tolist()
+    return list(map(data.__getitem__, map(slice, edges[:-1], edges[1:])))
 
 
 class Vocabulary(dict):
@@ -118,24 +104,22 @@ class Vocabulary(dict):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.sizes = np.zeros(max(self.tokens) + 1, np.int32)
+        self.size = max(self.tokens) + 1
+        self.sizes = np.zeros(self.size, np.int32)
         self.sizes[list(self.tokens)] = [len(t) for t in self.tokens.values()]
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= CACHE_PIECES:
-            self.clear()
-        ids = self.merge(piece.encode())
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        self.token_array = pa.array(map(self.tokens.get, range(self.size)), pa.binary())
+        self.bytes = np.array([self.ranks[bytes([k])] for k in range(256)], np.int32)
+        # Pairs of tokens that join to a token, by ``left * size + right``.
+        rank = self.ranks.get
+        pairs = sorted((left * self.size + right, whole) for token, whole in self.ranks.items() for k in range(1, len(token))
+                       if (left := rank(token[:k])) is not None and (right := rank(token[k:])) is not None)
+        self.pairs, self.joined = np.array([*pairs, (1 << 62, NONE)], np.int64).T.copy()
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Join the neighbours of lowest rank, the leftmost first, until no pair has a rank."""
         ranks = self.ranks
         if piece in ranks:
             return (ranks[piece],)
-        if len(piece) <= 64:
-            return self._merge_short(piece)
         size = len(piece)
         after = list(range(1, size + 1))  # where the part that begins here ends; 0 once it is merged away
         before = list(range(-1, size))
@@ -159,30 +143,101 @@ class Vocabulary(dict):
             at = after[at]
         return tuple(ids)
 
-    def _merge_short(self, piece: bytes) -> tuple[int, ...]:
-        """The same by scanning all pairs, which is faster for the usual few bytes."""
-        rank, none = self.ranks.get, 1 << 30
-        cuts = list(range(len(piece) + 1))
-        pairs = [rank(piece[k:k + 2], none) for k in range(len(piece) - 1)]
-        while pairs and (least := min(pairs)) < none:
-            k = pairs.index(least)
-            del cuts[k + 1], pairs[k]
-            if k < len(pairs):
-                pairs[k] = rank(piece[cuts[k]:cuts[k + 2]], none)
-            if k:
-                pairs[k - 1] = rank(piece[cuts[k - 1]:cuts[k + 1]], none)
-        return tuple(self.ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:], strict=False))
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of every two neighbours as one token, NONE if they are none; a right one may be missing (-1)."""
+        pair = np.where(right >= 0, left * np.int64(self.size) + right, -1)
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.joined[at], NONE).astype(np.int32)
+
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """``merge`` for many pieces of similar size at once: each step joins one pair in every piece.
+
+        A piece is a column.  Returns the ids of each piece as the bytes of 32-bit numbers.
+        """
+        sizes = np.fromiter(map(len, pieces), np.intp, len(pieces))
+        places = np.arange(sizes.max() + 1)[:, None]
+        ids = np.full((len(pieces), len(places)), -1, np.int32)
+        ids[places.T < sizes[:, None]] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        done = ids.copy()
+        ids = ids.T.copy()
+        ranks = np.full(ids.shape, NONE, np.int32)
+        ranks[:-1] = self.pair_ranks(ids[:-1], ids[1:])
+        columns = np.arange(len(pieces))
+        while len(columns):
+            least = ranks.min(axis=0)
+            going = least < NONE
+            if not going.all():
+                done[columns[~going]] = ids[:, ~going].T
+                columns, least, ids, ranks = columns[going], least[going], ids[:, going], ranks[:, going]
+            at = (ranks == least).argmax(axis=0)
+            every = np.arange(len(columns))
+            behind = places[:-1] > at
+            for values in (ids, ranks):
+                np.copyto(values[:-1], values[1:].copy(), where=behind)
+            ids[at, every] = least
+            ranks[at, every] = self.pair_ranks(least, ids[at + 1, every])
+            inner = np.flatnonzero(at)
+            ranks[at[inner] - 1, inner] = self.pair_ranks(ids[at[inner] - 1, inner], least[inner])
+        real = done >= 0
+        return cut_bytes(done[real].tobytes(), np.append(0, 4 * np.cumsum(real.sum(axis=1))))
+
+    def merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of every piece, as the bytes of 32-bit numbers; those of short pieces are remembered."""
+        if len(self) > CACHE_PIECES:
+            self.clear()
+        ids = list(map(self.get, pieces))
+        new = [k for k, known in enumerate(ids) if known is None]
+        short = sorted((k for k in new if len(pieces[k]) <= SHORT_PIECE), key=lambda k: len(pieces[k]))
+        for at in range(0, len(short), 4096):
+            part = short[at:at + 4096]
+            for k, merged in zip(part, self.merge_short([pieces[k] for k in part]), strict=True):
+                ids[k] = self[pieces[k]] = merged
+        for k in new:
+            if len(pieces[k]) > SHORT_PIECE:
+                ids[k] = np.array(self.merge(pieces[k]), np.int32).tobytes()
+        return ids
+
+    def encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and their number in each text."""
+        joined, codes, edges, ends = find_edges(texts)
+        data = joined.encode()
+        offsets = edges
+        if len(data) > len(codes):
+            widths = np.ones(len(codes), np.uint8)
+            for least in (0x80, 0x800, 0x10000):
+                widths += codes >= least
+            offsets = np.append(0, np.cumsum(widths, dtype=np.int64))[edges]
+        pieces = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+            None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+        _, starts, distinct = pieces.dictionary.buffers()
+        ids = self.merge_all(cut_bytes(distinct.to_pybytes(), np.frombuffer(
+            starts, np.int32, len(pieces.dictionary) + 1)) if len(pieces) else [])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        which = pieces.indices.to_numpy()
+        counts = sizes[which]
+        counts[np.searchsorted(edges, ends[:-1])] = 0  # line feeds between texts belong to none
+        done = np.append(0, np.cumsum(counts))[np.searchsorted(edges, ends)]
+        flat = np.frombuffer(b"".join(ids), np.int32)
+        return take_ranges(flat, (np.cumsum(sizes) - sizes)[which], counts), np.diff(done, prepend=0)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        joined, begin, end, pieces = cut_pieces(texts)
-        ids = list(map(self.__getitem__, map(joined.__getitem__, map(slice, begin.tolist(), end.tolist()))))
-        sizes = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.intp, len(ids))))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes[-1])
-        return np.split(flat, sizes[np.cumsum(pieces)[:-1]])
+        ids, counts = self.encode_joined(texts)
+        return np.split(ids, np.cumsum(counts)[:-1])
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of every list of ids; null lists have none."""
+        ids = lists.flatten()
+        counts = lists.value_lengths().fill_null(0).to_numpy()
+        tokens = self.token_array.take(ids)
+        if tokens.null_count:
+            raise KeyError("an id is not in the vocabulary")
+        done = np.append(0, np.cumsum(self.sizes[ids.to_numpy()], dtype=np.int64))
+        offsets = done[np.append(0, np.cumsum(counts))].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
+
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:
@@ -209,12 +264,14 @@ def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_c
                 while at + len(part) < batch.num_rows and size < CHUNK:
                     part.append(batch.column(1)[at + len(part)].as_py() or "")
                     size += len(part[-1])
-                ids = words.encode(part)
-                ends = [np.cumsum(words.sizes[x], dtype=np.int32) for x in ids]
-                offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
+                ids, counts = words.encode_joined(part)
+                ends = np.cumsum(words.sizes[ids], dtype=np.int64)
+                offsets = np.append(0, np.cumsum(counts))
+                ends -= np.repeat(np.append(0, ends)[offsets[:-1]], counts)
+                offsets = pa.array(offsets.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, len(part)), pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
-                    pa.ListArray.from_arrays(offsets, np.concatenate(ends)),
+                    batch.column(0).slice(at, len(part)), pa.ListArray.from_arrays(offsets, ids),
+                    pa.ListArray.from_arrays(offsets, ends.astype(np.int32)),
                     *(c.slice(at, len(part)) for c in batch.columns[2:])], ["id", "ids", "ends", *keep])
                 at += len(part)
 
@@ -231,9 +288,7 @@ def decode_texts(encoded: DataFrame, rank_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(rank_path)
         for batch in batches:
-            decoded = pa.array([words.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
-                                for ids in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, words.decode_lists(batch.column(1))], names)
 
     return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", decoded binary")
 

@@ -65,3 +65,20 @@ def test_every_row_is_encoded_with_offsets(spark, library):
     for row in encoded.collect():
         assert row["ends"] == list(accumulate(map(len, library.decode_tokens_bytes(row["ids"]))))
     assert byte_bpe.encode_texts(docs.limit(0), path).count() == 0
+
+
+def test_each_distinct_piece_is_merged_once(words, monkeypatch):
+    merged = []
+    merge = byte_bpe.Vocabulary.merge_short
+    monkeypatch.setattr(byte_bpe.Vocabulary, "merge_short", lambda self, pieces: merged.extend(pieces) or merge(self, pieces))
+    words.clear()
+    first, again = words.encode([" qwrtzp zzxq" * 500, "zzxq" + " qwrtzp" * 500])
+    assert sorted(merged) == [b"\n", b" qwrtzp", b" zzxq", b"zzxq"]  # the line feed stands between the texts
+    assert words.decode(first.tolist()) == b" qwrtzp zzxq" * 500 and words.decode(again.tolist()) == b"zzxq" + b" qwrtzp" * 500
+
+
+def test_pieces_merged_together_equal_those_merged_alone(words):
+    rng = random.Random(5)
+    pieces = ["".join(rng.choices("etaoin shr19.é中😀", k=rng.randint(1, 16))).encode() for _ in range(3000)]
+    together = [list(memoryview(ids).cast("i")) for ids in words.merge_short(pieces)]
+    assert together == [list(words.merge(piece)) for piece in pieces]
