@@ -41,8 +41,6 @@ KNOWN_FORMATS = (r"^\(?(?:[0-9]{4}[-./ ][0-9]{1,2}[-./ ][0-9]{1,2}(?![0-9])|[0-9
                  r"|1[0-9]{9}(?:[0-9]{3})?$|[0-9]{1,3}(?:\.[0-9]{1,3}){3,}$|[0-9]\.[0-9]{8,}$)|@ ?[0-9. ]+$")
 #: ... and what comes before an identifier.
 BEFORE_IDENTIFIER = r"(?i)(?:[=#/_][\"' ]{0,2}|[\"']|\b(?:id|isbn|issn|doi|hash|build|version|rev|order|invoice|ref|serial|sku)[ .:#]{1,3})$"
-#: Documents with candidates are sampled from this many documents at most.
-SAMPLE_DOCS = 40_000
 #: Share of the selected held-out candidates that must be right.
 PRECISION = 0.98
 #: A probability that no candidate has.
@@ -155,6 +153,20 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"checked": checked_spans(F.col("text")), "candidates": candidates(F.col("text"))})
 
 
+def _with_text(docs: DataFrame, text_col: str) -> DataFrame:
+    return docs.withColumn("text", F.coalesce(F.col("row").getField(text_col).cast("string"), F.lit("")))
+
+
+def find_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``row, checked, candidates, text`` for every row, where ``row`` holds all columns of ``docs``.
+
+    The result is written, so that the patterns run once over every text for both
+    the training and the selection.
+    """
+    rows = _with_candidates(_with_text(docs.select(F.struct("*").alias("row")), text_col))
+    return _with_text(written(rows.drop("text"), "found"), text_col)
+
+
 def _disguised(docs: DataFrame) -> DataFrame:
     """``key, c`` with the candidates in checked spans that are rewritten by DISGUISES, in their own context."""
 
@@ -184,22 +196,26 @@ def is_known_number(text: Column, span: Column) -> Column:
     return found.rlike(KNOWN_FORMATS) | ((span["kind"] != "email") & before.rlike(BEFORE_IDENTIFIER) & ~before.rlike(HINTS))
 
 
-def train_selector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   sample_docs: int = SAMPLE_DOCS) -> tuple[BoostedTrees, dict[str, float]]:
+def train_selector(docs: DataFrame, id_col: str = "doc_id",
+                   text_col: str = "text") -> tuple[BoostedTrees, dict[str, float]]:
+    """``fit_selector`` on all of ``docs``."""
+    return fit_selector(find_candidates(docs.select(id_col, text_col), text_col), id_col)
+
+
+def fit_selector(found: DataFrame, id_col: str = "doc_id") -> tuple[BoostedTrees, dict[str, float]]:
     """Boosted trees for candidates, and the probability from which to select those of each kind.
 
-    There are no labelled spans.  Examples of personal data are checked spans
+    ``found`` comes from ``find_candidates``.  There are no labelled spans.
+    Examples of personal data are checked spans
     rewritten so that the checked patterns miss them, such as a phone number
     without its plus sign; the others are numbers of known formats.  Any other
     candidate may be personal data or not, so it is no example of either.
-    One document in five calibrates a threshold for each kind: the lowest at which
+    Every document takes part: four in five fit the trees, and the fifth calibrates
+    a threshold for each kind on examples the trees haven't seen: the lowest at which
     PRECISION of the selected candidates are right, none if there is no such.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    key = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit(11)), F.lit(1_000_000))
-    sample = docs.where(key < int(share * 1_000_000)).select(key.alias("key"), F.coalesce(
-        F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    found = _with_candidates(sample)
+    key = F.pmod(F.xxhash64(F.col("row").getField(id_col).cast("string"), F.lit(11)), F.lit(1_000_000))
+    found = found.where((F.size("checked") > 0) | (F.size("candidates") > 0)).withColumn("key", key)
     known = F.filter("candidates", lambda c: ~overlaps(c, "checked") & is_known_number(F.col("text"), c))
     rows = _disguised(found).select("key", "c.*", F.lit(1).alias("label")).unionByName(
         found.select("key", F.explode(known).alias("c")).select("key", "c.*", F.lit(0).alias("label")))
@@ -221,20 +237,22 @@ def of_kind(spans: str, kind: str) -> Column:
 
 
 def personal_spans(docs: DataFrame, selector: tuple[BoostedTrees, dict[str, float]], text_col: str = "text") -> DataFrame:
-    """``row, text, checked_spans, all_spans`` for every row.
+    """``select_spans`` for every row of ``docs``.  Everything stays within its row; a null text is empty."""
+    return select_spans(_with_candidates(_with_text(docs.select(F.struct("*").alias("row")), text_col)), selector)
+
+
+def select_spans(found: DataFrame, selector: tuple[BoostedTrees, dict[str, float]]) -> DataFrame:
+    """``row, text, checked_spans, all_spans`` for every row of ``find_candidates``.
 
-    ``row`` holds all columns of ``docs``, the spans are arrays of ``kind,
-    start, end``, ordered by kind and start.  ``all_spans`` adds the candidates
-    that the trees select and that overlap no checked span nor an earlier
-    selected one.  Everything stays within its row; a null text is empty.
+    The spans are arrays of ``kind, start, end``, ordered by kind and start.
+    ``all_spans`` adds the candidates that the trees select and that overlap no
+    checked span nor an earlier selected one.
     """
     trees, thresholds = selector
     least = lambda kind: F.element_at(F.create_map(*(F.lit(v) for k in KINDS for v in (k, thresholds.get(k, NEVER)))), kind)
-    rows = _with_candidates(docs.select(F.struct("*").alias("row"), F.coalesce(
-        F.col(text_col).cast("string"), F.lit("")).alias("text")))
     selected = F.filter("candidates", lambda c: ~overlaps(c, "checked") & (
         trees.probability(lambda name: c[name]) >= least(c["kind"])))
-    rows = rows.withColumn("selected", F.transform(selected, lambda c: F.struct(
+    rows = found.withColumn("selected", F.transform(selected, lambda c: F.struct(
         c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"))))
     first = F.filter("selected", lambda c, i: ~F.exists(F.slice("selected", F.lit(1), i), lambda other: (
         c["start"] < other["end"]) & (other["start"] < c["end"])))
@@ -271,8 +289,8 @@ def span_list(spans: str) -> Column:
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of personal data in every document."""
-    docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
-    rows = personal_spans(docs, train_selector(docs))
+    found = find_candidates(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
+    rows = select_spans(found, fit_selector(found))
     counts = [F.size(of_kind("checked_spans", kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return rows.select("row.doc_id", *counts, F.sha2(span_list("checked_spans"), 256).alias("base_sha256"),
                        span_list("all_spans").alias("spans"))

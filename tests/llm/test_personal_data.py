@@ -64,6 +64,14 @@ def test_personal_data_that_the_patterns_miss_is_found_however_common_it_is(spar
     assert all(got[k] == texts[k] for k in range(600, 900))
 
 
+def test_every_document_takes_part_in_the_training(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(P, "fit_boosted_trees", lambda rows, *_: fitted.append(rows.count()) or P.BoostedTrees())
+    docs = spark.range(80_000).select(F.col("id").alias("doc_id"), F.format_string("+1269%07d", "id").alias("text"))
+    P.train_selector(docs)
+    assert 0.78 * 80_000 < fitted[0] < 0.82 * 80_000  # the others calibrate
+
+
 def test_a_number_in_pairs_is_a_candidate_in_any_text(spark):
     texts = ["appelez 06 12 34 56 78 merci", "en 2024 appelez 06 12 34 56 78 merci"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
