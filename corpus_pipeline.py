@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriescast.llm.byte_bpe import RANK_FILE, token_digests
 from seriescast.llm.line_crf import drop_low_quality, train_quality
 from seriescast.llm.mixing import in_mixed_order
-from seriescast.llm.personal_data import redact_documents, train_selector
+from seriescast.llm.personal_data import redact_documents
 from seriescast.llm.simhash import keep_one_of_each
 from seriescast.llm.tables import read_columns, written
 from seriescast.session import configure, ship_package
@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
-    return redact_documents(docs, train_selector(docs))
+    """Replace personal data by its kind; all documents train what selects it."""
+    return redact_documents(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -274,9 +274,17 @@ def redact(text: Column, spans: Column) -> Column:
         F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
-def redact_documents(docs: DataFrame, selector: tuple[BoostedTrees, dict[str, float]]) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced, and ``n_chars`` counted anew; null texts stay null."""
-    rows = personal_spans(docs, selector).withColumn("clean", F.when(
+def redact_documents(docs: DataFrame, selector: tuple[BoostedTrees, dict[str, float]] | None = None) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced, and ``n_chars`` counted anew; null texts stay null.
+
+    Without a ``selector``, all of ``docs`` train one.
+    """
+    if selector is None:
+        found = find_candidates(docs)
+        spans = select_spans(found, fit_selector(found))
+    else:
+        spans = personal_spans(docs, selector)
+    rows = spans.withColumn("clean", F.when(
         F.col("row.text").isNotNull(), redact(F.col("text"), F.col("all_spans"))))
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
     return rows.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -72,6 +72,17 @@ def test_every_document_takes_part_in_the_training(spark, monkeypatch):
     assert 0.78 * 80_000 < fitted[0] < 0.82 * 80_000  # the others calibrate
 
 
+def test_redaction_trains_on_all_its_documents_and_searches_them_once(spark, monkeypatch):
+    searched = []
+    find = P.find_candidates
+    monkeypatch.setattr(P, "find_candidates", lambda docs: searched.append(docs.count()) or find(docs))
+    texts = [f"words here +1 ({200 + k % 700}) 555-{1000 + k} and more" for k in range(200)]
+    texts += [f"words here ({200 + k % 700}) 555-{1000 + k} and more" for k in range(200)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    clean = P.redact_documents(docs)
+    assert searched == [400] and {r["text"] for r in clean.collect()} == {"words here [PHONE] and more"}
+
+
 def test_a_number_in_pairs_is_a_candidate_in_any_text(spark):
     texts = ["appelez 06 12 34 56 78 merci", "en 2024 appelez 06 12 34 56 78 merci"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
