@@ -9,7 +9,7 @@ grown on a bootstrap sample to full depth (nodes split until pure or
 unsplittable), every feature is tried at every node, and a split is placed
 halfway between two neighbouring distinct values.  Splits are exact: each
 feature is coded by the rank of its distinct training values, so the best
-split of a node is found from cumulative sums over those codes.  All trees of
+split of a node is found from cumulative sums over its rows in that order.  All trees of
 a forest grow together, level by level, as whole-array NumPy operations.
 Ties between equally good splits go to the feature listed first, then to the
 smaller threshold.
@@ -139,7 +139,11 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None,
     w = mult[s_tree, s_row].astype(float)
     wy = w * y[s_row]
     wyy = wy * y[s_row]
-    node = s_tree.copy()
+    drawn_codes = np.ascontiguousarray(codes[s_row].T)
+    # The drawn rows by node and, within it, by each feature's code.  Splits keep this order, so rows are sorted once.
+    orders = [np.argsort(s_tree * n_codes[j] + drawn_codes[j], kind="stable") for j in range(p)]
+    sizes = np.bincount(s_tree, minlength=n_trees)
+    goes_left = np.zeros(s_tree.size, dtype=bool)
 
     cap = n_trees * (2 * n - 1)
     feature = np.full(cap, -1, dtype=np.int64)
@@ -147,45 +151,36 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None,
     left = np.full(cap, -1, dtype=np.int64)
     right = np.full(cap, -1, dtype=np.int64)
     value = np.zeros(cap)
-    tree_of = np.zeros(cap, dtype=np.int64)
-    tree_of[:n_trees] = np.arange(n_trees)
     n_nodes = n_trees
-    active = np.arange(n_trees)
+    active = tree = np.arange(n_trees)
 
     while active.size:
-        A = active.size
-        loc = np.searchsorted(active, node)
-        Wn = np.bincount(loc, weights=w, minlength=A)
-        Sn = np.bincount(loc, weights=wy, minlength=A)
-        Qn = np.bincount(loc, weights=wyy, minlength=A)
+        rows = orders[0] if p else np.arange(s_tree.size)
+        start = np.cumsum(sizes) - sizes
+        Wn, Sn, Qn = (np.add.reduceat(v[rows], start) for v in (w, wy, wyy))
         value[active] = Sn / Wn
-        impurity = Qn - Sn * Sn / Wn
         scale = np.maximum(Qn, 1.0)
+        impure = (Qn - Sn * Sn / Wn > 1e-12 * scale) & (sizes > 1)
+        if not p or not impure.any():
+            break
+        kept = np.repeat(impure, sizes)
+        orders = [order[kept] for order in orders]
+        active, tree, sizes, Wn, Sn, scale = (v[impure] for v in (active, tree, sizes, Wn, Sn, scale))
 
+        A = active.size
+        loc = np.repeat(np.arange(A), sizes)
         best_gain = np.full(A, -np.inf)
         best_feat = np.full(A, -1, dtype=np.int64)
         best_code = np.zeros(A, dtype=np.int64)
         best_next = np.zeros(A, dtype=np.int64)
         best_rank = np.full(A, p + 1, dtype=np.int64)
         for j in range(p):
-            nb = n_codes[j]
-            if nb < 2:
-                continue
-            if priority is None:
-                r_loc, r_code, r_w, r_wy = loc, codes[s_row, j], w, wy
-            else:
-                rows = np.flatnonzero(priority[s_tree, j] < p)
-                if rows.size == 0:
-                    continue
-                r_loc, r_code, r_w, r_wy = loc[rows], codes[s_row[rows], j], w[rows], wy[rows]
-            if A * nb <= 4 * r_loc.size + 1024:
-                c_loc, c_gain, c_code, c_next = _best_dense(r_loc, r_code, nb, A, r_w, r_wy, Wn, Sn, scale)
-            else:
-                c_loc, c_gain, c_code, c_next = _best_sorted(r_loc, r_code, nb, r_w, r_wy, Wn, Sn, scale)
-            rank = np.full(c_loc.size, j) if priority is None else priority[tree_of[active[c_loc]], j]
+            c_loc, c_gain, c_code, c_next = _best_cuts(loc, drawn_codes[j][orders[j]], w[orders[j]], wy[orders[j]],
+                                                       Wn, Sn, scale)
+            rank = np.full(c_loc.size, j) if priority is None else priority[tree[c_loc], j]
             tol = 1e-12 * scale[c_loc]
-            better = (c_gain > best_gain[c_loc] + tol) | (
-                (c_gain >= best_gain[c_loc] - tol) & (rank < best_rank[c_loc]))
+            better = (rank < p) & ((c_gain > best_gain[c_loc] + tol) | (
+                (c_gain >= best_gain[c_loc] - tol) & (rank < best_rank[c_loc])))
             upd = c_loc[better]
             best_rank[upd] = rank[better]
             best_gain[upd] = c_gain[better]
@@ -193,38 +188,43 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None,
             best_code[upd] = c_code[better]
             best_next[upd] = c_next[better]
 
-        split = (best_feat >= 0) & (impurity > 1e-12 * scale)
+        split = best_feat >= 0
         if not split.any():
             break
-        split_loc = np.flatnonzero(split)
-        split_ids = active[split_loc]
-        k = split_ids.size
+        if not split.all():
+            kept = split[loc]
+            orders = [order[kept] for order in orders]
+            active, tree, sizes, best_feat, best_code, best_next = (
+                v[split] for v in (active, tree, sizes, best_feat, best_code, best_next))
+            loc = np.repeat(np.arange(active.size), sizes)
+        k = active.size
         lo_ids = n_nodes + 2 * np.arange(k)
-        hi_ids = lo_ids + 1
         n_nodes += 2 * k
-        f_best = best_feat[split_loc]
-        c_best = best_code[split_loc]
-        lo_val = flat_uniq[offset[f_best] + c_best]
-        hi_val = flat_uniq[offset[f_best] + best_next[split_loc]]
+        lo_val = flat_uniq[offset[best_feat] + best_code]
+        hi_val = flat_uniq[offset[best_feat] + best_next]
         mid = (lo_val + hi_val) / 2.0
         mid = np.where(mid >= hi_val, lo_val, mid)
-        feature[split_ids] = f_best
-        threshold[split_ids] = mid
-        left[split_ids] = lo_ids
-        right[split_ids] = hi_ids
-        tree_of[lo_ids] = tree_of[split_ids]
-        tree_of[hi_ids] = tree_of[split_ids]
-
-        # Route drawn rows of split nodes to their children; drop rows in leaves.
-        child_of = np.full(A, -1, dtype=np.int64)
-        child_of[split_loc] = np.arange(k)
-        s_child = child_of[loc]
-        keep = s_child >= 0
-        s_child = s_child[keep]
-        s_tree, s_row, w, wy, wyy = s_tree[keep], s_row[keep], w[keep], wy[keep], wyy[keep]
-        goes_left = codes[s_row, f_best[s_child]] <= c_best[s_child]
-        node = np.where(goes_left, lo_ids[s_child], hi_ids[s_child])
-        active = np.sort(np.concatenate([lo_ids, hi_ids]))
+        feature[active] = best_feat
+        threshold[active] = mid
+        left[active] = lo_ids
+        right[active] = lo_ids + 1
+
+        # Rows move to their node's left or right child, in the order they have.
+        rows = orders[0]
+        lower = drawn_codes[best_feat[loc], rows] <= best_code[loc]
+        goes_left[rows] = lower
+        n_left = np.bincount(loc[lower], minlength=k)
+        before = np.cumsum(n_left) - n_left
+        to_left = (np.cumsum(sizes) - sizes - before - 1)[loc]
+        to_right = (n_left + before)[loc] + np.arange(loc.size)
+        for j, order in enumerate(orders):
+            lower = goes_left[order]
+            done = np.cumsum(lower)
+            orders[j] = np.empty_like(order)
+            orders[j][np.where(lower, to_left + done, to_right - done)] = order
+        sizes = np.column_stack([n_left, sizes - n_left]).ravel()
+        active = np.arange(n_nodes - 2 * k, n_nodes)
+        tree = np.repeat(tree, 2)
 
     return Forest(
         features=list(features) if features is not None else list(range(p)),
@@ -233,66 +233,24 @@ def grow_trees(X: np.ndarray, y: np.ndarray, mult: np.ndarray, features=None,
     )
 
 
-def _split_gain(Lw, Ls, Rw, Rs, ok):
-    """Sum of squares explained by a split, the part of the SSE it removes plus a constant."""
-    return np.where(ok, Ls * Ls / np.where(ok, Lw, 1.0) + Rs * Rs / np.where(ok, Rw, 1.0), -np.inf)
-
-
-def _best_dense(loc, code, nb, A, w, wy, Wn, Sn, scale):
-    """Best split per node from dense (node x code) histograms; for features with few values.
+def _best_cuts(loc, code, w, wy, Wn, Sn, scale):
+    """Best split of each node between two codes, for rows ordered by node and code.
 
-    Returns, for nodes that have a valid split: node index, gain, the code
-    the split follows (the smallest reaching the best gain) and the next code
-    present in the node.  Running sums run over the whole histogram and are
-    rebased per node, adding exactly what the sorted path adds.
+    Returns, for nodes that have a valid split: node index, gain (the part of the
+    SSE that the split removes plus a constant), the code the split follows (the
+    smallest reaching the best gain) and the next code present in the node.
     """
-    key = loc * nb + code
-    hw = np.bincount(key, weights=w, minlength=A * nb)
-    hs = np.bincount(key, weights=wy, minlength=A * nb)
-    cw = np.cumsum(hw)
-    cs = np.cumsum(hs)
-    base = np.arange(A) * nb
-    bw = np.r_[0.0, cw[:-1]][base]
-    bs = np.r_[0.0, cs[:-1]][base]
-    Lw = (cw.reshape(A, nb) - bw[:, None])[:, :-1]
-    Ls = (cs.reshape(A, nb) - bs[:, None])[:, :-1]
-    Rw = Wn[:, None] - Lw
-    Rs = Sn[:, None] - Ls
-    present = hw.reshape(A, nb) > 0
-    ok = present[:, :-1] & (Rw > 1e-9)
-    gain = _split_gain(Lw, Ls, Rw, Rs, ok)
-    top = gain.max(axis=1)
-    nodes = np.flatnonzero(np.isfinite(top))
-    hit = ok[nodes] & (gain[nodes] >= (top[nodes] - 1e-12 * scale[nodes])[:, None])
-    first = hit.argmax(axis=1)
-    upcoming = np.where(present[nodes], np.arange(nb), nb)
-    upcoming = np.minimum.accumulate(upcoming[:, ::-1], axis=1)[:, ::-1]
-    nxt = upcoming[np.arange(nodes.size), first + 1]
-    return nodes, gain[nodes, first], first, nxt
-
-
-def _best_sorted(loc, code, nb, w, wy, Wn, Sn, scale):
-    """Best split per node by sorting rows on (node, code); for features with many values."""
-    key = loc * nb + code
-    order = np.argsort(key, kind="stable")
-    ks = key[order]
-    starts = np.flatnonzero(np.r_[True, ks[1:] != ks[:-1]])
-    gk = ks[starts]
-    g_loc = gk // nb
-    g_code = gk % nb
-    cw = np.cumsum(np.add.reduceat(w[order], starts))
-    cs = np.cumsum(np.add.reduceat(wy[order], starts))
-    first = np.r_[True, g_loc[1:] != g_loc[:-1]]
-    node_starts = np.flatnonzero(first)
-    seg_of = np.cumsum(first) - 1
-    Lw = cw - np.r_[0.0, cw[:-1]][node_starts][seg_of]
-    Ls = cs - np.r_[0.0, cs[:-1]][node_starts][seg_of]
-    Rw, Rs = Wn[g_loc] - Lw, Sn[g_loc] - Ls
-    ok = Rw > 1e-9
-    gain = _split_gain(Lw, Ls, Rw, Rs, ok)
-    seg_max = np.maximum.reduceat(gain, node_starts)
-    hit = np.isfinite(gain) & (gain >= seg_max[seg_of] - 1e-12 * scale[g_loc])
-    hit_idx = np.flatnonzero(hit)
-    _, pick = np.unique(g_loc[hit_idx], return_index=True)
-    chosen = hit_idx[pick]
-    return g_loc[chosen], gain[chosen], g_code[chosen], g_code[chosen + 1]
+    cut = np.flatnonzero((code[1:] != code[:-1]) & (loc[1:] == loc[:-1]))
+    if not cut.size:
+        return cut, np.zeros(0), cut, cut
+    node = loc[cut]
+    Lw = np.cumsum(w)[cut] - (np.cumsum(Wn) - Wn)[node]
+    Ls = np.cumsum(wy)[cut] - (np.cumsum(Sn) - Sn)[node]
+    Rs = Sn[node] - Ls
+    gain = Ls * Ls / Lw + Rs * Rs / (Wn[node] - Lw)
+    first = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+    least = np.maximum.reduceat(gain, first) - 1e-12 * scale[node[first]]
+    hits = np.flatnonzero(gain >= np.repeat(least, np.diff(first, append=cut.size)))
+    chosen = hits[np.r_[True, node[hits[1:]] != node[hits[:-1]]]]
+    at = cut[chosen]
+    return node[chosen], gain[chosen], code[at], code[at + 1]

@@ -104,3 +104,12 @@ def test_forests_grown_together_equal_forests_grown_alone():
     for k, cols in enumerate(lists):
         alone = grow_forest(X[:, cols], y, 12, seeds[k]).predict(X[:, cols])
         assert np.array_equal(together[k], alone)
+
+
+def test_rows_are_sorted_once_for_each_feature(monkeypatch):
+    sorts = []
+    argsort = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *args, **options: sorts.append(1) or argsort(*args, **options))
+    days = np.arange(60)
+    forest = grow_forest(np.c_[days % 7, days % 30], days * 7 % 11, 50, 0)
+    assert len(sorts) == 2 and len(forest.value) > 1000
