@@ -19,8 +19,8 @@ from seriescast.llm.tables import read_columns
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces whose tokens a task remembers, and code points it works on at once.
-CACHE_PIECES = 500_000
-CHUNK = 1 << 20
+CACHE_PIECES = 200_000
+CHUNK = 1 << 18
 #: Rank of neighbours that join to no token.
 NONE = (1 << 31) - 1
 #: Pieces of more bytes are merged one by one and not remembered.

@@ -19,6 +19,8 @@ SAMPLE_LINES = 60_000
 SAMPLE_BYTES = 50_000
 THRESHOLD = 0.3
 OWN_FEATURES = 10
+#: Bytes of text that are scored at once; the features of their lines take many times as much memory.
+PART_BYTES = 1 << 21
 EMPTY = (0.0,) * OWN_FEATURES
 
 #: Kinds of characters whose share of a line is a feature; other bytes count as letters.
@@ -51,6 +53,19 @@ def chain_features(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarra
     return np.hstack([own[at], own[at - 1], own[at + 1]]), np.array(sizes, float), counts
 
 
+def in_parts(texts: Iterable[bytes | None], size: int = PART_BYTES) -> Iterator[list[bytes | None]]:
+    """The texts in lists that end as soon as they hold ``size`` bytes; a longer text is not cut."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text or b"")
+        if held >= size:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 def marginals(scores: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains at once.
 
@@ -100,7 +115,8 @@ class LineField:
 
     def scores(self, texts: Iterable[bytes | None]) -> np.ndarray:
         """Probability that each document is good."""
-        return _sigmoid(self.scale * self.good_shares(texts) + self.shift)
+        shares = np.concatenate([np.empty(0), *map(self.good_shares, in_parts(texts))])
+        return _sigmoid(self.scale * shares + self.shift)
 
 
 def fit_line_field(texts: list[bytes | None], labels: list[int], rounds: int = 200) -> LineField:

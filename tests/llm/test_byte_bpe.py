@@ -82,3 +82,11 @@ def test_pieces_merged_together_equal_those_merged_alone(words):
     pieces = ["".join(rng.choices("etaoin shr19.é中😀", k=rng.randint(1, 16))).encode() for _ in range(3000)]
     together = [list(memoryview(ids).cast("i")) for ids in words.merge_short(pieces)]
     assert together == [list(words.merge(piece)) for piece in pieces]
+
+
+def test_remembered_pieces_stay_few(words):
+    words.clear()
+    for first in (0, 210_000):
+        words.merge_all([b"%06d" % n for n in range(first, first + 210_000)])
+    assert len(words) <= 210_000
+    words.clear()
