@@ -244,6 +244,42 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], rank_path: str) -> Iterator[pa.RecordBatch]:
+    """``id, ids, ends`` and any further columns for batches of ``id, text`` and those columns."""
+    words = vocabulary(rank_path)
+    for batch in batches:
+        at = 0
+        while at < batch.num_rows:  # texts of some size at once share the array work
+            part, size = [], 0
+            while at + len(part) < batch.num_rows and size < CHUNK:
+                part.append(batch.column(1)[at + len(part)].as_py() or "")
+                size += len(part[-1])
+            ids, counts = words.encode_joined(part)
+            ends = np.cumsum(words.sizes[ids], dtype=np.int64)
+            offsets = np.append(0, np.cumsum(counts))
+            ends -= np.repeat(np.append(0, ends)[offsets[:-1]], counts)
+            offsets = pa.array(offsets.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(at, len(part)), pa.ListArray.from_arrays(offsets, ids),
+                pa.ListArray.from_arrays(offsets, ends.astype(np.int32)),
+                *(c.slice(at, len(part)) for c in batch.columns[2:])], ["id", "ids", "ends", *batch.schema.names[2:]])
+            at += len(part)
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], rank_path: str) -> Iterator[pa.RecordBatch]:
+    """The batches with ``decoded``: the bytes that the tokens in ``ids`` stand for."""
+    words = vocabulary(rank_path)
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([*batch.columns, words.decode_lists(batch.column("ids"))],
+                                         [*batch.schema.names, "decoded"])
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...]) -> tuple[DataFrame, str]:
+    """``id, text`` and the columns ``keep``, and the schema of the latter."""
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *keep)
+    return rows, "".join(f", {name} {kind}" for name, kind in rows.dtypes[2:])
+
+
 def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text",
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """``id, ids, ends`` and the columns ``keep`` for every row.
@@ -254,48 +290,33 @@ def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_c
     repeated rows each return a row; other columns are ignored.  ``rank_path``
     must be readable on every executor.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(rank_path)
-        for batch in batches:
-            at = 0
-            while at < batch.num_rows:  # texts of some size at once share the array work
-                part, size = [], 0
-                while at + len(part) < batch.num_rows and size < CHUNK:
-                    part.append(batch.column(1)[at + len(part)].as_py() or "")
-                    size += len(part[-1])
-                ids, counts = words.encode_joined(part)
-                ends = np.cumsum(words.sizes[ids], dtype=np.int64)
-                offsets = np.append(0, np.cumsum(counts))
-                ends -= np.repeat(np.append(0, ends)[offsets[:-1]], counts)
-                offsets = pa.array(offsets.astype(np.int32))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, len(part)), pa.ListArray.from_arrays(offsets, ids),
-                    pa.ListArray.from_arrays(offsets, ends.astype(np.int32)),
-                    *(c.slice(at, len(part)) for c in batch.columns[2:])], ["id", "ids", "ends", *keep])
-                at += len(part)
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *keep)
-    kept = "".join(f", {name} {kind}" for name, kind in rows.dtypes[2:])
-    return rows.mapInArrow(run, f"id long, ids array<int>, ends array<int>{kept}")
+    rows, kept = _texts(docs, id_col, text_col, keep)
+    return rows.mapInArrow(lambda batches: encode_batches(batches, rank_path),
+                           f"id long, ids array<int>, ends array<int>{kept}")
 
 
 def decode_texts(encoded: DataFrame, rank_path: str) -> DataFrame:
     """``encoded`` without ``ends`` and with ``decoded``: the bytes that the tokens of each row stand for."""
     rows = encoded.select("id", "ids", *(c for c in encoded.columns if c not in ("id", "ids", "ends")))
-    names = [*rows.columns, "decoded"]
+    return rows.mapInArrow(lambda batches: decode_batches(batches, rank_path),
+                           ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", decoded binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(rank_path)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, words.decode_lists(batch.column(1))], names)
 
-    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", decoded binary")
+def encode_and_decode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text",
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``encode_texts`` with ``decoded``, the bytes that their tokens stand for.
+
+    Both steps run in one Python worker for each task.  ``decode_texts`` after
+    ``encode_texts`` takes two at a time, each with a vocabulary of its own.
+    """
+    rows, kept = _texts(docs, id_col, text_col, keep)
+    return rows.mapInArrow(lambda batches: decode_batches(encode_batches(batches, rank_path), rank_path),
+                           f"id long, ids array<int>, ends array<int>{kept}, decoded binary")
 
 
 def token_digests(docs: DataFrame, rank_path: str, keep_ids: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Number and digest of each document's tokens, digest of the bytes they decode to, and the columns ``keep``."""
-    rows = decode_texts(encode_texts(docs, rank_path, keep=keep), rank_path)
+    rows = encode_and_decode(docs, rank_path, keep=keep)
     return rows.select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -67,6 +67,16 @@ def test_every_row_is_encoded_with_offsets(spark, library):
     assert byte_bpe.encode_texts(docs.limit(0), path).count() == 0
 
 
+def test_digests_need_one_python_worker_for_a_task(spark):
+    docs = odd_documents(spark)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
+    plan = byte_bpe.token_digests(docs, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    apart = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, path), path).select("id", "ids", "decoded").collect()
+    together = byte_bpe.encode_and_decode(docs, path).select("id", "ids", "decoded").collect()
+    assert sorted(together, key=str) == sorted(apart, key=str)
+
+
 def test_each_distinct_piece_is_merged_once(words, monkeypatch):
     merged = []
     merge = byte_bpe.Vocabulary.merge_short
