maintain_daily_totals: shuffle the versions once per run

Symptom: each run sent the units' versions over the network three times, so maintain_daily_totals shuffled about twice what it read.
Evidence: on 85 MB of report lines it wrote and read 161 MB of shuffle data; in each run the changes, the current versions and the month folders each had a shuffle of their own.
Fix: the versions are laid out once in ranges of days, cut between units; one pass compares each version with the one it replaces, and the changes and the current versions are both written from it without moving rows again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 635 s, shuffle 1.85 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 489 -> 453 MB; at 6 GB of input CPU 2247 -> 2022 s, shuffle 10.79 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.35 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 727 -> 596 s, shuffle 1.86 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 489 -> 453 MB.

@@ -9,7 +9,7 @@ each (location, day) as known on a run date.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriescast.functions.cleaning import nan_to_null, truncate_count
@@ -145,11 +145,24 @@ def landed_versions(typed: DataFrame, last_as_of) -> DataFrame:
 
 def version_changes(typed: DataFrame, last_as_of) -> DataFrame:
     """How each (location, day)'s current count changes over all landing days up to a run date."""
-    return version_steps(landed_versions(typed, last_as_of))
+    return version_steps(with_replaced(landed_versions(typed, last_as_of)))
 
 
-def version_steps(versions: DataFrame) -> DataFrame:
-    """How each (location, day)'s current count changes over landing days.
+def landing_order() -> WindowSpec:
+    """The versions of a (location, day) in the order in which they landed."""
+    return Window.partitionBy("location", "date").orderBy("landed_day")
+
+
+def with_replaced(versions: DataFrame) -> DataFrame:
+    """Each version with the one that it replaces (``old``; ``old.none`` for a first version)."""
+    w = landing_order()
+    return versions.withColumn("old", F.struct(
+        F.lag("iso_code").over(w).alias("iso_code"), F.coalesce(F.lag("count").over(w), F.lit(0)).alias("count"),
+        (F.row_number().over(w) == 1).alias("none")))
+
+
+def version_steps(replaced: DataFrame) -> DataFrame:
+    """How each (location, day)'s current count changes over landing days, from ``with_replaced``.
 
     Each row adds ``delta`` to the count and ``units`` to the number of units
     of its country on ``date``, from ``landed_day`` on.  A first version adds
@@ -159,17 +172,13 @@ def version_steps(versions: DataFrame) -> DataFrame:
     up to a run date gives that run's view, without copying the lines once per
     run date.
     """
-    w = Window.partitionBy("location", "date").orderBy("landed_day")
-    counted = versions.withColumns({"old": F.struct(
-        F.lag("iso_code").over(w).alias("iso_code"), F.coalesce(F.lag("count").over(w), F.lit(0)).alias("count"),
-        (F.row_number().over(w) == 1).alias("none"))})
     change = lambda code, delta, units: F.struct(
         code.alias("iso_code"), delta.cast("long").alias("delta"), F.lit(units).alias("units"))
     new, old = F.col("count"), F.col("old.count")
     changes = F.when(F.col("old.none"), F.array(change(F.col("iso_code"), new, 1))).when(
         F.col("iso_code").eqNullSafe(F.col("old.iso_code")), F.array(change(F.col("iso_code"), new - old, 0))).otherwise(
         F.array(change(F.col("old.iso_code"), -old, -1), change(F.col("iso_code"), new, 1)))
-    return counted.select("location", "date", "landed_day", F.inline(changes))
+    return replaced.select("location", "date", "landed_day", F.inline(changes))
 
 
 def repaired_counts(raw: DataFrame, as_of) -> DataFrame:

@@ -62,17 +62,19 @@ def update_totals(spark: SparkSession, typed: DataFrame, store: str, as_of) -> b
         known = F.when(done, F.struct("iso_code", "count", "landed_day")).otherwise(F.col("before"))
         stored = stored.select("location", "date", known.alias("known")).where("known is not null")
         versions = fresh.unionByName(stored.select("location", "date", "known.*"))
-    versions = versions.checkpoint()  # read for the changes and for the new versions
+    # Ranges of days, cut between units, keep a unit's day together and fill few
+    # month folders per task, so the versions are shuffled once for all that follows.
+    order, version = rep.landing_order(), F.struct("iso_code", "count", "landed_day")
+    versions = rep.with_replaced(versions.repartitionByRange("date", "location")).withColumns({
+        "newest": F.lead("landed_day").over(order).isNull(),
+        "before": F.last(F.when(done, version), ignorenulls=True).over(order)}).checkpoint()
     changes = rep.version_steps(versions).where(~F.coalesce(done, F.lit(False)))
     changes = changes.groupBy("iso_code", "date", "landed_day").agg(F.sum("delta").alias("delta"), F.sum("units").alias("units"))
     replace = {"partitionOverwriteMode": "dynamic"}
     changes.where("delta <> 0 or units <> 0").withColumn("run_date", F.lit(as_of)).coalesce(1).write.mode("overwrite").options(
         **replace).partitionBy("run_date").parquet(os.path.join(store, "changes"))
-    version = F.struct("landed_day", "iso_code", "count")
-    current = versions.groupBy("location", "date").agg(F.max(version).alias("now"), F.max(F.when(done, version)).alias("before"))
-    current.select("location", "date", "now.iso_code", "now.count", "now.landed_day", F.when(
-        F.col("before").isNotNull(), F.struct("before.iso_code", "before.count", "before.landed_day")).alias("before"),
-        month.alias("month")).hint("rebalance", F.col("month")).write.mode("overwrite").options(
+    versions.where("newest").select(
+        "location", "date", "iso_code", "count", "landed_day", "before", month.alias("month")).write.mode("overwrite").options(
         **replace).partitionBy("month").parquet(path)
     fresh.agg(F.count("*").alias("lines")).withColumn("run_date", F.lit(as_of)).write.mode("overwrite").options(
         **replace).partitionBy("run_date").parquet(os.path.join(store, "runs"))

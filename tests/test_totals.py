@@ -68,3 +68,40 @@ def test_vintages_and_store_agree(spark, lines, scratch):
     vintages = series.daily_total_vintages(lines, "2021-05-01", "2021-07-01").where("as_of = '2021-05-20'")
     found = totals.stored_totals(spark, scratch, "2021-05-20").select("date", "y")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, vintages.select("date", "y").collect()))
+
+
+def test_odd_lines_equal_a_rebuild(spark, scratch):
+    """Lines made up for this test: repeated, restated, without a count, a code or a readable day."""
+    lines = rep.typed_reports(spark.createDataFrame([
+        ("QAA", "u1", "2021-04-30", 5.0, 1, "2021-05-01 08:00:00"),
+        ("QAA", "u1", "2021-04-30", 5.0, 1, "2021-05-01 08:00:00"),
+        ("QAA", "u2", "2021-04-30", None, 1, "2021-05-01 08:00:00"),
+        (None, "u3", "2021-05-01", 7.9, 2, "2021-05-02 08:00:00"),
+        ("QAA", "u3", "n/a", 9.0, 2, "2021-05-02 08:00:00"),
+        ("QBB", "u1", "2021-04-30", 6.0, 3, "2021-05-04 08:00:00"),
+        ("QBB", "u1", "2021-04-30", -2.0, 4, "2021-05-05 08:00:00"),
+        ("QAA", "u3", "2021-05-01", float("nan"), 5, "2021-05-05 08:00:00"),
+        (None, "u2", "2021-04-30", 4.0, 5, "2021-05-05 08:00:00"),
+    ], "iso_code string, location string, date string, new_cases double, file_id long, loaded_at string").selectExpr(
+        "*", "'Asia' as continent", "0D as aged_65_older", "0D as aged_70_older", "'' as tests_units").withColumn(
+        "loaded_at", F.col("loaded_at").cast("timestamp")))
+    plain = lambda rows: sorted(map(str, map(tuple, rows.collect())))
+    for as_of in ("2021-04-30", "2021-05-01", "2021-05-03", "2021-05-05", "2021-05-06"):  # the first and last bring no line
+        totals.update_totals(spark, lines, scratch, as_of)
+        want = rep.latest_versions(lines, as_of).groupBy("iso_code", "date").agg(F.sum("count"), F.count("*"))
+        assert plain(totals.stored_totals(spark, scratch, as_of, ["iso_code"]).drop("changed_on")) == plain(want)
+
+
+def test_a_run_shuffles_the_versions_once(spark, lines, scratch, monkeypatch):
+    """Changes and current versions are written from rows that already lie together."""
+    parquet, plans = DataFrameWriter.parquet, {}
+
+    def explained(writer, path, *args, **kwargs):
+        plans[path.rsplit("/", 1)[-1]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    for as_of in ("2021-06-15", "2021-06-30"):
+        totals.update_totals(spark, lines, scratch, as_of)
+        assert "Exchange" not in plans["current"]
+        assert plans["changes"].count("Exchange") == 1  # only the sums per country and day
