backtest_baseline_by_run: sum only the days that runs look at

Symptom: backtest_baseline_by_run sent nearly every report line over the network twice, though each run scores only its last holdout days.
Evidence: on 85 MB of report lines it wrote and read 58 MB of shuffle data; two shuffles of 1.35 million versions each made up nearly all of it, and most of these were of days before any run's holdout.
Fix: days before the earliest holdout of the requested runs are left out before versions are picked and summed; every line is still read, and the scores are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 356 -> 233 s, shuffle 0.72 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1343 -> 614 s, shuffle 4.30 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 409 -> 234 s, shuffle 0.72 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -220,19 +220,27 @@ def report_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Backtests and backfills -----------------------------------------------------------
 
-def run_vintages(spark: SparkSession, tables_dir: str, runs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The daily series each accepted run would have seen on its run date."""
-    bounds = runs.agg(F.min("as_of").alias("a"), F.max("as_of").alias("b")).first()
+def run_vintages(spark: SparkSession, tables_dir: str, runs: DataFrame, keys: Sequence[str] = (),
+                 since: F.Column | None = None) -> DataFrame:
+    """The daily series each accepted run would have seen on its run date.
+
+    ``since`` is the first day that a run looks at, from its settings.  Days
+    before the earliest of them are left out before anything is shuffled.
+    """
+    first_day = F.lit(None) if since is None else since
+    bounds = runs.agg(F.min("as_of").alias("a"), F.max("as_of").alias("b"), F.min(first_day).alias("since")).first()
     typed = rep.typed_reports(read_table(spark, tables_dir, "case_reports"))
+    if since is not None:
+        typed = typed.where(F.col("date") >= F.lit(bounds["since"]))
     return series.daily_total_vintages(typed, bounds["a"], bounds["b"], list(keys))
 
 
 def backtest_baseline_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive baseline error of the total series for every accepted run, on the data known then."""
     runs = accepted_runs(run_settings(spark, tables_dir)).select("run_id", "as_of", "holdout_days")
-    vint = run_vintages(spark, tables_dir, runs).where(F.col("y") >= 0)
-    valid = vint.join(runs, "as_of").where(
-        (F.col("date") >= F.date_sub("as_of", F.col("holdout_days"))) & (F.col("date") < F.col("as_of")))
+    cut = F.date_sub("as_of", F.col("holdout_days"))
+    vint = run_vintages(spark, tables_dir, runs, since=cut).where(F.col("y") >= 0)
+    valid = vint.join(runs, "as_of").where((F.col("date") >= cut) & (F.col("date") < F.col("as_of")))
     w = Window.partitionBy("run_id").orderBy("date")
     scored = valid.withColumn("baseline", F.lag("y").over(w)).where(F.col("baseline").isNotNull())
     per_run = scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"),
