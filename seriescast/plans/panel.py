@@ -24,8 +24,8 @@ def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.typed_reports(raw_reports(spark, tables_dir))
 
 
-def current(spark: SparkSession, tables_dir: str, as_of=P.AS_OF) -> DataFrame:
-    return rep.latest_versions(typed(spark, tables_dir), as_of)
+def current(spark: SparkSession, tables_dir: str, as_of=P.AS_OF, count_versions: bool = False) -> DataFrame:
+    return rep.latest_versions(typed(spark, tables_dir), as_of, count_versions)
 
 
 def typed_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def quarantine_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_report_versions(spark: SparkSession, tables_dir: str, as_of=P.AS_OF) -> DataFrame:
     """The snapshot known on the run date: current version of each unit's day."""
-    return current(spark, tables_dir, as_of).select(
+    return current(spark, tables_dir, as_of, count_versions=True).select(
         "location", "date", "iso_code", "count", "file_id", "loaded_at", "versions")
 
 

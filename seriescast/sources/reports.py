@@ -109,17 +109,23 @@ def _version_rank() -> F.Column:
     )
 
 
-def latest_versions(typed: DataFrame, as_of) -> DataFrame:
+def latest_versions(typed: DataFrame, as_of, count_versions: bool = True) -> DataFrame:
     """One row per (location, date): the current version as known on ``as_of``.
 
-    Partial aggregation (max of a struct and a distinct count) runs map-side,
-    so a unit or day with many lines never lands in one task as raw rows.
+    ``versions`` is the number of distinct (file_id, loaded_at) of the day.  To
+    count them, lines are first reduced to the best one of each version, which
+    takes a shuffle of its own; leave them out where they are not needed.
+
+    Partial aggregation runs map-side in both steps, so a unit or day with many
+    lines never lands in one task as raw rows.
     """
-    known = known_by(typed, as_of)
-    agg = known.groupBy("location", "date").agg(
-        F.max(_version_rank()).alias("w"),
-        F.count_distinct("file_id", "loaded_at").alias("versions"),
-    )
+    lines, counted = known_by(typed, as_of), []
+    if count_versions:
+        best = F.max(F.struct("new_cases", "iso_code", "continent")).alias("best")
+        lines = lines.groupBy("location", "date", "file_id", "loaded_at").agg(best).select(
+            "location", "date", "file_id", "loaded_at", "best.*")
+        counted = [F.count("file_id").alias("versions")]  # a line without a file is no version
+    agg = lines.groupBy("location", "date").agg(F.max(_version_rank()).alias("w"), *counted)
     return agg.select(
         "location", "date",
         F.col("w.iso_code").alias("iso_code"),
@@ -127,7 +133,7 @@ def latest_versions(typed: DataFrame, as_of) -> DataFrame:
         truncate_count(F.col("w.new_cases")).alias("count"),
         F.col("w.file_id").alias("file_id"),
         F.col("w.loaded_at").alias("loaded_at"),
-        F.col("versions").cast("long").alias("versions"),
+        *(["versions"] if count_versions else []),
     )
 
 

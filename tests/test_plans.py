@@ -18,3 +18,4 @@ def test_cut_off_and_columns_reach_the_scan(spark, sf001):
 def test_daily_totals_do_not_count_versions(spark, sf001):
     plan = _plan(panel.daily_total(spark, sf001))
     assert "count(distinct" not in plan
+    assert plan.count("Exchange") == 2  # units' days, then days
